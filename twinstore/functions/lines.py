@@ -14,10 +14,11 @@ from pyspark.sql import types as T
 from twinstore.functions.dates import date_to_utc_instant
 from twinstore.records import DOCUMENT, READINGS, TABLE_CSV_HEADER, RATING_FILE_HEADER
 
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Whole-text patterns; \z is the absolute end, so a trailing line break never matches.
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Instant text with an offset or Z, optionally with milliseconds.
 ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
 NUMERIC_JSON_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -31,7 +32,7 @@ def _status(skip: Column, valid: Column) -> Column:
 
 def strip_one_cr(value: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(value, "\r$", "")
+    return F.regexp_replace(value, "\r\\z", "")
 
 
 def day_or_null(text: Column) -> Column:

@@ -112,3 +112,21 @@ __all__ = [
     "roundtrip_table_through_documents",
     "to_documents",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL
+
+TABLE_ROWS_ONE_DAY_LATER_SQL = """
+SELECT station, date + 1 AS date, morningTemperature, afternoonTemperature, eveningTemperature, nightTemperature
+FROM (SELECT DISTINCT * FROM daytemperature)
+"""
+
+DISTINCT_TABLE_PAYLOADS_SQL = """
+SELECT station, date, morningTemperature + 0.0 AS morningTemperature,
+       afternoonTemperature + 0.0 AS afternoonTemperature, eveningTemperature + 0.0 AS eveningTemperature,
+       nightTemperature + 0.0 AS nightTemperature
+FROM (SELECT DISTINCT station, date, morningTemperature, afternoonTemperature, eveningTemperature, nightTemperature
+      FROM daytemperature)
+"""
+
+DISTINCT_RATING_ROWS_SQL = "SELECT DISTINCT user_id, movie_id, rating, rated_at FROM movie_ratings"

@@ -111,3 +111,19 @@ __all__ = [
     "write_csv",
     "write_json_lines",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL
+
+TABLE_ROWS_SQL = """
+SELECT id, station, date, morningTemperature, afternoonTemperature, eveningTemperature, nightTemperature
+FROM daytemperature
+"""
+
+DOCUMENTS_AS_STORED_SQL = """
+SELECT _id, station, morningTemperature, afternoonTemperature, eveningTemperature, nightTemperature,
+       date AT TIME ZONE 'UTC' AS date
+FROM weather_archive
+"""
+
+RATING_ROWS_SQL = "SELECT user_id, movie_id, rating, rated_at FROM movie_ratings"

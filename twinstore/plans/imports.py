@@ -78,3 +78,58 @@ def archive_lines_unknown_fields(spark: SparkSession, tables_dir: str) -> DataFr
         lines.select("line_no", "file", unknown_fields(F.col("value")).alias("unknown"))
         .where(F.size("unknown") > 0)
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+DECIMAL_TEXT = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+VALID_TABLE_CSV_ROWS_SQL = rf"""
+WITH l AS (SELECT line_no, file, regexp_replace(value, '\r\z', '') AS line FROM temperature_csv_lines),
+f AS (SELECT line_no, file, string_split(line, ',') AS p FROM l
+      WHERE line <> '' AND line <> 'id,station,date,morningTemperature,afternoonTemperature,eveningTemperature,nightTemperature')
+SELECT line_no, file, CAST(p[1] AS BIGINT) AS id, nullif(p[2], '') AS station,
+       TRY_CAST(nullif(p[3], '') AS DATE) AS date,
+       TRY_CAST(nullif(p[4], '') AS DOUBLE) AS morningTemperature,
+       TRY_CAST(nullif(p[5], '') AS DOUBLE) AS afternoonTemperature,
+       TRY_CAST(nullif(p[6], '') AS DOUBLE) AS eveningTemperature,
+       TRY_CAST(nullif(p[7], '') AS DOUBLE) AS nightTemperature
+FROM f
+WHERE len(p) = 7
+  AND regexp_full_match(p[1], '[+-]?[0-9]+') AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL
+  AND (p[3] = '' OR (regexp_full_match(p[3], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(p[3] AS DATE) IS NOT NULL))
+  AND (p[4] = '' OR regexp_full_match(p[4], '{DECIMAL_TEXT}'))
+  AND (p[5] = '' OR regexp_full_match(p[5], '{DECIMAL_TEXT}'))
+  AND (p[6] = '' OR regexp_full_match(p[6], '{DECIMAL_TEXT}'))
+  AND (p[7] = '' OR regexp_full_match(p[7], '{DECIMAL_TEXT}'))
+"""
+
+# Valid rating lines: one CR removed, header and empty lines skipped, quotes around a field dropped.
+VALID_RATING_LINES_SQL = r"""
+WITH l AS (SELECT line_no, file, regexp_replace(value, '\r\z', '') AS line FROM rating_csv_lines),
+f AS (SELECT line_no, string_split(line, ';') AS raw FROM l
+      WHERE line <> '' AND line <> 'user_id;movie_id;rating;timestamp'),
+u AS (SELECT line_no, list_transform(raw, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                                  THEN substr(x, 2, length(x) - 2) ELSE x END) AS p
+      FROM f WHERE len(raw) = 4),
+t AS (SELECT line_no,
+             CASE WHEN regexp_full_match(p[1], '[+-]?[0-9]+') THEN TRY_CAST(p[1] AS BIGINT) END AS user_id,
+             CASE WHEN regexp_full_match(p[2], '[+-]?[0-9]+') THEN TRY_CAST(p[2] AS BIGINT) END AS movie_id,
+             CASE WHEN regexp_full_match(p[3], '[+-]?[0-9]+') THEN TRY_CAST(p[3] AS INTEGER) END AS rating,
+             CASE WHEN regexp_full_match(p[4], '[+-]?[0-9]+') THEN TRY_CAST(p[4] AS BIGINT) END AS rated_at
+      FROM u)
+SELECT line_no, user_id, movie_id, rating, rated_at FROM t
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL
+"""
+
+ARCHIVE_LINES_WITH_UNDECLARED_FIELDS_SQL = """
+WITH o AS (SELECT line_no, file, trim(value) AS t FROM archive_lines),
+k AS (SELECT line_no, file, json_keys(t) AS keys FROM o
+      WHERE json_valid(t) AND starts_with(t, '{') AND ends_with(t, '}') AND json_type(t) = 'OBJECT'),
+u AS (SELECT line_no, file,
+             list_sort(list_distinct(list_filter(keys, lambda x: x NOT IN
+               ('_id', 'station', 'morningTemperature', 'afternoonTemperature', 'eveningTemperature',
+                'nightTemperature', 'date')))) AS unknown
+      FROM k)
+SELECT line_no, file, unknown FROM u WHERE len(unknown) > 0
+"""

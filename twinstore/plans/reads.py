@@ -89,3 +89,21 @@ __all__ = [
     "typed_documents",
     "typed_ratings",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL
+
+TABLE_ROWS_SQL = """
+SELECT id, station, date, morningTemperature, afternoonTemperature, eveningTemperature, nightTemperature
+FROM daytemperature
+"""
+
+DOCUMENTS_AS_RECORDS_SQL = """
+SELECT station, CAST(date AT TIME ZONE 'UTC' AS DATE) AS date,
+       morningTemperature, afternoonTemperature, eveningTemperature, nightTemperature
+FROM weather_archive
+"""
+
+RATINGS_WITH_INSTANTS_SQL = """
+SELECT user_id, movie_id, rating, make_timestamp(rated_at * 1000000) AS rated_at FROM movie_ratings
+"""

@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from twinstore.functions.dates import local_date, shift_date, utc_date
 from twinstore.operators.diff import left_join_null_safe, multiset_excess, null_safe_on, subtract_rows
 from twinstore.plans.inputs import decode_documents, documents, table_rows
+from twinstore.plans.reference_sql import (
+    DECODED_DOCUMENTS,
+    GROUPED_READINGS,
+    READING_COLUMNS,
+    SAME_KEY,
+    SAME_PAYLOAD,
+)
 from twinstore.records import KEY, PAYLOAD, READINGS
 
 
@@ -218,3 +225,128 @@ def repair_shifted_document_dates(
 ) -> DataFrame:
     """Calendar dates of documents a client stored as local midnight of the next day."""
     return repaired_dates(documents(spark, tables_dir), writer_zone, shift_days)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+KEYS_HELD_BY_ONE_STORE_SQL = f"""
+WITH {DECODED_DOCUMENTS},
+tagged AS (SELECT station, date, 1 AS t, 0 AS d FROM daytemperature
+           UNION ALL SELECT station, date, 0, 1 FROM decoded),
+per_key AS (SELECT station, date, sum(t) AS nt, sum(d) AS nd FROM tagged GROUP BY station, date)
+SELECT CASE WHEN nd = 0 THEN 'table_only' ELSE 'documents_only' END AS side, station, date,
+       CAST(greatest(nt, nd) AS BIGINT) AS n_rows
+FROM per_key WHERE nt = 0 OR nd = 0
+"""
+
+STATION_KEY_AGREEMENT_SQL = f"""
+WITH {DECODED_DOCUMENTS},
+tagged AS (SELECT station, date, 1 AS t, 0 AS d FROM daytemperature
+           UNION ALL SELECT station, date, 0, 1 FROM decoded),
+per_key AS (SELECT station, date, sum(t) AS nt, sum(d) AS nd FROM tagged GROUP BY station, date)
+SELECT station, CAST(sum(nt) AS BIGINT) AS table_rows, CAST(sum(nd) AS BIGINT) AS document_rows,
+       CAST(count(*) FILTER (WHERE nt > 0 AND nd > 0) AS BIGINT) AS keys_both,
+       CAST(count(*) FILTER (WHERE nt > 0 AND nd = 0) AS BIGINT) AS keys_table_only,
+       CAST(count(*) FILTER (WHERE nt = 0 AND nd > 0) AS BIGINT) AS keys_documents_only
+FROM per_key GROUP BY station
+"""
+
+REPEATED_TABLE_KEYS_SQL = f"""
+WITH versions AS (
+  SELECT station, date, {READING_COLUMNS}, count(*) AS n, min(id) AS lo, max(id) AS hi
+  FROM daytemperature GROUP BY ALL)
+SELECT station, date, CAST(sum(n) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_versions,
+       min(lo) AS min_id, max(hi) AS max_id
+FROM versions GROUP BY station, date HAVING sum(n) >= 2
+"""
+
+DOCUMENTS_EQUAL_BUT_ID_SQL = f"""
+SELECT station, {GROUPED_READINGS}, date AT TIME ZONE 'UTC' AS date,
+       CAST(count(*) AS BIGINT) AS n_documents, list_sort(list(_id)) AS ids
+FROM weather_archive
+GROUP BY station, morningTemperature, afternoonTemperature, eveningTemperature, nightTemperature, date
+HAVING count(*) >= 2
+"""
+
+READING_AGREEMENT_SQL = f"""
+WITH {DECODED_DOCUMENTS}
+SELECT a.id, b._id,
+       a.morningTemperature IS NOT DISTINCT FROM b.morningTemperature AS morning_equal,
+       a.afternoonTemperature IS NOT DISTINCT FROM b.afternoonTemperature AS afternoon_equal,
+       a.eveningTemperature IS NOT DISTINCT FROM b.eveningTemperature AS evening_equal,
+       a.nightTemperature IS NOT DISTINCT FROM b.nightTemperature AS night_equal,
+       (a.morningTemperature IS NOT DISTINCT FROM b.morningTemperature
+        AND a.afternoonTemperature IS NOT DISTINCT FROM b.afternoonTemperature
+        AND a.eveningTemperature IS NOT DISTINCT FROM b.eveningTemperature
+        AND a.nightTemperature IS NOT DISTINCT FROM b.nightTemperature) AS all_equal
+FROM daytemperature a JOIN decoded b ON {SAME_KEY}
+"""
+
+ROWS_CHANGED_UNDER_KEY_SQL = f"""
+WITH {DECODED_DOCUMENTS},
+doc_keys AS (SELECT station, date, count(*) AS n_documents FROM decoded GROUP BY station, date)
+SELECT a.id, a.station, a.date, a.morningTemperature, a.afternoonTemperature, a.eveningTemperature,
+       a.nightTemperature, CAST(k.n_documents AS BIGINT) AS n_documents
+FROM daytemperature a JOIN doc_keys k
+  ON a.station IS NOT DISTINCT FROM k.station AND a.date IS NOT DISTINCT FROM k.date
+WHERE NOT EXISTS (SELECT 1 FROM decoded b WHERE {SAME_PAYLOAD})
+"""
+
+PAYLOAD_EXCESS_IN_TABLE_SQL = f"""
+WITH {DECODED_DOCUMENTS},
+l AS (SELECT station, date, {READING_COLUMNS}, count(*) AS nl FROM daytemperature GROUP BY ALL),
+r AS (SELECT station, date, {READING_COLUMNS}, count(*) AS nr FROM decoded GROUP BY ALL)
+SELECT a.station, a.date, a.morningTemperature + 0.0 AS morningTemperature,
+       a.afternoonTemperature + 0.0 AS afternoonTemperature, a.eveningTemperature + 0.0 AS eveningTemperature,
+       a.nightTemperature + 0.0 AS nightTemperature, CAST(a.nl - coalesce(b.nr, 0) AS BIGINT) AS n_extra
+FROM l a LEFT JOIN r b ON {SAME_PAYLOAD}
+WHERE a.nl - coalesce(b.nr, 0) > 0
+"""
+
+TABLE_PAYLOADS_NO_DOCUMENT_CARRIES_SQL = f"""
+WITH {DECODED_DOCUMENTS},
+t AS (SELECT DISTINCT station, date, {READING_COLUMNS} FROM daytemperature)
+SELECT station, date, {GROUPED_READINGS} FROM t a
+WHERE NOT EXISTS (SELECT 1 FROM decoded b WHERE {SAME_PAYLOAD})
+"""
+
+TABLE_ROWS_EQUAL_TO_NO_DOCUMENT_SQL = f"""
+WITH {DECODED_DOCUMENTS}
+SELECT a.station, a.date, a.morningTemperature, a.afternoonTemperature, a.eveningTemperature, a.nightTemperature
+FROM daytemperature a
+WHERE NOT EXISTS (SELECT 1 FROM decoded b WHERE {SAME_PAYLOAD})
+"""
+
+ROWS_PAYLOADS_AND_KEYS_PER_STORE_SQL = f"""
+WITH {DECODED_DOCUMENTS}
+SELECT 'table' AS store, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT station, date, {READING_COLUMNS} FROM daytemperature)) AS BIGINT)
+         AS n_distinct_rows,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT station, date FROM daytemperature)) AS BIGINT) AS n_keys,
+       CAST(count(*) FILTER (WHERE date IS NULL) AS BIGINT) AS n_null_date
+FROM daytemperature
+UNION ALL
+SELECT 'documents', CAST(count(*) AS BIGINT),
+       CAST((SELECT count(*) FROM (SELECT DISTINCT station, date, {READING_COLUMNS} FROM decoded)) AS BIGINT),
+       CAST((SELECT count(*) FROM (SELECT DISTINCT station, date FROM decoded)) AS BIGINT),
+       CAST(count(*) FILTER (WHERE date IS NULL) AS BIGINT)
+FROM decoded
+"""
+
+ROWS_WITH_NULL_DATE_SQL = """
+SELECT 'table' AS store, CAST(id AS VARCHAR) AS row_id, station FROM daytemperature WHERE date IS NULL
+UNION ALL
+SELECT 'documents', _id, station FROM weather_archive WHERE date IS NULL
+"""
+
+TABLE_ROWS_WITH_MATCHING_DOCUMENTS_SQL = f"""
+WITH {DECODED_DOCUMENTS}
+SELECT a.id, b._id FROM daytemperature a LEFT JOIN decoded b ON {SAME_KEY}
+"""
+
+KYIV_WRITER_DATES_SQL = """
+SELECT _id, date AT TIME ZONE 'UTC' AS stored,
+       CAST(date AT TIME ZONE 'Europe/Kyiv' AS DATE) - 1 AS repaired_date,
+       CAST(date AT TIME ZONE 'UTC' AS DATE) AS utc_date
+FROM weather_archive
+"""

@@ -46,3 +46,18 @@ def apply_schema_query(
 
 
 __all__ = ["TEXT_DATE_RECORD", "apply_schema_query", "replace_columns", "replace_columns_query"]
+
+
+# ---------------------------------------------------------------- reference SQL
+
+TABLE_WITH_TEXT_DATES_SQL = """
+SELECT station, strftime(date, '%Y-%m-%d') AS date,
+       morningTemperature, afternoonTemperature, eveningTemperature, nightTemperature
+FROM daytemperature WHERE date IS NOT NULL
+"""
+
+TABLE_WITH_NEXT_DAY_SQL = """
+SELECT id, station, date + 1 AS date,
+       morningTemperature, afternoonTemperature, eveningTemperature, nightTemperature
+FROM daytemperature
+"""

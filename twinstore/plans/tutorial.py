@@ -100,3 +100,26 @@ def parse_user_lines(spark: SparkSession, tables_dir: str, rejects_path: str | N
     )
     landed = spark.read.parquet(target).where(F.col("status") == "valid")
     return current_users(landed)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+RATING_VALUES_ASCENDING_SQL = "SELECT DISTINCT rating FROM movie_ratings ORDER BY rating NULLS FIRST"
+
+MOVIE_IDS_SQL = "SELECT movie_id FROM movie_ratings"
+
+LINES_PER_FILE_SQL = "SELECT file, CAST(count(*) AS BIGINT) AS n_lines FROM user_lines GROUP BY file"
+
+LATEST_USER_RECORDS_SQL = r"""
+WITH t AS (SELECT line_no, trim(value) AS line FROM user_lines),
+f AS (SELECT line_no, string_split(line, '|') AS p FROM t WHERE line <> ''),
+v AS (
+  SELECT line_no, CAST(p[1] AS BIGINT) AS user_id,
+         CASE WHEN regexp_full_match(p[2], '[+-]?[0-9]+') AND TRY_CAST(p[2] AS INTEGER) > 0
+              THEN TRY_CAST(p[2] AS INTEGER) END AS age,
+         nullif(p[3], '') AS gender, p[4] AS occupation, p[5] AS zip
+  FROM f WHERE len(p) = 5 AND regexp_full_match(p[1], '[+-]?[0-9]+') AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL)
+SELECT user_id, r.age, r.gender, r.occupation, r.zip
+FROM (SELECT user_id, arg_max(struct_pack(age := age, gender := gender, occupation := occupation, zip := zip), line_no) AS r
+      FROM v GROUP BY user_id)
+"""

@@ -131,6 +131,10 @@ class ParquetTable:
         folder = f"{self.path}/batch-{writer}-{batch_id:010d}"
         if path_exists(spark, f"{folder}/_SUCCESS"):
             return WriteReport(0, folder)
+        if self.id_column is None or self.id_column in df.columns:
+            out = df.select(*self.columns)
+            out.write.mode("overwrite").parquet(folder)
+            return WriteReport(-1, folder)
         out, n = self._with_ids(df)
         out.write.mode("overwrite").parquet(folder)
         return WriteReport(n, folder)
