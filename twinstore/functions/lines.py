@@ -81,56 +81,79 @@ def parse_document_lines(lines: DataFrame) -> DataFrame:
     are numbers, numeric text or null; date is an instant with offset or Z,
     {"$date": such text}, or yyyy-MM-dd meaning UTC midnight.  Absent fields
     are null.  Blank lines are skipped.
+
+    The work is staged in successive projections so that each line is
+    parsed once: the text as a variant (for JSON types), as a struct of
+    strings (for exact numeric text) and as a list of top-level keys.
     """
-    t = F.trim(F.col("value"))
-    v = F.try_parse_json(t)
-    text = F.from_json(t, T.StructType([T.StructField(f, T.StringType()) for f in DOCUMENT_FIELDS]))
-    top = F.schema_of_variant(v)
-    keys = F.json_object_keys(t)
-    declared = F.array(*[F.lit(d) for d in DOCUMENT_FIELDS])
-    structural = (
-        t.startswith("{")
-        & t.endswith("}")
-        & top.startswith("OBJECT")
-        & (F.size(F.array_except(keys, declared)) == 0)
+    as_text = T.StructType([T.StructField(f, T.StringType()) for f in DOCUMENT_FIELDS])
+    parsed = lines.select("line_no", "file", "value", F.trim(F.col("value")).alias("_t")).select(
+        "line_no",
+        "file",
+        "value",
+        "_t",
+        F.try_parse_json("_t").alias("_v"),
+        F.from_json("_t", as_text).alias("_s"),
+        F.json_object_keys("_t").alias("_keys"),
     )
-
-    id_t = _json_type(v, "_id")
-    id_val = F.when(id_t == "STRING", text["_id"]).when(
-        id_t == "OBJECT<`$oid`: STRING>", F.try_variant_get(v, "$._id['$oid']", "string")
+    v = F.col("_v")
+    typed = parsed.select(
+        "line_no",
+        "file",
+        "value",
+        "_t",
+        "_s",
+        F.schema_of_variant(v).alias("_top"),
+        F.size(F.array_except("_keys", F.array(*[F.lit(d) for d in DOCUMENT_FIELDS]))).alias("_n_unknown"),
+        *[_json_type(v, f).alias(f"_type_{f}") for f in DOCUMENT_FIELDS],
+        F.try_variant_get(v, "$._id['$oid']", "string").alias("_oid"),
+        F.try_variant_get(v, "$.date['$date']", "string").alias("_date_text"),
     )
-    id_ok = _absent(id_t) | (id_t == "STRING") | (id_t == "OBJECT<`$oid`: STRING>")
-
-    st_t = _json_type(v, "station")
-    st_ok = _absent(st_t) | (st_t == "STRING")
-
-    read_ok, read_val = [], []
-    for r in READINGS:
-        ty = _json_type(v, r)
-        raw = text[r]
-        ok = _absent(ty) | ty.rlike(NUMERIC_JSON_TYPES) | ((ty == "STRING") & F.trim(raw).rlike(NUMBER_TEXT))
-        read_ok.append(ok)
-        read_val.append(F.when(~_absent(ty), F.trim(raw).try_cast("double")).alias(r))
-
-    d_t = _json_type(v, "date")
-    d_text = F.when(d_t == "STRING", text["date"]).when(
-        d_t == "OBJECT<`$date`: STRING>", F.try_variant_get(v, "$.date['$date']", "string")
+    ty = {f: F.col(f"_type_{f}") for f in DOCUMENT_FIELDS}
+    text = F.col("_s")
+    t = F.col("_t")
+    structural = t.startswith("{") & t.endswith("}") & F.col("_top").startswith("OBJECT") & (F.col("_n_unknown") == 0)
+    oid_type, date_type = "OBJECT<`$oid`: STRING>", "OBJECT<`$date`: STRING>"
+    id_ok = _absent(ty["_id"]) | (ty["_id"] == "STRING") | (ty["_id"] == oid_type)
+    st_ok = _absent(ty["station"]) | (ty["station"] == "STRING")
+    d_text = F.when(ty["date"] == "STRING", text["date"]).when(ty["date"] == date_type, F.col("_date_text"))
+    values = typed.select(
+        "line_no",
+        "file",
+        "value",
+        (t == "").alias("_blank"),
+        (structural & id_ok & st_ok).alias("_shape_ok"),
+        F.when(ty["_id"] == "STRING", text["_id"]).when(ty["_id"] == oid_type, F.col("_oid")).alias("_id"),
+        text["station"].alias("station"),
+        *[
+            (
+                _absent(ty[r])
+                | ty[r].rlike(NUMERIC_JSON_TYPES)
+                | ((ty[r] == "STRING") & F.trim(text[r]).rlike(NUMBER_TEXT))
+            ).alias(f"_ok_{r}")
+            for r in READINGS
+        ],
+        *[F.when(~_absent(ty[r]), F.trim(text[r]).try_cast("double")).alias(r) for r in READINGS],
+        (_absent(ty["date"])).alias("_no_date"),
+        instant_text(d_text).alias("date"),
     )
-    d_val = instant_text(d_text)
-    d_ok = _absent(d_t) | d_val.isNotNull()
-
-    valid = F.coalesce(structural & id_ok & st_ok & read_ok[0] & read_ok[1] & read_ok[2] & read_ok[3] & d_ok, F.lit(False))
-    status = _status(t == "", valid)
-    ok = status == "valid"
-    return lines.select(
+    valid = F.coalesce(
+        F.col("_shape_ok")
+        & F.col(f"_ok_{READINGS[0]}")
+        & F.col(f"_ok_{READINGS[1]}")
+        & F.col(f"_ok_{READINGS[2]}")
+        & F.col(f"_ok_{READINGS[3]}")
+        & (F.col("_no_date") | F.col("date").isNotNull()),
+        F.lit(False),
+    )
+    judged = values.withColumn("status", _status(F.col("_blank"), valid))
+    ok = F.col("status") == "valid"
+    return judged.select(
         "line_no",
         "file",
         "value",
-        status.alias("status"),
-        F.when(ok, id_val).alias("_id"),
-        F.when(ok, text["station"]).alias("station"),
-        *[F.when(ok, c).alias(r) for c, r in zip(read_val, READINGS)],
-        F.when(ok, d_val).alias("date"),
+        "status",
+        *[F.when(ok, F.col(c)).alias(c) for c in ["_id", "station", *READINGS, "date"]],
     )
 
 
