@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Instant text with millisecond precision and a numeric offset, or Z for UTC.
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
@@ -28,3 +29,47 @@ def rows_to_delimited(df: DataFrame, columns: list[str] | None = None, sep: str
             "dateFormat": "yyyy-MM-dd",
         },
     )
+
+
+# A text field is quoted when it holds the separator, a quote, a line break or edge white space.
+NEEDS_QUOTES = r'["\r\n]|^\s|\s\z'
+
+
+def csv_field(c: Column, dtype: T.DataType, sep: str = ",") -> Column:
+    """One value as delimited text: null is empty, an empty string is "", quotes doubled."""
+    if isinstance(dtype, T.StringType):
+        trigger = F.instr(c, sep) > 0
+        quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(trigger | c.rlike(NEEDS_QUOTES) | (c == ""), quoted).otherwise(c)
+    elif isinstance(dtype, T.DateType):
+        text = F.date_format(c, "yyyy-MM-dd")
+    elif isinstance(dtype, T.TimestampType):
+        text = F.date_format(F.to_utc_timestamp(c, "UTC"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    else:
+        text = c.cast("string")
+    return F.coalesce(text, F.lit(""))
+
+
+def delimited_lines(df: DataFrame, sep: str = ",") -> DataFrame:
+    """Each row rendered as one delimited line (column `value`), every value under its own column."""
+    return df.select(F.concat_ws(sep, *[csv_field(F.col(f.name), f.dataType, sep) for f in df.schema.fields]).alias("value"))
+
+
+def with_header_per_partition(lines: DataFrame, header: str) -> DataFrame:
+    """Put a header line before the first line of every non-empty partition.
+
+    Batches pass through Arrow untouched; only the header row is added, so
+    each part file written from a partition starts with its own header.
+    """
+
+    def prepend(batches):
+        import pyarrow as pa
+
+        first = True
+        for batch in batches:
+            if first and batch.num_rows:
+                yield pa.RecordBatch.from_pydict({"value": [header]}, schema=batch.schema)
+                first = False
+            yield batch
+
+    return lines.mapInArrow(prepend, "value string")

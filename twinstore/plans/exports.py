@@ -7,16 +7,17 @@ remain.  Each query returns the folder read back with the source's schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from twinstore.functions.codecs import INSTANT_FORMAT
+from twinstore.functions.codecs import INSTANT_FORMAT, delimited_lines, with_header_per_partition
 from twinstore.plans.inputs import documents, ratings, table_rows
 from twinstore.records import DAILY_TEMPERATURE, DOCUMENT, RATING
 from twinstore.session import work_dir
 
-# Options that keep every value intact in delimited text: no trimming of
-# padding, quotes doubled inside quoted fields, ISO dates, null as empty.
-CSV_WRITE = {
+# Options that read delimited text back intact: no trimming of padding,
+# quotes doubled inside quoted fields, ISO dates, an empty field as null.
+CSV_READ = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -27,21 +28,36 @@ CSV_WRITE = {
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Replace a folder with delimited text files, each starting with a header."""
-    df.write.mode("overwrite").options(**CSV_WRITE, sep=sep).csv(path)
+    """Replace a folder with delimited text files, each starting with a header.
+
+    Lines are rendered by column expressions so that text is quoted exactly
+    when it holds the separator, a quote, a line break or edge white space;
+    null is an empty field and an empty string is "".
+    """
+    header = sep.join(df.columns)
+    with_header_per_partition(delimited_lines(df, sep), header).write.mode("overwrite").text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", multi_line: bool = True) -> DataFrame:
-    """Read a delimited export back with a declared schema; an empty field is null.
+    """Read a delimited export back with a declared schema.
 
+    An empty field is null and a quoted empty field ("") an empty string.
     multi_line allows quoted line breaks inside values; it reads each file
     whole, so parallelism comes from the number of files.
     """
-    return (
+    raw = (
         spark.read.schema(schema)
-        .options(**CSV_WRITE, sep=sep, multiLine=str(multi_line).lower(), mode="FAILFAST")
+        .options(**CSV_READ, sep=sep, multiLine=str(multi_line).lower(), mode="FAILFAST", emptyValue='""')
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == '""', F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
