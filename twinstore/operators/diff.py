@@ -1,10 +1,12 @@
 """Null-safe joins and differences between two DataFrames.
 
-Keys and payloads compare with `<=>`, so null matches null and a row with a
-null key is matched like any other.  Spark plans `<=>` as an equi-join on
-(coalesce(k), isnull(k)), i.e. a shuffled hash or sort-merge join, never a
-nested loop.  The side used only for membership is reduced to its distinct
-keys first, which collapses hot keys before the shuffle.
+Keys and payloads compare null-safely, so null matches null and a row with
+a null key is matched like any other.  Each key becomes two plain columns,
+its value with nulls replaced and a null flag, so comparisons are ordinary
+equi-joins (shuffled hash or sort-merge, never a nested loop).  The side
+used only for membership is reduced to its distinct keys first, which
+collapses hot keys before the shuffle, and because the distinct and the
+join share the same key columns the reduced side is shuffled only once.
 """
 
 from __future__ import annotations
@@ -13,6 +15,60 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _filler(dtype: T.DataType) -> Column | None:
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, T.DateType):
+        return F.lit("1970-01-01").cast(dtype)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit(0).cast("timestamp").cast(dtype)
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, T.BinaryType):
+        return F.lit(b"").cast(dtype)
+    return None
+
+
+def null_safe_keys(df: DataFrame, keys: list[str], tag: str = "_ns") -> tuple[DataFrame, list[str]]:
+    """Add plain join columns encoding each key null-safely: (value or filler, is-null flag).
+
+    Two rows have equal join columns exactly when every key is equal or both
+    null.  Keys of types without a filler are kept as they are.
+    """
+    cols, names = [], []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        fill = _filler(dtype)
+        if fill is None:
+            cols.append(F.col(k).alias(f"{tag}{i}"))
+            names.append(f"{tag}{i}")
+            continue
+        value = F.col(k)
+        if isinstance(dtype, (T.FloatType, T.DoubleType)):
+            # Floating keys as shortest exact text, -0.0 folded into 0.0 as equality
+            # does; plain columns keep the shuffle for a distinct reusable by the join.
+            value, fill = (value + F.lit(0.0)).cast("string"), F.lit("")
+        cols.append(F.coalesce(value, fill).alias(f"{tag}{i}v"))
+        cols.append(F.col(k).isNull().alias(f"{tag}{i}n"))
+        names += [f"{tag}{i}v", f"{tag}{i}n"]
+    return df.select("*", *cols), names
+
+
+def decoded_keys(df: DataFrame, keys: list[str], types: dict, tag: str = "_ns") -> list[Column]:
+    """The original key values rebuilt from the columns null_safe_keys added."""
+    out = []
+    for i, k in enumerate(keys):
+        if f"{tag}{i}v" not in df.columns:
+            out.append(F.col(f"{tag}{i}").alias(k))
+            continue
+        value = F.col(f"{tag}{i}v").cast(types[k])
+        out.append(F.when(F.col(f"{tag}{i}n"), F.lit(None).cast(types[k])).otherwise(value).alias(k))
+    return out
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -43,8 +99,9 @@ def missing_by_key(source: DataFrame, target: DataFrame, keys: list[str]) -> Dat
     """Source rows whose key matches no target row; all copies are kept."""
     _check_columns(source, keys, "source")
     _check_columns(target, keys, "target")
-    target_keys = target.select(*keys).distinct()
-    return source.join(target_keys, null_safe_on(source, target_keys, keys), "left_anti")
+    src, on = null_safe_keys(source, keys)
+    held, _ = null_safe_keys(target.select(*keys), keys)
+    return src.join(held.select(*on).distinct(), on, "left_anti").drop(*on)
 
 
 def subtract_rows(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -60,20 +117,21 @@ def subtract_rows(left: DataFrame, right: DataFrame) -> DataFrame:
             f"left only: {sorted(set(left.columns) - set(right.columns))}, "
             f"right only: {sorted(set(right.columns) - set(left.columns))}"
         )
-    cols = left.columns
-    right_rows = right.select(*cols).distinct()
-    return left.join(right_rows, null_safe_on(left, right_rows, cols), "left_anti")
+    return missing_by_key(left, right.select(*left.columns), left.columns)
 
 
 def multiset_excess(left: DataFrame, right: DataFrame, columns: list[str], name: str = "n_extra") -> DataFrame:
     """Per distinct left row, how many more times it occurs on the left than on the right.
 
     Both sides are counted per row first (partial aggregation before the
-    shuffle), then the counts are joined null-safely; only positive
-    differences are returned.
+    shuffle) on the same null-safe key columns, so the join needs no second
+    shuffle; only positive differences are returned.
     """
-    lc = left.groupBy(*columns).agg(F.count(F.lit(1)).alias("_nl"))
-    rc = right.groupBy(*columns).agg(F.count(F.lit(1)).alias("_nr"))
-    j = lc.join(rc, null_safe_on(lc, rc, columns), "left")
+    types = {c: left.schema[c].dataType for c in columns}
+    lk, on = null_safe_keys(left.select(*columns), columns)
+    rk, _ = null_safe_keys(right.select(*columns), columns)
+    lc = lk.groupBy(*on).agg(F.count(F.lit(1)).alias("_nl"))
+    rc = rk.groupBy(*on).agg(F.count(F.lit(1)).alias("_nr"))
+    joined = lc.join(rc, on, "left")
     extra = F.col("_nl") - F.coalesce(F.col("_nr"), F.lit(0))
-    return j.where(extra > 0).select(*[lc[c] for c in columns], extra.cast("long").alias(name))
+    return joined.where(extra > 0).select(*decoded_keys(joined, columns, types), extra.cast("long").alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinstore.functions.dates import local_date, shift_date, utc_date
-from twinstore.operators.diff import left_join_null_safe, multiset_excess, null_safe_on, subtract_rows
+from twinstore.operators.diff import left_join_null_safe, missing_by_key, multiset_excess, null_safe_keys, subtract_rows
 from twinstore.plans.inputs import decode_documents, documents, table_rows
 from twinstore.plans.reference_sql import (
     DECODED_DOCUMENTS,
@@ -104,13 +104,11 @@ def compare_readings(table: DataFrame, docs: DataFrame, keys: list[str] = KEY) -
 
 def changed_rows(table: DataFrame, docs: DataFrame, keys: list[str] = KEY) -> DataFrame:
     """Table rows whose key the collection holds but whose readings match no document of that key."""
-    doc_keys = docs.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("n_documents"))
-    with_key = table.join(doc_keys, null_safe_on(table, doc_keys, keys), "inner").select(
-        *[table[c] for c in table.columns], "n_documents"
-    )
-    payloads = docs.select(*keys, *READINGS).distinct()
-    cols = [*keys, *READINGS]
-    return with_key.join(payloads, null_safe_on(with_key, payloads, cols), "left_anti")
+    t, on = null_safe_keys(table, keys)
+    d, _ = null_safe_keys(docs.select(*keys), keys)
+    doc_keys = d.groupBy(*on).agg(F.count(F.lit(1)).cast("long").alias("n_documents"))
+    with_key = t.join(doc_keys, on, "inner").drop(*on)
+    return missing_by_key(with_key, docs.select(*keys, *READINGS), [*keys, *READINGS])
 
 
 def row_counts(df: DataFrame, store: str, keys: list[str] = KEY, payload: list[str] = PAYLOAD) -> DataFrame:
