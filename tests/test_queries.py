@@ -22,6 +22,7 @@ CASES = [
     (exports.export_table_json, exports.TABLE_ROWS_SQL),
     (exports.export_documents_json, exports.DOCUMENTS_AS_STORED_SQL),
     (exports.export_ratings_csv, exports.RATING_ROWS_SQL),
+    (imports.import_archive_json_lines, imports.VALID_ARCHIVE_DOCUMENTS_SQL),
     (imports.import_table_csv_export, imports.VALID_TABLE_CSV_ROWS_SQL),
     (imports.import_rating_csv, imports.VALID_RATING_LINES_SQL),
     (imports.archive_lines_unknown_fields, imports.ARCHIVE_LINES_WITH_UNDECLARED_FIELDS_SQL),

@@ -133,3 +133,60 @@ u AS (SELECT line_no, file,
       FROM k)
 SELECT line_no, file, unknown FROM u WHERE len(unknown) > 0
 """
+
+_NUMBER_TYPES = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')"
+_INSTANT_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?(Z|[+-][0-9]{2}:[0-9]{2})"
+
+
+def _reading_ok(name: str) -> str:
+    t = f"json_type(j, '$.{name}')"
+    s = f"trim(json_extract_string(j, '$.{name}'))"
+    return (
+        f"({t} IS NULL OR {t} = 'NULL' OR {t} IN {_NUMBER_TYPES} "
+        f"OR ({t} = 'VARCHAR' AND regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')))"
+    )
+
+
+def _reading_value(name: str) -> str:
+    return f"TRY_CAST(trim(json_extract_string(j, '$.{name}')) AS DOUBLE) AS {name}"
+
+
+# Typed documents of the valid archive lines (the body of a WITH clause named `valid_documents`).
+ARCHIVE_DOCUMENTS_CTE = rf"""
+o AS (SELECT line_no, trim(value) AS t FROM archive_lines),
+obj AS (SELECT line_no, t::JSON AS j FROM o
+        WHERE t <> '' AND json_valid(t) AND starts_with(t, '{{') AND ends_with(t, '}}') AND json_type(t) = 'OBJECT'),
+f AS (SELECT line_no, j,
+             json_type(j, '$._id') AS id_t,
+             json_type(j, '$.station') AS st_t,
+             json_type(j, '$.date') AS d_t,
+             CASE WHEN json_type(j, '$.date') = 'VARCHAR' THEN json_extract_string(j, '$.date')
+                  WHEN json_type(j, '$.date') = 'OBJECT' AND json_keys(json_extract(j, '$.date')) = ['$date']
+                       AND json_type(j, '$.date."$date"') = 'VARCHAR' THEN json_extract_string(j, '$.date."$date"')
+             END AS d_text
+      FROM obj
+      WHERE len(list_filter(json_keys(j), lambda k: k NOT IN ('_id', 'station', 'morningTemperature',
+                 'afternoonTemperature', 'eveningTemperature', 'nightTemperature', 'date'))) = 0),
+p AS (SELECT *,
+             CASE WHEN regexp_full_match(d_text, '{_INSTANT_TEXT}') THEN TRY_CAST(d_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+                  WHEN regexp_full_match(d_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(TRY_CAST(d_text AS DATE) AS TIMESTAMP)
+             END AS d_val
+      FROM f),
+valid_documents AS (
+  SELECT line_no,
+         CASE WHEN id_t = 'VARCHAR' THEN json_extract_string(j, '$._id')
+              WHEN id_t = 'OBJECT' THEN json_extract_string(j, '$._id."$oid"') END AS _id,
+         json_extract_string(j, '$.station') AS station,
+         {_reading_value("morningTemperature")}, {_reading_value("afternoonTemperature")},
+         {_reading_value("eveningTemperature")}, {_reading_value("nightTemperature")},
+         d_val AS date
+  FROM p
+  WHERE (id_t IS NULL OR id_t IN ('VARCHAR', 'NULL')
+         OR (id_t = 'OBJECT' AND json_keys(json_extract(j, '$._id')) = ['$oid'] AND json_type(j, '$._id."$oid"') = 'VARCHAR'))
+    AND (st_t IS NULL OR st_t IN ('VARCHAR', 'NULL'))
+    AND {_reading_ok("morningTemperature")} AND {_reading_ok("afternoonTemperature")}
+    AND {_reading_ok("eveningTemperature")} AND {_reading_ok("nightTemperature")}
+    AND (d_t IS NULL OR d_t = 'NULL' OR d_val IS NOT NULL))
+"""
+
+VALID_ARCHIVE_DOCUMENTS_SQL = f"WITH {ARCHIVE_DOCUMENTS_CTE} SELECT * FROM valid_documents"
