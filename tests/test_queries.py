@@ -86,3 +86,19 @@ def test_imports_account_for_every_line(spark, sf_dir, scratch):
     total = spark.read.parquet(f"{sf_dir}/archive_lines.parquet").count()
     assert landed.count() == total
     assert landed.where("status = 'invalid'").where("value IS NULL").count() == 0
+
+
+def test_sync_plan_preview(spark, sf_dir, duck):
+    from twinstore.plans.sync import ROWS_EACH_SYNC_WOULD_WRITE_SQL, sync_plan_preview
+
+    assert rows(sync_plan_preview(spark, sf_dir).collect()) == rows(duck.execute(ROWS_EACH_SYNC_WOULD_WRITE_SQL).fetchall())
+
+
+def test_quarantine_summary_accounts_for_every_line(spark, sf_dir, duck):
+    got = imports.import_quarantine_summary(spark, sf_dir).collect()
+    for source in ("archive_lines", "temperature_csv_lines", "rating_csv_lines", "user_lines"):
+        mine = [r for r in got if r["source"] == source]
+        total = duck.execute(f"SELECT count(*) FROM {source}").fetchone()[0]
+        assert sum(r["n_valid"] + r["n_invalid"] + r["n_skipped"] for r in mine) == total
+    valid = sum(r["n_valid"] for r in got if r["source"] == "rating_csv_lines")
+    assert valid == duck.execute(f"SELECT count(*) FROM ({imports.VALID_RATING_LINES_SQL})").fetchone()[0]

@@ -18,6 +18,7 @@ from twinstore.functions.lines import (
     unknown_fields,
 )
 from twinstore.plans.inputs import text_lines
+from twinstore.plans.tutorial import parse_user_records
 from twinstore.records import READINGS
 from twinstore.session import work_dir
 
@@ -190,3 +191,27 @@ valid_documents AS (
 """
 
 VALID_ARCHIVE_DOCUMENTS_SQL = f"WITH {ARCHIVE_DOCUMENTS_CTE} SELECT * FROM valid_documents"
+
+
+def status_counts(parsed: DataFrame, source: str) -> DataFrame:
+    """Per file of one import, how many lines were valid, set aside as invalid, or skipped."""
+    return parsed.groupBy("file").agg(
+        F.lit(source).alias("source"),
+        F.count_if(F.col("status") == "valid").cast("long").alias("n_valid"),
+        F.count_if(F.col("status") == "invalid").cast("long").alias("n_invalid"),
+        F.count_if(F.col("status") == "skipped").cast("long").alias("n_skipped"),
+    ).select("source", "file", "n_valid", "n_invalid", "n_skipped")
+
+
+def import_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file, the lines each import would take, quarantine or skip."""
+    parts = [
+        status_counts(parse_document_lines(text_lines(spark, tables_dir, "archive_lines")), "archive_lines"),
+        status_counts(parse_table_csv_lines(text_lines(spark, tables_dir, "temperature_csv_lines")), "temperature_csv_lines"),
+        status_counts(parse_rating_lines(text_lines(spark, tables_dir, "rating_csv_lines")), "rating_csv_lines"),
+        status_counts(parse_user_records(text_lines(spark, tables_dir, "user_lines")), "user_lines"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

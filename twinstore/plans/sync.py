@@ -10,12 +10,13 @@ append writes exactly the keys that are still missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinstore.functions.dates import shift_date
 from twinstore.operators.diff import missing_by_key
 from twinstore.plans.copy import from_documents, to_documents
+from twinstore.plans.inputs import documents, table_rows
 from twinstore.records import KEY
 from twinstore.sources.stores import WriteReport
 
@@ -76,3 +77,48 @@ def insert_missing_ids(source: DataFrame, collection, id_column: str = "_id", or
     present = collection.read(spark).select(id_column)
     staged = latest.join(present, id_column, "left_anti").checkpoint(eager=True)
     return collection.insert_with_ids(staged)
+
+
+def sync_preview(table: DataFrame, docs: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """Rows and distinct keys each sync direction would write, computed without writing.
+
+    One row per direction: 'table_to_documents' counts every table row whose
+    key the collection lacks; 'documents_to_table' counts the distinct
+    document payloads whose key the table lacks.
+    """
+    to_docs = missing_rows_for_collection(table, docs, keys)
+    to_table = missing_documents_for_table(docs, table, keys)
+
+    def summary(rows: DataFrame, direction: str) -> DataFrame:
+        per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        return per_key.agg(
+            F.lit(direction).alias("direction"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_to_write"),
+            F.count(F.lit(1)).cast("long").alias("keys_to_write"),
+        )
+
+    return summary(to_docs, "table_to_documents").unionByName(summary(to_table, "documents_to_table"))
+
+
+def sync_plan_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a sync in each direction would write between the table and the collection."""
+    return sync_preview(table_rows(spark, tables_dir), documents(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+ROWS_EACH_SYNC_WOULD_WRITE_SQL = """
+WITH decoded AS (SELECT station, CAST(date AT TIME ZONE 'UTC' AS DATE) AS date, morningTemperature,
+                        afternoonTemperature, eveningTemperature, nightTemperature FROM weather_archive),
+to_docs AS (SELECT * FROM daytemperature a WHERE NOT EXISTS (
+              SELECT 1 FROM decoded b WHERE a.station IS NOT DISTINCT FROM b.station AND a.date IS NOT DISTINCT FROM b.date)),
+to_table AS (SELECT DISTINCT * FROM decoded a WHERE NOT EXISTS (
+              SELECT 1 FROM daytemperature b WHERE a.station IS NOT DISTINCT FROM b.station AND a.date IS NOT DISTINCT FROM b.date))
+SELECT 'table_to_documents' AS direction, CAST(count(*) AS BIGINT) AS rows_to_write,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT station, date FROM to_docs)) AS BIGINT) AS keys_to_write
+FROM to_docs
+UNION ALL
+SELECT 'documents_to_table', CAST(count(*) AS BIGINT),
+       CAST((SELECT count(*) FROM (SELECT DISTINCT station, date FROM to_table)) AS BIGINT)
+FROM to_table
+"""
