@@ -67,3 +67,28 @@ def test_sync_stream_compares_with_keys_held_before_start(spark, scratch):
     assert payload(spark, coll) == rows(
         [("S1", d("2024-01-01"), 0.0), ("S1", d("2024-01-02"), 2.0), (None, None, -0.0), ("S2", d("2024-01-03"), 3.0)]
     )
+
+
+def test_sync_stream_restarts_after_losing_the_catalog_entry(spark, scratch):
+    src, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "ckpt")
+    coll = JsonLinesCollection(os.path.join(scratch, "docs"), DOCUMENT)
+    coll.insert_with_ids(
+        spark.createDataFrame([("a", "S1", 0.0, None, None, None, dt.datetime(2024, 1, 1))], DOCUMENT)
+    )
+    arrive(spark, src, FIRST)
+    # A small snapshot would be broadcast; without broadcasting the snapshot is read bucketed.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        q = sync_stream_to_collection(stream(spark, src), coll, ckpt, KEY)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = q._jsq.streamingQuery().lastExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    for t in spark.catalog.listTables():
+        if t.name.startswith("twinstore_keys_"):
+            spark.sql(f"DROP TABLE {t.name}")
+    arrive(spark, src, SECOND)
+    sync_stream_to_collection(stream(spark, src), coll, ckpt, KEY)
+    assert payload(spark, coll) == rows(
+        [("S1", d("2024-01-01"), 0.0), ("S1", d("2024-01-02"), 2.0), (None, None, -0.0), ("S2", d("2024-01-03"), 3.0)]
+    )
