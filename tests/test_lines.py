@@ -101,3 +101,21 @@ def test_user_lines_latest_wins(spark):
     users = {r["user_id"]: r for r in current_users(parsed).collect()}
     assert users[1]["age"] is None and users[1]["gender"] == "m" and users[1]["occupation"] == "writer"
     assert users[2]["gender"] is None and users[2]["occupation"] == "Künstlerin" and users[2]["zip"] == "6120A"
+
+
+def test_json_to_rows_takes_objects_and_arrays(spark):
+    from pyspark.sql import types as T
+
+    from twinstore.functions.codecs import json_to_rows
+
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
+    # Made-up JSON texts.
+    df = spark.createDataFrame([('{"a": 1, "b": "x"}',), ('[{"a": 2}, {"b": "y", "c": 0}]',)], "j string")
+    got = {tuple(r) for r in json_to_rows(df, "j", schema).collect()}
+    assert got == {(1, "x"), (2, None), (None, "y")}
+    bad = spark.createDataFrame([('{"a": 1',)], "j string")
+    import pytest
+
+    with pytest.raises(Exception):
+        json_to_rows(bad, "j", schema).collect()
+    assert json_to_rows(bad, "j", schema, strict=False).count() == 0

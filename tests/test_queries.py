@@ -102,3 +102,24 @@ def test_quarantine_summary_accounts_for_every_line(spark, sf_dir, duck):
         assert sum(r["n_valid"] + r["n_invalid"] + r["n_skipped"] for r in mine) == total
     valid = sum(r["n_valid"] for r in got if r["source"] == "rating_csv_lines")
     assert valid == duck.execute(f"SELECT count(*) FROM ({imports.VALID_RATING_LINES_SQL})").fetchone()[0]
+
+
+def test_conversion_queries(spark, sf_dir, duck):
+    from pyspark.sql import functions as F
+
+    from twinstore.plans import conversions
+    from twinstore.records import DAILY_TEMPERATURE
+
+    table = duck.execute(conversions.TABLE_ROWS_SQL).fetchall()
+    assert rows(conversions.table_from_json(spark, sf_dir).collect()) == rows(table)
+    lines = conversions.table_as_delimited(spark, sf_dir)
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DAILY_TEMPERATURE.fields)
+    parsed = lines.select(F.from_csv("line", ddl, {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}).alias("r")).select("r.*")
+    assert rows(parsed.collect()) == rows(table)
+    for case in ["missing_by_key", "date_instant_roundtrip", "distinct_rows"]:
+        job, sql = {
+            "missing_by_key": (conversions.table_rows_missing_from_documents, conversions.TABLE_ROWS_WITHOUT_DOCUMENT_KEY_SQL),
+            "date_instant_roundtrip": (conversions.day_instant_roundtrip, conversions.DAYS_AND_THEIR_INSTANTS_SQL),
+            "distinct_rows": (conversions.distinct_documents, conversions.DISTINCT_DOCUMENT_PAYLOADS_SQL),
+        }[case]
+        assert rows(job(spark, sf_dir).collect()) == rows(duck.execute(sql).fetchall()), case

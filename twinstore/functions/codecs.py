@@ -73,3 +73,17 @@ def with_header_per_partition(lines: DataFrame, header: str) -> DataFrame:
             yield batch
 
     return lines.mapInArrow(prepend, "value string")
+
+
+def json_to_rows(df: DataFrame, column: str, schema: T.StructType, strict: bool = True) -> DataFrame:
+    """Records from a JSON text column holding one object or an array of objects per row.
+
+    An absent field is null.  With strict, malformed text fails the job;
+    otherwise it yields no record.  Unknown fields are ignored here; find them
+    with functions.lines.unknown_fields.
+    """
+    text = F.trim(F.col(column))
+    as_array = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    options = {"mode": "FAILFAST"} if strict else {}
+    records = F.from_json(as_array, T.ArrayType(schema), options)
+    return df.select(F.inline(F.coalesce(records, F.array().cast(T.ArrayType(schema)))))
