@@ -170,3 +170,13 @@ def test_roundtrip_does_not_depend_on_session_zone(spark, scratch, zone, tz):
     copy_table_to_collection(src, coll, shift_days=0)
     copy_collection_to_table(coll.read(spark), table)
     assert payload(spark, table) == rows([("S1", d("2024-03-10"), 1.5), (None, None, None)])
+
+
+def test_overwriting_a_collection_from_itself_keeps_the_data(spark, scratch):
+    coll = JsonLinesCollection(os.path.join(scratch, "docs"))
+    coll.insert_with_ids(doc_frame(spark, [("a", "S1", "2024-01-01", 1.0), ("b", "S1", "2024-01-01", 1.0)]))
+    docs = coll.read(spark)
+    assert coll.overwrite(docs.drop("_id").distinct().drop("_id")).rows == 1
+    assert payload(spark, coll) == rows([("S1", d("2024-01-01"), 1.0)])
+    other = JsonLinesCollection(os.path.join(scratch, "other"))
+    assert other.overwrite(coll.read(spark).drop("_id")).rows == 1

@@ -10,6 +10,7 @@ failed job leaves no half-written files behind.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import urlparse
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,6 +37,18 @@ def _count_while_writing(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
+def reads_path(df: DataFrame, path: str) -> bool:
+    """True when any input file of the DataFrame lies under the given folder."""
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        return False
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    qualified = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder)
+    root = urlparse(qualified.toString()).path.rstrip("/") + "/"
+    return any(urlparse(f).path.startswith(root) for f in df.inputFiles())
+
+
 def _write_id_suffix(width_hex: int = 8) -> str:
     return uuid.uuid4().hex[:width_hex]
 
@@ -272,9 +285,14 @@ class JsonLinesCollection:
         return WriteReport(n, self.path)
 
     def overwrite(self, df: DataFrame) -> WriteReport:
-        """Replace the whole collection with the given documents."""
+        """Replace the whole collection with the given documents.
+
+        When the documents are computed from the collection itself they are
+        staged with a reliable checkpoint first, because the overwrite removes
+        the files they would be read from.  Otherwise they stream straight in.
+        """
         out = self._with_ids(df)
-        if self.exists(df.sparkSession):
+        if reads_path(df, self.path):
             out = out.checkpoint(eager=True)
         n = _count_while_writing(out, lambda d: self._writer(d, "overwrite").json(self.path))
         return WriteReport(n, self.path)

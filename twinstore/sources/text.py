@@ -8,6 +8,4 @@ from pyspark.sql import functions as F
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of each file: file name and the line's text (`value`)."""
-    return spark.read.text(path).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"), "value"
-    )
+    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file"), "value")
