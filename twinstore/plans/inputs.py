@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twinstore.functions.dates import utc_date
 from twinstore.operators.schema import bind_by_name
