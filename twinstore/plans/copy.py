@@ -101,18 +101,6 @@ def roundtrip_table_through_documents(spark: SparkSession, tables_dir: str) -> D
     return table.read(spark).select(*PAYLOAD)
 
 
-__all__ = [
-    "copy_collection_to_table",
-    "copy_distinct",
-    "copy_ratings_to_documents",
-    "copy_table_to_collection",
-    "copy_table_to_documents",
-    "copy_table_to_documents_dedup_payload",
-    "from_documents",
-    "roundtrip_table_through_documents",
-    "to_documents",
-]
-
 
 # ---------------------------------------------------------------- reference SQL
 

@@ -117,17 +117,6 @@ def export_ratings_csv(spark: SparkSession, tables_dir: str, path: str | None =
     return back.withColumnRenamed("timestamp", "rated_at").select(*RATING.fieldNames())
 
 
-__all__ = [
-    "export_documents_json",
-    "export_ratings_csv",
-    "export_table_csv",
-    "export_table_json",
-    "read_csv",
-    "read_json_lines",
-    "write_csv",
-    "write_json_lines",
-]
-
 
 # ---------------------------------------------------------------- reference SQL
 

@@ -8,35 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinstore.operators.schema import bind_by_name
+from twinstore.operators.slices import slice_predicates
 from twinstore.plans.inputs import decode_documents, documents, ratings, snapshot
 from twinstore.records import DAILY_PAYLOAD, DAILY_TEMPERATURE, RATING_TYPED
 
 
-def slice_bounds(lo: int, hi: int, slices: int) -> list[int]:
-    """Inner boundaries splitting [lo, hi] into `slices` ranges of near-equal width."""
-    width = hi - lo + 1
-    n = max(1, min(slices, width))
-    return [lo + (width * i) // n for i in range(1, n)]
-
-
-def slice_predicates(column: str, lo: int | None, hi: int | None, slices: int) -> list[str]:
-    """SQL predicates that together select every row exactly once.
-
-    The first slice also takes null values and everything below its upper
-    bound; the last takes everything from its lower bound up, so rows added
-    outside [lo, hi] are still read once.
-    """
-    if lo is None or hi is None:
-        return ["1 = 1"]
-    bounds = slice_bounds(lo, hi, slices)
-    if not bounds:
-        return ["1 = 1"]
-    preds = [f"{column} < {bounds[0]} OR {column} IS NULL"]
-    preds += [f"{column} >= {a} AND {column} < {b}" for a, b in zip(bounds, bounds[1:])]
-    preds.append(f"{column} >= {bounds[-1]}")
-    return preds
-
-
 def read_in_slices(df: DataFrame, column: str, slices: int) -> DataFrame:
     """Read a source as parallel slices on a numeric column, bounds from its own min and max.
 
@@ -79,17 +55,6 @@ def partitioned_table_scan(spark: SparkSession, tables_dir: str, slices: int = 8
     return read_in_slices(read_table_typed(spark, tables_dir), "id", slices)
 
 
-__all__ = [
-    "partitioned_table_scan",
-    "read_documents_typed",
-    "read_in_slices",
-    "read_ratings_typed",
-    "read_table_typed",
-    "slice_predicates",
-    "typed_documents",
-    "typed_ratings",
-]
-
 
 # ---------------------------------------------------------------- reference SQL
 

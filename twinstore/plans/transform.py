@@ -45,8 +45,6 @@ def apply_schema_query(
     return accepted
 
 
-__all__ = ["TEXT_DATE_RECORD", "apply_schema_query", "replace_columns", "replace_columns_query"]
-
 
 # ---------------------------------------------------------------- reference SQL
 

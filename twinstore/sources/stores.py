@@ -10,14 +10,15 @@ failed job leaves no half-written files behind.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import urlparse
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from twinstore.functions.codecs import INSTANT_FORMAT
+from twinstore.operators.slices import slice_predicates
 from twinstore.records import DAILY_TEMPERATURE, DOCUMENT
 from twinstore.session import checkpoint_root, path_exists
 
@@ -49,11 +50,12 @@ def reads_path(df: DataFrame, path: str) -> bool:
     return any(urlparse(f).path.startswith(root) for f in df.inputFiles())
 
 
-def _write_id_suffix(width_hex: int = 8) -> str:
+def _write_prefix(width_hex: int = 8) -> str:
+    """Random hex digits shared by the ids of one write."""
     return uuid.uuid4().hex[:width_hex]
 
 
-def _dense_ids(staged: DataFrame, first_id: int) -> tuple:
+def _dense_ids(staged: DataFrame, first_id: int) -> tuple[Column, int]:
     """Consecutive ids from first_id for a checkpointed DataFrame, without a global sort.
 
     Each partition's row count gives its offset; a row's id is the offset of
@@ -206,6 +208,11 @@ class JdbcTable:
         props = {k: v for k, v in self._opts().items() if k not in ("url", "dbtable")}
         return spark.read.jdbc(self.url, self.table, predicates=predicates, properties=props)
 
+    def read_partitioned(self, spark: SparkSession, column: str = "id", slices: int = 8) -> DataFrame:
+        """The whole table in parallel slices of a numeric column, bounded by its own min and max."""
+        lo, hi = self.id_bounds(spark, column)
+        return self.read_slices(spark, slice_predicates(column, lo, hi, slices))
+
     def _write(self, df: DataFrame, mode: str, keys: list[str] | None = None) -> WriteReport:
         payload = [c for c in df.columns if c != self.id_column]
         out = df.select(*payload)
@@ -256,7 +263,7 @@ class JsonLinesCollection:
         )
 
     def _with_ids(self, df: DataFrame) -> DataFrame:
-        prefix = F.lit(_write_id_suffix(8))
+        prefix = F.lit(_write_prefix(8))
         position = F.lpad(F.lower(F.hex(F.monotonically_increasing_id())), 16, "0")
         cols = []
         for c in self.columns:
