@@ -146,9 +146,9 @@ def parse_document_lines(lines: DataFrame) -> DataFrame:
         & (F.col("_no_date") | F.col("date").isNotNull()),
         F.lit(False),
     )
-    judged = values.withColumn("status", _status(F.col("_blank"), valid))
+    labelled = values.withColumn("status", _status(F.col("_blank"), valid))
     ok = F.col("status") == "valid"
-    return judged.select(
+    return labelled.select(
         "line_no",
         "file",
         "value",
