@@ -123,3 +123,22 @@ def test_conversion_queries(spark, sf_dir, duck):
             "distinct_rows": (conversions.distinct_documents, conversions.DISTINCT_DOCUMENT_PAYLOADS_SQL),
         }[case]
         assert rows(job(spark, sf_dir).collect()) == rows(duck.execute(sql).fetchall()), case
+
+
+ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("reports", "imports", "tutorial", "reads"))]
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/odd/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_on_odd_rows(spark, data_dir, odd_duck, job, sql):
+    """The same jobs on a copy of the tables with extra nulls, repeated rows and repeated keys."""
+    got = job(spark, f"{data_dir}/odd").collect()
+    assert rows(got) == rows(odd_duck.execute(sql).fetchall())

@@ -64,3 +64,11 @@ def test_json_export_omits_nulls_and_roundtrips(spark, scratch):
     text = "".join(open(f).read() for f in glob.glob(os.path.join(path, "*.json")))
     assert '"date":"2024-03-10"' in text and "morningTemperature" not in text
     assert [tuple(r) for r in read_json_lines(spark, path, DAILY_TEMPERATURE).collect()] == [tuple(df.first())]
+
+
+@pytest.mark.parametrize("tz", ["UTC", "Europe/Kyiv", "America/Los_Angeles"])
+def test_bind_by_name_decodes_instants_as_utc_days(spark, zone, tz):
+    zone(tz)
+    df = spark.createDataFrame([("2024-03-09T22:00:00Z",)], "s string").select(F.to_timestamp("s").alias("date"))
+    out = bind_by_name(df, T.StructType([T.StructField("date", T.DateType())]))
+    assert out.first()["date"] == dt.date(2024, 3, 9)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from twinstore.functions.dates import utc_date
+
 
 def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of the declared schema, bound by name and cast to the declared types.
@@ -19,14 +21,16 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"declared column(s) missing from the source: {', '.join(missing)}")
-    return df.select(
-        *[
-            (F.col(f.name) if df.schema[f.name].dataType == f.dataType else F.col(f.name).cast(f.dataType)).alias(
-                f.name
-            )
-            for f in schema.fields
-        ]
-    )
+    return df.select(*[_convert(F.col(f.name), df.schema[f.name].dataType, f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _convert(c, source: T.DataType, target: T.DataType):
+    """A column in the declared type; an instant bound to a date becomes its UTC calendar day."""
+    if source == target:
+        return c
+    if isinstance(source, T.TimestampType) and isinstance(target, T.DateType):
+        return utc_date(c)
+    return c.cast(target)
 
 
 @dataclass(frozen=True)
