@@ -39,6 +39,7 @@ CASES = [
     (reports.left_join_null_safe_query, reports.TABLE_ROWS_WITH_MATCHING_DOCUMENTS_SQL),
     (reports.subtract_rows_query, reports.TABLE_ROWS_EQUAL_TO_NO_DOCUMENT_SQL),
     (reports.repair_shifted_document_dates, reports.KYIV_WRITER_DATES_SQL),
+    (reports.station_gap_report, reports.DAYS_NEITHER_STORE_HOLDS_SQL),
     (transform.apply_schema_query, transform.TABLE_WITH_TEXT_DATES_SQL),
     (transform.replace_columns_query, transform.TABLE_WITH_NEXT_DAY_SQL),
     (tutorial.distinct_ratings_sorted, tutorial.RATING_VALUES_ASCENDING_SQL),

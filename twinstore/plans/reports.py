@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinstore.functions.dates import local_date, shift_date, utc_date
@@ -348,3 +348,44 @@ SELECT _id, date AT TIME ZONE 'UTC' AS stored,
        CAST(date AT TIME ZONE 'UTC' AS DATE) AS utc_date
 FROM weather_archive
 """
+
+
+def station_gaps(table: DataFrame, docs: DataFrame) -> DataFrame:
+    """Runs of consecutive days, between a station's first and last reading, that neither store holds.
+
+    Days are reduced to distinct (station, date) pairs first, so the ordered
+    pass per station covers at most its calendar span, however many rows
+    repeat a day.  Rows with a null station or date do not count.
+    """
+    days = (
+        table.select("station", "date")
+        .unionByName(docs.select("station", "date"))
+        .where(F.col("station").isNotNull() & F.col("date").isNotNull())
+        .distinct()
+    )
+    previous = F.lag("date").over(Window.partitionBy("station").orderBy("date"))
+    stepped = days.withColumn("_prev", previous)
+    return stepped.where(F.datediff("date", "_prev") > 1).select(
+        "station",
+        F.date_add("_prev", 1).alias("gap_start"),
+        F.date_sub("date", 1).alias("gap_end"),
+        (F.datediff("date", "_prev") - 1).cast("long").alias("n_missing_days"),
+    )
+
+
+def station_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holes in each station's daily series that neither store can fill, to find before a sync."""
+    return station_gaps(table_rows(spark, tables_dir), decode_documents(documents(spark, tables_dir)))
+
+
+DAYS_NEITHER_STORE_HOLDS_SQL = """
+WITH days AS (
+  SELECT DISTINCT station, date FROM (
+    SELECT station, date FROM daytemperature
+    UNION ALL SELECT station, CAST(date AT TIME ZONE 'UTC' AS DATE) FROM weather_archive)
+  WHERE station IS NOT NULL AND date IS NOT NULL),
+stepped AS (SELECT station, date, lag(date) OVER (PARTITION BY station ORDER BY date) AS prev FROM days)
+SELECT station, CAST(prev + 1 AS DATE) AS gap_start, CAST(date - 1 AS DATE) AS gap_end,
+       CAST(date - prev - 1 AS BIGINT) AS n_missing_days
+FROM stepped WHERE date - prev > 1
+"""
