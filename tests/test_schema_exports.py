@@ -72,3 +72,16 @@ def test_bind_by_name_decodes_instants_as_utc_days(spark, zone, tz):
     df = spark.createDataFrame([("2024-03-09T22:00:00Z",)], "s string").select(F.to_timestamp("s").alias("date"))
     out = bind_by_name(df, T.StructType([T.StructField("date", T.DateType())]))
     assert out.first()["date"] == dt.date(2024, 3, 9)
+
+
+def test_json_export_keeps_instants_to_the_microsecond(spark, scratch, zone):
+    zone("Europe/Kyiv")
+    schema = T.StructType([T.StructField("_id", T.StringType()), T.StructField("date", T.TimestampType())])
+    df = spark.createDataFrame([("a", "2024-03-09T22:00:00.123456Z"), ("b", None)], "_id string, s string").select(
+        "_id", F.to_timestamp("s").alias("date")
+    )
+    path = os.path.join(scratch, "docs")
+    write_json_lines(df, path)
+    text = "".join(open(f).read() for f in glob.glob(os.path.join(path, "*.json")))
+    assert '"date":"2024-03-09T22:00:00.123456Z"' in text
+    assert sorted(read_json_lines(spark, path, schema).collect()) == sorted(df.collect())

@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from twinstore.functions.codecs import INSTANT_FORMAT, delimited_lines, with_header_per_partition
+from twinstore.functions.codecs import delimited_lines, with_header_per_partition
 from twinstore.plans.inputs import documents, ratings, table_rows
 from twinstore.records import DAILY_TEMPERATURE, DOCUMENT, RATING
 from twinstore.session import work_dir
 
+# Instants in exports: UTC text with microseconds, so no stored precision is lost.
+EXPORT_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # Options that read delimited text back intact: no trimming of padding,
 # quotes doubled inside quoted fields, ISO dates, an empty field as null.
 CSV_READ = {
@@ -65,7 +68,7 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampFormat", INSTANT_FORMAT)
+        .option("timestampFormat", EXPORT_INSTANT_FORMAT)
         .option("timeZone", "UTC")
         .option("ignoreNullFields", "true")
         .json(path)
@@ -74,7 +77,13 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON Lines back with a declared schema; an absent field is null."""
-    return spark.read.schema(schema).option("timeZone", "UTC").option("mode", "FAILFAST").json(path)
+    return (
+        spark.read.schema(schema)
+        .option("timeZone", "UTC")
+        .option("timestampFormat", EXPORT_INSTANT_FORMAT)
+        .option("mode", "FAILFAST")
+        .json(path)
+    )
 
 
 def export_table_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
