@@ -72,3 +72,13 @@ def test_anti_join_plan_is_a_hash_or_merge_join(spark):
     plan = missing_by_key(frame(spark, [("2024-01-01", 1)]), frame(spark, [("2024-01-01", 1)]), ["date"])
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in text and "Cartesian" not in text
+
+
+def test_map_columns_are_refused_by_name(spark):
+    from twinstore.operators.diff import require_comparable
+
+    df = spark.createDataFrame([({"k": 1}, 1)], "props map<string,int>, v int")
+    with pytest.raises(ValueError, match="props"):
+        require_comparable(df, ["v", "props"])
+    with pytest.raises(ValueError, match="props"):
+        missing_by_key(df, df, ["props"])

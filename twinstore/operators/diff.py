@@ -34,12 +34,20 @@ def _filler(dtype: T.DataType) -> Column | None:
     return None
 
 
+def require_comparable(df: DataFrame, columns: list[str]) -> None:
+    """Fail, naming the column, when a column cannot be compared or de-duplicated (a map)."""
+    for c in columns:
+        if "map<" in df.schema[c].dataType.simpleString():
+            raise ValueError(f"column {c} holds a map, which cannot be compared; render it with to_json first")
+
+
 def null_safe_keys(df: DataFrame, keys: list[str], tag: str = "_ns") -> tuple[DataFrame, list[str]]:
     """Add plain join columns encoding each key null-safely: (value or filler, is-null flag).
 
     Two rows have equal join columns exactly when every key is equal or both
     null.  Keys of types without a filler are kept as they are.
     """
+    require_comparable(df, keys)
     cols, names = [], []
     for i, k in enumerate(keys):
         dtype = df.schema[k].dataType

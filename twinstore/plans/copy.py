@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from twinstore.functions.dates import date_to_utc_instant, shift_date, utc_date
+from twinstore.operators.diff import require_comparable
 from twinstore.plans.inputs import ratings, table_rows
 from twinstore.records import DAILY_TEMPERATURE, DOCUMENT, PAYLOAD, RATING
 from twinstore.sources.stores import WriteReport, scratch_collection, scratch_table
@@ -46,10 +47,14 @@ def copy_table_to_collection(
     differing only in id become one document.
     """
     if dedup == "rows":
+        if not (primary_key and id_column in rows.columns):
+            require_comparable(rows, rows.columns)
         out = rows if (primary_key and id_column in rows.columns) else rows.distinct()
         out = out.drop(id_column)
     elif dedup == "payload":
-        out = rows.drop(id_column).distinct()
+        out = rows.drop(id_column)
+        require_comparable(out, out.columns)
+        out = out.distinct()
     else:
         raise ValueError("dedup must be 'rows' or 'payload'")
     return collection.overwrite(to_documents(out, shift_days))
@@ -57,12 +62,14 @@ def copy_table_to_collection(
 
 def copy_collection_to_table(docs: DataFrame, table) -> WriteReport:
     """Append the collection's distinct documents, without `_id`, to the table."""
-    rows = from_documents(docs).distinct()
-    return table.append(rows)
+    rows = from_documents(docs)
+    require_comparable(rows, rows.columns)
+    return table.append(rows.distinct())
 
 
 def copy_distinct(rows: DataFrame, collection) -> WriteReport:
     """Replace a collection with the distinct rows of any table."""
+    require_comparable(rows, rows.columns)
     return collection.overwrite(rows.distinct())
 
 
