@@ -46,3 +46,29 @@ def test_typed_read_prunes_columns(spark, sf_dir):
 def test_null_key_filter_is_pushed_to_the_scan(spark, sf_dir):
     plan = executed(reports.null_key_rows(spark, sf_dir))
     assert "PushedFilters: [IsNull(date)]" in plan
+
+
+def test_copy_and_sync_differences_stay_on_the_jvm(spark, sf_dir):
+    from twinstore.plans.copy import from_documents, to_documents
+    from twinstore.plans.inputs import documents, table_rows
+    from twinstore.plans.sync import missing_documents_for_table, missing_rows_for_collection
+
+    t, d = table_rows(spark, sf_dir), documents(spark, sf_dir)
+    frames = [
+        missing_rows_for_collection(t, d),
+        missing_documents_for_table(d, t),
+        to_documents(t.drop("id"), 1),
+        from_documents(d).distinct(),
+    ]
+    for df in frames:
+        plan = executed(df)
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
+            assert bad not in plan
+
+
+def test_copy_of_a_keyed_table_has_no_shuffle(spark, sf_dir):
+    from twinstore.plans.copy import to_documents
+    from twinstore.plans.inputs import table_rows
+
+    plan = executed(to_documents(table_rows(spark, sf_dir).drop("id"), 1))
+    assert "Exchange" not in plan

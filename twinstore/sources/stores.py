@@ -360,9 +360,12 @@ class MongoCollection:
         return WriteReport(n, f"{self.database}.{self.collection}")
 
     def append(self, df: DataFrame, keys: list[str] | None = None) -> WriteReport:
-        """Insert documents; with `keys`, all documents of one key go in the same write task."""
-        if keys:
-            df = df.repartition(*keys)
+        """Insert documents as they are partitioned.
+
+        MongoDB bulk writes are not transactional, so grouping a key into one
+        task would buy no atomicity and would put a hot key on one task;
+        `keys` is accepted for a uniform store interface and not used.
+        """
         return self._write(df, "append")
 
     def overwrite(self, df: DataFrame) -> WriteReport:
