@@ -180,3 +180,19 @@ def test_overwriting_a_collection_from_itself_keeps_the_data(spark, scratch):
     assert payload(spark, coll) == rows([("S1", d("2024-01-01"), 1.0)])
     other = JsonLinesCollection(os.path.join(scratch, "other"))
     assert other.overwrite(coll.read(spark).drop("_id")).rows == 1
+
+
+def test_two_way_sync_converges_and_second_round_writes_nothing(spark, scratch):
+    table = ParquetTable(os.path.join(scratch, "table"))
+    table_frame(spark, [(1, "S1", "2024-01-01", 1.0), (2, None, None, 2.0), (3, "S1", "2024-01-03", 3.0)]).write.parquet(
+        table.path
+    )
+    coll = JsonLinesCollection(os.path.join(scratch, "docs"))
+    coll.insert_with_ids(doc_frame(spark, [("a", "S1", "2024-01-01", 9.0), ("b", "S2", "2024-01-02", 2.0), ("c", "S2", "2024-01-02", 2.0)]))
+    first = (sync_table_to_collection(table.read(spark), coll, KEY).rows, sync_collection_to_table(coll.read(spark), table, KEY).rows)
+    assert first == (2, 1)
+    second = (sync_table_to_collection(table.read(spark), coll, KEY).rows, sync_collection_to_table(coll.read(spark), table, KEY).rows)
+    assert second == (0, 0)
+    t_keys = {(r["station"], r["date"]) for r in table.read(spark).collect()}
+    d_keys = {(r["station"], r["date"]) for r in from_documents(coll.read(spark)).collect()}
+    assert t_keys == d_keys
