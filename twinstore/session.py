@@ -16,9 +16,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     under the system temporary directory.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
@@ -29,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         configured = tempfile.mkdtemp(prefix="twinstore-")
     sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get()
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
