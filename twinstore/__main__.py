@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> int:
 
     module_name, _, function_name = args.job.partition(":")
     job = getattr(importlib.import_module(f"twinstore.{module_name}"), function_name)
-    spark = SparkSession.builder.appName(f"twinstore {args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"twinstore {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = job(spark, args.tables_dir)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
