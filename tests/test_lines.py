@@ -38,12 +38,15 @@ def test_document_lines(spark):
         good + " junk",
         "[1, 2]",
         '{"_id":"jj","station":"Київ 东京"}',
+        '{"_id":"kk","date":"2019-06-13T00:00:00.123456+03:00"}',
+        '{"_id":"ll","date":"2019-06-13T00:00:00.1234567Z"}',
     ]
     got = by_line(parse_document_lines(lines(spark, values)))
     status = {k: r["status"] for k, r in got.items()}
     assert status == {
         1: "valid", 2: "valid", 3: "valid", 4: "skipped", 5: "invalid", 6: "invalid", 7: "invalid",
-        8: "invalid", 9: "invalid", 10: "invalid", 11: "invalid", 12: "invalid", 13: "valid",
+        8: "invalid", 9: "invalid", 10: "invalid", 11: "invalid", 12: "invalid", 13: "valid", 14: "valid",
+        15: "invalid",
     }
     r1 = got[1]
     assert r1["_id"] == "aa" and str(r1["morningTemperature"]) == "-0.0" and r1["afternoonTemperature"] == 12.5
@@ -52,6 +55,7 @@ def test_document_lines(spark):
     assert got[2]["date"].replace(tzinfo=UTC) == dt.datetime(2019, 6, 13, tzinfo=UTC)
     assert got[3]["date"].replace(tzinfo=UTC) == dt.datetime(2002, 9, 10, tzinfo=UTC)
     assert got[13]["station"] == "Київ 东京"
+    assert got[14]["date"].replace(tzinfo=UTC) == dt.datetime(2019, 6, 12, 21, 0, 0, 123456, tzinfo=UTC)
 
 
 def test_unknown_fields(spark):

@@ -19,8 +19,8 @@ INTEGER = r"^[+-]?[0-9]+\z"
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# Instant text with an offset or Z, optionally with milliseconds.
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
+# Instant text with an offset or Z, optionally with a fraction of 1 to 6 digits.
+ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 NUMERIC_JSON_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 DOCUMENT_FIELDS = DOCUMENT.fieldNames()
