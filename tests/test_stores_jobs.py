@@ -196,3 +196,17 @@ def test_two_way_sync_converges_and_second_round_writes_nothing(spark, scratch):
     t_keys = {(r["station"], r["date"]) for r in table.read(spark).collect()}
     d_keys = {(r["station"], r["date"]) for r in from_documents(coll.read(spark)).collect()}
     assert t_keys == d_keys
+
+
+def test_appended_ids_are_dense_across_many_partitions(spark, scratch):
+    table = ParquetTable(os.path.join(scratch, "table"))
+    table_frame(spark, [(41, "S1", "2024-01-01", 1.0)]).write.parquet(table.path)
+    rows_ = spark.range(500).repartition(37).select(
+        F.lit("S2").alias("station"), F.lit(None).cast("date").alias("date"), F.col("id").cast("double").alias("morningTemperature"),
+        *[F.lit(None).cast("double").alias(c) for c in ["afternoonTemperature", "eveningTemperature", "nightTemperature"]],
+    )
+    assert table.append(rows_).rows == 500
+    ids = sorted(r["id"] for r in table.read(spark).collect())
+    assert ids == [41] + list(range(42, 542))
+    plan = table._with_ids(rows_)[0]._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

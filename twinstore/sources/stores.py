@@ -13,7 +13,7 @@ import uuid
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,28 +55,32 @@ def _write_prefix(width_hex: int = 8) -> str:
     return uuid.uuid4().hex[:width_hex]
 
 
-def _dense_ids(staged: DataFrame, first_id: int) -> tuple[Column, int]:
-    """Consecutive ids from first_id for a checkpointed DataFrame, without a global sort.
+def _with_dense_ids(staged: DataFrame, first_id: int, id_column: str, columns: list[str]) -> tuple[DataFrame, int]:
+    """Number a checkpointed DataFrame's rows consecutively from first_id, without a global sort.
 
     Each partition's row count gives its offset; a row's id is the offset of
-    its partition plus its position inside it.  Only one count per partition
-    reaches the Spark driver.
+    its partition plus its position inside it.  The offsets table has one
+    row per partition, so broadcasting it is bounded by the partition count,
+    and the numbered rows keep the staged partitioning (no shuffle).
     """
+    spark = staged.sparkSession
     counts = dict(
         (r["p"], r["n"])
         for r in staged.groupBy(F.spark_partition_id().alias("p"))
         .agg(F.count(F.lit(1)).alias("n"))
         .collect()
     )
-    n_parts = staged.rdd.getNumPartitions()
     offsets, running = [], first_id
-    for p in range(n_parts):
-        offsets.append(running)
+    for p in range(staged.rdd.getNumPartitions()):
+        offsets.append((p, running))
         running += counts.get(p, 0)
+    table = spark.createDataFrame(offsets, "_p int, _offset long")
     pid = F.spark_partition_id()
-    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1)
-    return offset + position, running - first_id
+    placed = staged.select(
+        "*", pid.alias("_p"), (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("_pos")
+    )
+    numbered = placed.join(F.broadcast(table), "_p").withColumn(id_column, F.col("_offset") + F.col("_pos"))
+    return numbered.select(*columns), running - first_id
 
 
 @dataclass(frozen=True)
@@ -114,9 +118,7 @@ class ParquetTable:
         if self.id_column is None:
             return staged, staged.count()
         top = self.read(spark).agg(F.max(self.id_column)).first()[0]
-        ids, n = _dense_ids(staged, (top or 0) + 1)
-        out = staged.select(*[ids.alias(c) if c == self.id_column else F.col(c) for c in self.columns])
-        return out, n
+        return _with_dense_ids(staged, (top or 0) + 1, self.id_column, self.columns)
 
     def append(self, df: DataFrame, keys: list[str] | None = None) -> WriteReport:
         """Insert rows given without id; each gets a fresh id.
@@ -135,8 +137,7 @@ class ParquetTable:
         if self.id_column is None:
             staged.write.mode("overwrite").parquet(self.path)
             return WriteReport(staged.count(), self.path)
-        ids, n = _dense_ids(staged, 1)
-        out = staged.select(*[ids.alias(c) if c == self.id_column else F.col(c) for c in self.columns])
+        out, n = _with_dense_ids(staged, 1, self.id_column, self.columns)
         out.write.mode("overwrite").parquet(self.path)
         return WriteReport(n, self.path)
 
