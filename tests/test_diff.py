@@ -82,3 +82,22 @@ def test_map_columns_are_refused_by_name(spark):
         require_comparable(df, ["v", "props"])
     with pytest.raises(ValueError, match="props"):
         missing_by_key(df, df, ["props"])
+
+
+ROW_CASES = [
+    ("changed value", [("2024-01-01", 9)], [("2024-01-01", 1)], [("2024-01-01", 9)]),
+    ("exact duplicates", [("2024-01-01", 1), ("2024-01-01", 1)], [], [("2024-01-01", 1), ("2024-01-01", 1)]),
+    ("duplicates, one copy in target", [("2024-01-01", 1), ("2024-01-01", 1)], [("2024-01-01", 1)], []),
+    ("null key and value on both sides", [(None, None)], [(None, None)], []),
+]
+
+
+@pytest.mark.parametrize("name,source,target,expected", ROW_CASES, ids=[c[0] for c in ROW_CASES])
+def test_row_difference(spark, name, source, target, expected):
+    got = subtract_rows(frame(spark, source), frame(spark, target)).collect()
+    assert rows(got) == rows([(d(a), b) for a, b in expected])
+
+
+def test_copy_of_exact_duplicates_writes_one(spark):
+    src = frame(spark, [("2024-01-01", 1), ("2024-01-01", 1)])
+    assert src.distinct().count() == 1
