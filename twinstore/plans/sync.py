@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinstore.functions.dates import shift_date
-from twinstore.operators.diff import missing_by_key
+from twinstore.operators.diff import missing_by_key, null_safe_keys
 from twinstore.plans.copy import from_documents, to_documents
 from twinstore.plans.inputs import documents, table_rows
 from twinstore.records import KEY
@@ -31,9 +31,17 @@ def missing_rows_for_collection(
 
 
 def missing_documents_for_table(docs: DataFrame, table_rows: DataFrame, keys: list[str] = KEY) -> DataFrame:
-    """Distinct document payloads whose key no table row holds."""
-    source = from_documents(docs)
-    return missing_by_key(source, table_rows.select(*keys), keys).distinct()
+    """Distinct document payloads whose key no table row holds.
+
+    The de-duplication runs while the encoded key columns are still there:
+    rows were hash-partitioned on them for the anti join, and grouping by
+    them plus the payload reuses that partitioning instead of shuffling again.
+    """
+    source, on = null_safe_keys(from_documents(docs), keys)
+    held, _ = null_safe_keys(table_rows.select(*keys), keys)
+    payload = [c for c in source.columns if c not in on]
+    missing = source.join(held.select(*on).distinct(), on, "left_anti")
+    return missing.dropDuplicates([*on, *payload]).select(*payload)
 
 
 def sync_table_to_collection(
