@@ -128,6 +128,19 @@ def subtract_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     return missing_by_key(left, right.select(*left.columns), left.columns)
 
 
+def distinct_missing(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct left rows (over `columns`) equal to no right row, null-safely.
+
+    Both sides are reduced to distinct encoded rows, which hash-partitions
+    them the way the anti join needs, so each side is shuffled once.
+    """
+    types = {c: left.schema[c].dataType for c in columns}
+    lk, on = null_safe_keys(left.select(*columns), columns)
+    rk, _ = null_safe_keys(right.select(*columns), columns)
+    kept = lk.select(*on).distinct().join(rk.select(*on).distinct(), on, "left_anti")
+    return kept.select(*decoded_keys(kept, columns, types))
+
+
 def multiset_excess(left: DataFrame, right: DataFrame, columns: list[str], name: str = "n_extra") -> DataFrame:
     """Per distinct left row, how many more times it occurs on the left than on the right.
 

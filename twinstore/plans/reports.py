@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinstore.functions.dates import local_date, shift_date, utc_date
-from twinstore.operators.diff import left_join_null_safe, missing_by_key, multiset_excess, null_safe_keys, subtract_rows
+from twinstore.operators.diff import distinct_missing, left_join_null_safe, missing_by_key, multiset_excess, null_safe_keys, subtract_rows
 from twinstore.plans.inputs import decode_documents, documents, table_rows
 from twinstore.plans.reference_sql import (
     DECODED_DOCUMENTS,
@@ -187,9 +187,9 @@ def multiset_row_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_row_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct table payloads that no document carries."""
-    t = table_rows(spark, tables_dir).select(*PAYLOAD).distinct()
-    d = decode_documents(documents(spark, tables_dir)).select(*PAYLOAD)
-    return subtract_rows(t, d)
+    t = table_rows(spark, tables_dir)
+    d = decode_documents(documents(spark, tables_dir))
+    return distinct_missing(t, d, PAYLOAD)
 
 
 def subtract_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
