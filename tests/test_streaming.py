@@ -92,3 +92,41 @@ def test_sync_stream_restarts_after_losing_the_catalog_entry(spark, scratch):
     assert payload(spark, coll) == rows(
         [("S1", d("2024-01-01"), 0.0), ("S1", d("2024-01-02"), 2.0), (None, None, -0.0), ("S2", d("2024-01-03"), 3.0)]
     )
+
+
+def test_a_replayed_batch_writes_nothing(spark, scratch):
+    coll = JsonLinesCollection(os.path.join(scratch, "docs"))
+    batch = table_rows(spark, FIRST).drop("id")
+    assert coll.append_batch(batch, 7, "copy").rows == 3
+    assert coll.append_batch(batch, 7, "copy").rows == 0
+    assert coll.append_batch(batch, 8, "copy").rows == 3
+    table = ParquetTable(os.path.join(scratch, "table"))
+    assert table.append_batch(batch, 7, "sync").rows == 3
+    assert table.append_batch(batch, 7, "sync").rows == 0
+    assert coll.read(spark).count() == 6 and table.read(spark).count() == 3
+
+
+def test_line_import_stream_lands_each_line_once(spark, scratch):
+    from twinstore.functions.lines import parse_rating_lines
+    from twinstore.streaming.jobs import import_stream, landed_stream_rows
+
+    schema = "line_no long, file string, value string"
+    src, ckpt, out = os.path.join(scratch, "in"), os.path.join(scratch, "ckpt"), os.path.join(scratch, "out")
+    # Made-up rating lines.
+    first = [(1, "r.csv", "user_id;movie_id;rating;timestamp"), (2, "r.csv", "1;2;3;4"), (3, "r.csv", "1;x;3;4")]
+    second = [(4, "r.csv", '5;6;"7";8\r'), (5, "r.csv", "")]
+
+    def run():
+        lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        import_stream(lines, parse_rating_lines, out, ckpt)
+
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    run()
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    valid = sorted(tuple(r) for r in landed_stream_rows(spark, out, "valid", ["line_no", "user_id", "rating"]).collect())
+    assert valid == [(2, 1, 3), (4, 5, 7)]
+    bad = [tuple(r) for r in landed_stream_rows(spark, out, "invalid", ["line_no", "value"]).collect()]
+    assert bad == [(3, "1;x;3;4")]
+    assert spark.read.parquet(out).count() == 5
