@@ -143,3 +143,27 @@ def test_job_on_odd_rows(spark, data_dir, odd_duck, job, sql):
     """The same jobs on a copy of the tables with extra nulls, repeated rows and repeated keys."""
     got = job(spark, f"{data_dir}/odd").collect()
     assert rows(got) == rows(odd_duck.execute(sql).fetchall())
+
+
+def test_sketch_estimates_within_two_percent_at_larger_scale(spark, data_dir):
+    from twinstore.plans import estimates
+
+    sf = f"{data_dir}/sf0.1"
+    con = duckdb.connect()
+    for t in ("daytemperature", "weather_archive"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf}/{t}.parquet')")
+    exact_table = con.execute("SELECT count(*) FROM (SELECT DISTINCT station, date FROM daytemperature)").fetchone()[0]
+    exact_docs = con.execute(
+        "SELECT count(*) FROM (SELECT DISTINCT station, CAST(date AT TIME ZONE 'UTC' AS DATE) FROM weather_archive)"
+    ).fetchone()[0]
+    exact_missing = con.execute(
+        """SELECT count(*) FROM (SELECT DISTINCT station, date FROM daytemperature) a
+           WHERE NOT EXISTS (SELECT 1 FROM weather_archive b WHERE a.station IS NOT DISTINCT FROM b.station
+                             AND a.date IS NOT DISTINCT FROM CAST(b.date AT TIME ZONE 'UTC' AS DATE))"""
+    ).fetchone()[0]
+    got = {r["store"]: r["n_keys_estimate"] for r in estimates.approx_distinct_keys(spark, sf).collect()}
+    assert abs(got["table"] - exact_table) <= 0.02 * exact_table
+    assert abs(got["documents"] - exact_docs) <= 0.02 * exact_docs
+    m = estimates.approx_missing_key_count(spark, sf).first()
+    assert abs(m["missing_estimate"] - exact_missing) <= 0.02 * exact_table
+    assert abs(m["table_keys_estimate"] - exact_table) <= 0.02 * exact_table
