@@ -167,3 +167,29 @@ def test_sketch_estimates_within_two_percent_at_larger_scale(spark, data_dir):
     m = estimates.approx_missing_key_count(spark, sf).first()
     assert abs(m["missing_estimate"] - exact_missing) <= 0.02 * exact_table
     assert abs(m["table_keys_estimate"] - exact_table) <= 0.02 * exact_table
+
+
+def test_impute_matches_numpy_least_squares_on_the_table(spark, sf_dir):
+    import numpy as np
+    import pandas as pd
+
+    from twinstore.plans.estimates import impute_missing_readings
+    from twinstore.records import READINGS
+
+    df = pd.read_parquet(f"{sf_dir}/daytemperature.parquet")
+    expected = {}
+    for station, g in df[df["station"].notna()].groupby("station"):
+        full = g.dropna(subset=READINGS)
+        gaps = g[g[READINGS].isna().sum(axis=1) == 1]
+        for t, target in enumerate(READINGS):
+            others = [r for r in READINGS if r != target]
+            x = np.column_stack([np.ones(len(full)), full[others].to_numpy()])
+            if len(full) < 10 or np.linalg.matrix_rank(x) < 4:
+                continue
+            coef = np.linalg.lstsq(x, full[target].to_numpy(), rcond=None)[0]
+            for _, row in gaps[gaps[target].isna()].iterrows():
+                expected[(int(row["id"]), target)] = coef[0] + coef[1:] @ row[others].to_numpy(dtype=float)
+    got = {(r["id"], r["reading"]): r["imputed"] for r in impute_missing_readings(spark, sf_dir).collect()}
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert got[k] == pytest.approx(v, rel=1e-6, abs=1e-6)
