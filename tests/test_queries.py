@@ -193,3 +193,16 @@ def test_impute_matches_numpy_least_squares_on_the_table(spark, sf_dir):
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert got[k] == pytest.approx(v, rel=1e-6, abs=1e-6)
+
+
+def test_review_sample_bound_and_repeatability(spark, data_dir):
+    import math
+
+    from twinstore.plans.estimates import sample_rows_for_review
+
+    sf = f"{data_dir}/sf0.1"
+    n = spark.read.parquet(f"{sf}/daytemperature.parquet").count()
+    a = sorted(r["id"] for r in sample_rows_for_review(spark, sf).collect())
+    b = sorted(r["id"] for r in sample_rows_for_review(spark, sf).collect())
+    assert a == b and len(set(a)) == len(a)
+    assert abs(len(a) - 0.001 * n) <= 4 * math.sqrt(0.001 * n) + 2
