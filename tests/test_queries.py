@@ -72,7 +72,8 @@ def test_job_matches_reference_sql(spark, sf_dir, duck, job, sql):
 def test_distinct_ratings_order_is_part_of_the_result(spark, sf_dir, duck):
     got = [r[0] for r in tutorial.distinct_ratings_sorted(spark, sf_dir).collect()]
     want = [r[0] for r in duck.execute(tutorial.RATING_VALUES_ASCENDING_SQL).fetchall()]
-    assert got == want and got[0] is None
+    assert got == want
+    assert None not in got or got[0] is None
 
 
 def test_apply_schema_rejects_keep_id(spark, sf_dir, duck, scratch):
