@@ -207,3 +207,10 @@ def test_review_sample_bound_and_repeatability(spark, data_dir):
     b = sorted(r["id"] for r in sample_rows_for_review(spark, sf).collect())
     assert a == b and len(set(a)) == len(a)
     assert abs(len(a) - 0.001 * n) <= 4 * math.sqrt(0.001 * n) + 2
+
+
+def test_apply_schema_strict_fails_naming_the_column(spark, sf_dir, duck):
+    if duck.execute("SELECT count(*) FROM daytemperature WHERE date IS NULL").fetchone()[0] == 0:
+        pytest.skip("no row breaks the requirement")
+    with pytest.raises(Exception, match="date"):
+        transform.apply_schema_query(spark, sf_dir, mode="strict").collect()
