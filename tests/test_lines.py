@@ -123,3 +123,18 @@ def test_json_to_rows_takes_objects_and_arrays(spark):
     with pytest.raises(Exception):
         json_to_rows(bad, "j", schema).collect()
     assert json_to_rows(bad, "j", schema, strict=False).count() == 0
+
+
+def test_json_codec_round_trips_instants_in_any_session_zone(spark, zone):
+    from pyspark.sql import types as T
+
+    from twinstore.functions.codecs import json_to_rows, rows_to_json
+
+    zone("America/Los_Angeles")
+    schema = T.StructType([T.StructField("t", T.TimestampType()), T.StructField("d", T.DateType())])
+    df = spark.createDataFrame([("2024-03-10T01:02:03.123456Z", "2024-03-10")], "s string, ds string").select(
+        F.to_timestamp("s").alias("t"), F.to_date("ds").alias("d")
+    )
+    text = df.select(rows_to_json(df).alias("j"))
+    assert text.first()["j"] == '{"t":"2024-03-10T01:02:03.123456Z","d":"2024-03-10"}'
+    assert json_to_rows(text, "j", schema).collect() == df.collect()

@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Instant text with millisecond precision and a numeric offset, or Z for UTC.
+# Instant text with millisecond precision and a numeric offset, or Z for UTC (a document store's precision).
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
+# Instant text with microsecond precision, Spark's own, for lossless renderings.
+FULL_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def rows_to_json(df: DataFrame, columns: list[str] | None = None) -> Column:
-    """One JSON object per row; dates as yyyy-MM-dd, null fields left out."""
+    """One JSON object per row; dates as yyyy-MM-dd, instants as UTC text, null fields left out."""
     cols = columns or df.columns
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampFormat": INSTANT_FORMAT})
+    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampFormat": FULL_INSTANT_FORMAT, "timeZone": "UTC"})
 
 
 def rows_to_delimited(df: DataFrame, columns: list[str] | None = None, sep: str = ",") -> Column:
@@ -84,6 +87,8 @@ def json_to_rows(df: DataFrame, column: str, schema: T.StructType, strict: bool
     """
     text = F.trim(F.col(column))
     as_array = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    options = {"mode": "FAILFAST"} if strict else {}
+    options = {"timestampFormat": FULL_INSTANT_FORMAT, "timeZone": "UTC"}
+    if strict:
+        options["mode"] = "FAILFAST"
     records = F.from_json(as_array, T.ArrayType(schema), options)
     return df.select(F.inline(F.coalesce(records, F.array().cast(T.ArrayType(schema)))))
