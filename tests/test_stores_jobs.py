@@ -210,3 +210,10 @@ def test_appended_ids_are_dense_across_many_partitions(spark, scratch):
     assert ids == [41] + list(range(42, 542))
     plan = table._with_ids(rows_)[0]._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_copy_without_a_primary_key_removes_repeated_rows(spark, scratch):
+    coll = JsonLinesCollection(os.path.join(scratch, "docs"))
+    src = table_frame(spark, [(1, "S1", "2024-01-01", 1.0), (1, "S1", "2024-01-01", 1.0), (2, "S1", "2024-01-01", 1.0)])
+    assert copy_table_to_collection(src, coll, shift_days=0, primary_key=False).rows == 2
+    assert copy_table_to_collection(src, coll, shift_days=0, primary_key=True).rows == 3
