@@ -217,3 +217,13 @@ def test_copy_without_a_primary_key_removes_repeated_rows(spark, scratch):
     src = table_frame(spark, [(1, "S1", "2024-01-01", 1.0), (1, "S1", "2024-01-01", 1.0), (2, "S1", "2024-01-01", 1.0)])
     assert copy_table_to_collection(src, coll, shift_days=0, primary_key=False).rows == 2
     assert copy_table_to_collection(src, coll, shift_days=0, primary_key=True).rows == 3
+
+
+def test_empty_writes_leave_readable_empty_stores(spark, scratch):
+    empty = spark.createDataFrame([], DAILY_TEMPERATURE).drop("id")
+    table = ParquetTable(os.path.join(scratch, "table"))
+    coll = JsonLinesCollection(os.path.join(scratch, "docs"))
+    assert table.append(empty).rows == 0 and coll.append(empty).rows == 0
+    assert coll.overwrite(empty).rows == 0
+    assert table.read(spark).count() == 0 and coll.read(spark).count() == 0
+    assert sync_table_to_collection(table.read(spark), coll, KEY).rows == 0
