@@ -99,6 +99,27 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     )
 
 
+def training_order(docs: DataFrame) -> DataFrame:
+    """The mixed documents in training order, one row per copy.
+
+    Keeps the columns of docs and adds copy (1 to MAX_REPEATS), copy_words (how
+    many of its words the copy gives) and copy_position.  Further copies of a
+    document follow one full pass over its source later.  The one copy of a
+    source that is cut short holds its first words, separated by spaces.
+    """
+    plan = saved(mix_sources(docs), "mixing_plan").where("taken > 0")
+    passes = F.greatest(F.col("target") / F.col("source_size"), F.lit(1.0))
+    number = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("copy")
+    copies = plan.select(F.col("doc_id").alias("_id"), "size", "taken", "position", passes.alias("passes"), number)
+    words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))
+    place = F.least(F.lit(1.0), F.col("position") + (F.col("copy") - 1) / F.col("passes"))
+    copies = copies.select("_id", "size", "copy", words.alias("copy_words"), place.alias("copy_position"))
+    rows = docs.join(copies, docs["doc_id"] == copies["_id"])
+    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("copy_words").cast("int")), " ")
+    text = F.when(F.col("copy_words") < F.col("size"), first_words).otherwise(F.col("text"))
+    return rows.withColumn("text", text).drop("_id", "size").orderBy("copy_position", "doc_id", "copy")
+
+
 def mixing_report(spark, sf_dir: str) -> DataFrame:
     """Mix the documents table, in training order."""
     return mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet")).orderBy("position", "doc_id")
