@@ -16,10 +16,10 @@ from twinstore.llm.tables import saved
 
 SHINGLE = 5
 RUN = 8
-"""A signature covers the first RUN characters after every blank."""
-BANDS = 6
+"""Length of the character runs that a signature covers."""
+BANDS = 8
 BAND_ROWS = 3
-"""At similarity 0.8 two lines share a band with a chance of 98.6 %, at 0.9 of 99.96 %."""
+"""Lines that share 80 % of their runs share a band with a chance of 99.7 %, at 70 % of 96.5 %."""
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -30,11 +30,17 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def character_runs(line: Column) -> Column:
-    """Character runs that start after a blank; every run of a line that has hardly any blanks."""
+    """Runs of RUN characters: the first and those that start at a blank, or all if blanks are rare."""
     blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    dense = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{RUN}}}))"), F.lit(1))
-    runs = F.when(F.length(line) > 24 * (blanks + 1), dense).otherwise(F.split(line, " "))
-    return runs
+    at_blanks = F.concat(
+        F.array(F.substring(line, 1, RUN)), F.regexp_extract_all(line, F.lit(f"(?s)(?=( .{{{RUN - 1}}}))"), F.lit(1))
+    )
+    everywhere = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{RUN}}}))"), F.lit(1))
+    return (
+        F.when(F.length(line) < 3 * RUN, F.array(line))
+        .when(F.length(line) > 24 * (blanks + 1), everywhere)
+        .otherwise(at_blanks)
+    )
 
 
 def shingles(line: Column) -> Column:
@@ -53,7 +59,7 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     runs = lines.select(
         "doc_id", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), F.explode(character_runs(F.col("line"))).alias("run")
     )
-    hashed = runs.withColumn("h", F.hash(F.substring("run", 1, RUN)))
+    hashed = runs.withColumn("h", F.hash("run"))
     seeds = [(k * 0x9E3779B9 + 0x7F4A7C15) % (1 << 31) for k in range(BANDS * BAND_ROWS)]
     mins = [F.min(F.col("h").bitwiseXOR(F.lit(s))).alias(f"m{k}") for k, s in enumerate(seeds)]
     signed = hashed.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "pos")).alias("first"), *mins)
