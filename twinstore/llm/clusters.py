@@ -130,7 +130,7 @@ def link(
                 .where("component <> hub.component")
                 .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
             )
-        edges = saved(overlap_at_least(plausible(pairs.distinct()), sets, percent), "edges")
+        edges = saved(overlap_at_least(plausible(pairs.distinct()), sets, percent), "edges", large=True)
         found = _merge(found, edges)
         if last:
             break

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from twinstore.llm.clusters import link
 from twinstore.llm.tables import saved
 
+WORD = r"[^\x20\x09-\x0D]"
 SHINGLE = 5
 RUN = 8
 """Length of the character runs that a signature covers."""
@@ -23,10 +24,10 @@ BAND_ROWS = 3
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, pos, line) of every line that is not blank."""
+    """(doc_id, line, hash) of every line that is not blank."""
     text = F.col("text").cast("string")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    return rows.where(r"line rlike '[^\\x20\\x09-\\x0D]'")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(F.split(text, "\n")).alias("line"))
+    return rows.where(F.col("line").rlike(WORD)).withColumn("hash", F.xxhash64("line"))
 
 
 def character_runs(line: Column) -> Column:
@@ -50,30 +51,31 @@ def shingles(line: Column) -> Column:
 
 
 def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Lines to keep: (doc_id, pos), the first line of each group of linked lines.
+    """Lines to keep, one of each group of linked lines: (doc_id, hash of the line).
 
     Lines are linked when 100 * intersection >= percent * union of their
-    character shingles.  First means smallest doc_id, then smallest position.
+    character shingles.  A group's line in the smallest doc_id stays; if that
+    document has several, the one with the smallest hash.
     """
     lines = lines_of(docs)
-    runs = lines.select(
-        "doc_id", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), F.explode(character_runs(F.col("line"))).alias("run")
-    )
+    runs = lines.select("doc_id", "hash", F.xxhash64(F.lit(1), "line").alias("check"), F.explode(character_runs(F.col("line"))).alias("run"))
     hashed = runs.withColumn("h", F.hash("run"))
     seeds = [(k * 0x9E3779B9 + 0x7F4A7C15) % (1 << 31) for k in range(BANDS * BAND_ROWS)]
     mins = [F.min(F.col("h").bitwiseXOR(F.lit(s))).alias(f"m{k}") for k, s in enumerate(seeds)]
-    signed = hashed.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "pos")).alias("first"), *mins)
+    signed = hashed.groupBy("hash", "check").agg(F.min("doc_id").alias("doc_id"), *mins)
     bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))) for b in range(BANDS)]
-    distinct = saved(signed.select(F.monotonically_increasing_id().alias("id"), "first.*", F.array(*bands).alias("bands")), "distinct_lines")
+    numbered = signed.select(F.monotonically_increasing_id().alias("id"), "doc_id", "hash", F.array(*bands).alias("bands"))
+    distinct = saved(numbered, "distinct_lines", large=True)
 
     keyed = distinct.select("id", F.explode("bands").alias("key"))
     common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    shared = saved(keyed.join(common, "key"), "shared_bands")
-    candidates = distinct.join(shared.select("id").distinct(), "id", "left_semi").select("id", "doc_id", "pos")
-    sets = saved(lines.join(candidates, ["doc_id", "pos"]).select("id", shingles(F.col("line")).alias("shingles")), "line_shingles")
+    shared = saved(keyed.join(common, "key"), "shared_bands", large=True)
+    candidates = distinct.join(shared.select("id").distinct(), "id", "left_semi").select("id", "doc_id", "hash")
+    texts = lines.join(candidates, ["doc_id", "hash"]).dropDuplicates(["id"])
+    sets = saved(texts.select("id", shingles(F.col("line")).alias("shingles")), "line_shingles", large=True)
     found = link(shared, sets, percent)
-    group = F.coalesce("component", "id")
-    return distinct.join(found, "id", "left").groupBy(group).agg(F.min(F.struct("doc_id", "pos")).alias("first")).select("first.*")
+    first = distinct.join(found, "id", "left").groupBy(F.coalesce("component", "id")).agg(F.min(F.struct("doc_id", "hash")).alias("first"))
+    return first.select("first.*")
 
 
 def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -84,15 +86,18 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     becomes empty.  Null texts stay null.  Adds n_lines (lines with a word) and
     n_removed.
     """
-    kept = saved(kept_lines(docs, percent), "kept_lines").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("pos").alias("_kept"))
+    kept = kept_lines(docs, percent).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("hash").alias("_kept"))
+    kept = saved(kept, "kept_lines", large=True)
     rows = docs.join(kept, docs["doc_id"] == kept["_id"], "left")
-    lines = F.split(F.col("text").cast("string"), "\n")
-    worded = F.size(F.filter(lines, lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
-    n_kept = F.coalesce(F.size("_kept"), F.lit(0))
-    stays = F.filter(lines, lambda x, i: F.array_contains("_kept", i) | ~x.rlike(r"[^\x20\x09-\x0D]"))
-    text = F.when(F.col("text").isNull(), F.lit(None)).when(F.col("_kept").isNull(), F.lit("")).otherwise(F.array_join(stays, "\n"))
-    rows = rows.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(worded)).withColumn("n_removed", F.col("n_lines") - F.greatest(n_kept, F.lit(0)))
-    return rows.withColumn("text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(text)).drop("_id", "_kept")
+    rows = rows.withColumn("_lines", F.split(F.col("text").cast("string"), "\n"))
+    worded = F.size(F.filter("_lines", lambda line: line.rlike(WORD)))
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(worded)
+    rows = rows.withColumn("n_lines", n_lines).withColumn("n_removed", F.col("n_lines") - F.coalesce(F.size("_kept"), F.lit(0)))
+    hashes = F.transform("_lines", lambda line: F.xxhash64(line))
+    first = lambda line, i: F.array_contains("_kept", F.xxhash64(line)) & (F.array_position(hashes, F.xxhash64(line)) == i + 1)
+    rest = F.array_join(F.filter("_lines", lambda line, i: ~line.rlike(WORD) | first(line, i)), "\n")
+    text = F.when(F.col("n_removed") == 0, F.col("text")).when(F.col("_kept").isNull(), F.lit("")).otherwise(rest)
+    return rows.withColumn("text", text).drop("_id", "_kept", "_lines")
 
 
 def line_dedup_report(spark, sf_dir: str) -> DataFrame:

@@ -155,13 +155,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     heads = signed.join(classes.select("id"), signed["doc_id"] == classes["id"], "left_semi")
     keyed = heads.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
     common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = saved(keyed.join(common.select("key"), "key"), "shared_keys")
+    shared = saved(keyed.join(common.select("key"), "key"), "shared_keys", large=True)
     members = saved(shared.select("id").distinct(), "members")
     sets = saved(
         texts.join(members, texts["doc_id"] == members["id"], "left_semi").mapInArrow(
             _shingle_sets(shingle_words), "id long, shingles array<long>"
         ),
         "shingle_sets",
+        large=True,
     )
     short = signed.join(members, signed["doc_id"] == members["id"], "left_semi").select("doc_id", "n_shingles", "symbols")
     short = saved(short, "member_signatures")

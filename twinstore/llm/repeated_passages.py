@@ -145,14 +145,14 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     starts = saved(texts.mapInArrow(_start_hashes, "doc_id long, start_hash long"), "suffix_starts")
-    common = saved(starts.groupBy("start_hash").agg(F.count("*").alias("n")).where("n > 1").select("start_hash"), "common_starts")
+    common = saved(starts.groupBy("start_hash").agg(F.count("*").alias("n")).where("n > 1").select("start_hash"), "common_starts", large=True)
     of_docs = starts.join(common, "start_hash").groupBy("doc_id").agg(F.collect_set("start_hash").alias("starts"))
-    suffixes = saved(texts.join(of_docs, "doc_id").select("doc_id", "text", "starts").mapInArrow(_suffixes, _SUFFIX), "suffixes")
+    suffixes = saved(texts.join(of_docs, "doc_id").select("doc_id", "text", "starts").mapInArrow(_suffixes, _SUFFIX), "suffixes", large=True)
     matches = None
     for order in (["right", "left"], ["left", "right"]):
         keys = ["start_hash", *order, "doc_id", "at"]
         ordered = suffixes.repartitionByRange(*keys).sortWithinPartitions(*keys).select(*suffixes.columns)
-        compared = saved(ordered.mapInArrow(_neighbours, _NEIGHBOURS), "neighbours")
+        compared = saved(ordered.mapInArrow(_neighbours, _NEIGHBOURS), "neighbours", large=True)
         edges = compared.where("start_hash is not null").select(F.col("suffix_doc_id").alias("doc_id"), *suffixes.columns[1:])
         edges = edges.repartition(1).sortWithinPartitions(*keys).mapInArrow(_neighbours, _NEIGHBOURS)
         found = compared.unionByName(edges).where("n_words is not null").select("doc_id", "first_word", "n_words", "other_doc_id")

@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame
 from twinstore.session import work_dir
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write df under the session's shared checkpoint folder and read it back."""
+def saved(df: DataFrame, name: str, large: bool = False) -> DataFrame:
+    """Write df under the session's shared checkpoint folder and read it back.
+
+    Executors keep the shuffle files of a finished write until the driver's
+    garbage collector finds it unused; after a large one that is done at once.
+    """
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.parquet(path)
+    if large:
+        spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
