@@ -101,3 +101,23 @@ def test_row_difference(spark, name, source, target, expected):
 def test_copy_of_exact_duplicates_writes_one(spark):
     src = frame(spark, [("2024-01-01", 1), ("2024-01-01", 1)])
     assert src.distinct().count() == 1
+
+
+def test_hot_key_of_an_anti_join_is_split(spark):
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        rows_ = spark.range(0, 200000, 1, 8).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+        missing = missing_by_key(rows_, spark.range(1, 50).select(F.col("id").alias("k")), ["k"])
+        missing.collect()
+        assert "skew=true" in missing._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -44,3 +44,10 @@ def test_impute_matches_least_squares(spark):
     coef = np.linalg.lstsq(x, full[:, 0], rcond=None)[0]
     assert set(got) == {(100, "a")}
     assert got[(100, "a")] == pytest.approx(coef @ [1, 1.0, 2.0, 3.0], rel=1e-9)
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    df = spark.range(20000)
+    one = {r["id"] for r in bernoulli_sample(df.coalesce(1), 0.05, 7).collect()}
+    assert one == {r["id"] for r in bernoulli_sample(df.repartition(7), 0.05, 7).collect()}
+    assert 800 < len(one) < 1200

@@ -46,7 +46,7 @@ def test_document_lines(spark):
     assert status == {
         1: "valid", 2: "valid", 3: "valid", 4: "skipped", 5: "invalid", 6: "invalid", 7: "invalid",
         8: "invalid", 9: "invalid", 10: "invalid", 11: "invalid", 12: "invalid", 13: "valid", 14: "valid",
-        15: "invalid",
+        15: "valid",
     }
     r1 = got[1]
     assert r1["_id"] == "aa" and str(r1["morningTemperature"]) == "-0.0" and r1["afternoonTemperature"] == 12.5

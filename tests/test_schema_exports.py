@@ -30,6 +30,8 @@ def test_apply_schema_reject_and_strict(spark):
     strict, _ = apply_schema(df, TEXT_DATE_RECORD, mode="strict")
     with pytest.raises(Exception, match="date"):
         strict.collect()
+    with pytest.raises(Exception, match="date"):
+        strict.count()
     with pytest.raises(ValueError):
         apply_schema(df, [FieldSpec("nope", T.StringType())])
 

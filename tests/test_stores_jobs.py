@@ -19,6 +19,7 @@ from twinstore.plans.sync import (
 )
 from twinstore.plans.copy import to_documents
 from twinstore.records import DAILY_TEMPERATURE, DOCUMENT, KEY, PAYLOAD
+from twinstore.sources import pending
 from twinstore.sources.stores import JsonLinesCollection, ParquetTable
 
 
@@ -74,7 +75,7 @@ def test_sync_stores_utc_midnight_instants(spark, scratch, zone):
     coll = JsonLinesCollection(os.path.join(scratch, "docs"))
     sync_table_to_collection(table_frame(spark, [(1, "S1", "2024-03-10", 1.0)]), coll, KEY)
     lines = [json.loads(x) for f in glob.glob(os.path.join(coll.path, "*.json")) for x in open(f) if x.strip()]
-    assert [x["date"] for x in lines] == ["2024-03-10T00:00:00.000Z"]
+    assert [x["date"] for x in lines] == ["2024-03-10T00:00:00.000000Z"]
     assert payload(spark, coll) == rows([("S1", d("2024-03-10"), 1.0)])
 
 
@@ -125,9 +126,9 @@ def test_resume_after_interrupted_append_matches_one_run(spark, scratch):
     sync_table_to_collection(src, once, KEY)
     resumed = JsonLinesCollection(os.path.join(scratch, "resumed"))
     resumed.insert_with_ids(base)
-    missing = missing_rows_for_collection(src, resumed.read(spark), KEY).checkpoint(eager=True)
-    partial = missing.repartition(4, *KEY).where(F.spark_partition_id() < 2)
-    resumed.append(to_documents(partial))
+    missing = missing_rows_for_collection(src, resumed.read(spark), KEY)
+    staged = pending.staged(spark, pending.stage(resumed, to_documents(missing)))
+    resumed.insert_with_ids(staged.where(F.xxhash64("_id") % 2 == 0))  # some rows of most keys
     sync_table_to_collection(src, resumed, KEY)
     assert payload(spark, resumed) == payload(spark, once)
 
@@ -227,3 +228,13 @@ def test_empty_writes_leave_readable_empty_stores(spark, scratch):
     assert coll.overwrite(empty).rows == 0
     assert table.read(spark).count() == 0 and coll.read(spark).count() == 0
     assert sync_table_to_collection(table.read(spark), coll, KEY).rows == 0
+
+
+def test_collection_keeps_microseconds_and_assigns_whole_ids(spark, scratch):
+    coll = JsonLinesCollection(os.path.join(scratch, "micro"))
+    coll.insert_with_ids(spark.sql("select 'a' as _id, 'S' as station, timestamp'2024-01-02 03:04:05.123456' as date"))
+    assert coll.read(spark).first()["date"].microsecond == 123456
+    coll.append(spark.range(50).select(F.col("id").cast("string").alias("station")))
+    ids = [r["_id"] for r in coll.read(spark).where("_id <> 'a'").collect()]
+    assert len(set(ids)) == 50 and all(len(i) == 24 for i in ids)
+    assert all(len({i[k] for i in ids}) > 1 for k in range(24))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Instant text with millisecond precision and a numeric offset, or Z for UTC (a document store's precision).
-INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 # Instant text with microsecond precision, Spark's own, for lossless renderings.
 FULL_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -85,8 +85,12 @@ def json_to_rows(df: DataFrame, column: str, schema: T.StructType, strict: bool
     otherwise it yields no record.  Unknown fields are ignored here; find them
     with functions.lines.unknown_fields.
     """
-    text = F.trim(F.col(column))
+    text = F.btrim(F.col(column), F.lit(WHITE_SPACE))
     as_array = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    if strict:
+        several = ~text.startswith("[") & (text != "") & F.try_parse_json(text).isNull()
+        text_error = F.raise_error(F.concat(F.lit("not one JSON value: "), F.substring(text, 1, 200))).cast("string")
+        as_array = F.when(several, text_error).otherwise(as_array)
     options = {"timestampFormat": FULL_INSTANT_FORMAT, "timeZone": "UTC"}
     if strict:
         options["mode"] = "FAILFAST"

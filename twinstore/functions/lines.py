@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from twinstore.functions.codecs import WHITE_SPACE
 from twinstore.functions.dates import date_to_utc_instant
 from twinstore.records import DOCUMENT, READINGS, TABLE_CSV_HEADER, RATING_FILE_HEADER
 
@@ -19,7 +20,7 @@ INTEGER = r"^[+-]?[0-9]+\z"
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# Instant text with an offset or Z, optionally with a fraction of 1 to 6 digits.
+# Instant text with an offset or Z, optionally with a fraction (longer ones are cut to 6 digits first).
 ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 NUMERIC_JSON_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -41,9 +42,13 @@ def day_or_null(text: Column) -> Column:
 
 
 def instant_text(text: Column) -> Column:
-    """ISO-8601 instant with offset or Z, or yyyy-MM-dd meaning UTC midnight; else null."""
+    """ISO-8601 instant with offset or Z, or yyyy-MM-dd meaning UTC midnight; else null.
+
+    Digits of a second beyond the sixth are cut off.
+    """
+    to_the_microsecond = F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+", "$1")
     return F.coalesce(
-        F.try_to_timestamp(text, F.lit(ISO_INSTANT)),
+        F.try_to_timestamp(to_the_microsecond, F.lit(ISO_INSTANT)),
         F.when(text.rlike(ISO_DAY), date_to_utc_instant(F.try_to_date(text, "yyyy-MM-dd"))),
     )
 
@@ -61,7 +66,7 @@ def _json_type(v: Column, field: str) -> Column:
 
 def object_keys(value: Column) -> Column:
     """Top-level field names of a line holding exactly one JSON object, else null."""
-    t = F.trim(value)
+    t = F.btrim(value, F.lit(WHITE_SPACE))
     v = F.try_parse_json(t)
     is_object = t.startswith("{") & t.endswith("}") & F.schema_of_variant(v).startswith("OBJECT")
     return F.when(is_object, F.json_object_keys(t))
@@ -87,7 +92,7 @@ def parse_document_lines(lines: DataFrame) -> DataFrame:
     strings (for exact numeric text) and as a list of top-level keys.
     """
     as_text = T.StructType([T.StructField(f, T.StringType()) for f in DOCUMENT_FIELDS])
-    parsed = lines.select("line_no", "file", "value", F.trim(F.col("value")).alias("_t")).select(
+    parsed = lines.select("line_no", "file", "value", F.btrim(F.col("value"), F.lit(WHITE_SPACE)).alias("_t")).select(
         "line_no",
         "file",
         "value",

@@ -107,9 +107,18 @@ def missing_by_key(source: DataFrame, target: DataFrame, keys: list[str]) -> Dat
     """Source rows whose key matches no target row; all copies are kept."""
     _check_columns(source, keys, "source")
     _check_columns(target, keys, "target")
-    src, on = null_safe_keys(source, keys)
-    held, _ = null_safe_keys(target.select(*keys), keys)
-    return src.join(held.select(*on).distinct(), on, "left_anti").drop(*on)
+    require_comparable(source, keys)
+    return source.join(*held_keys(target, source, keys), "left_anti")
+
+
+def held_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
+    """The target's distinct keys and the null-safe condition to join source with them.
+
+    The distinct runs on the raw columns and the join on null-safe ones, so
+    each has its own shuffle and Spark can split a hot key of the source.
+    """
+    held = target.select(*[F.col(k).alias(f"_held{i}") for i, k in enumerate(keys)]).distinct()
+    return held, reduce(lambda a, b: a & b, [source[k].eqNullSafe(held[f"_held{i}"]) for i, k in enumerate(keys)])
 
 
 def subtract_rows(left: DataFrame, right: DataFrame) -> DataFrame:

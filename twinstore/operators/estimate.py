@@ -57,9 +57,13 @@ def approx_missing(
     )
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with the given probability; the seed fixes the draw."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int, id_column: str = "id") -> DataFrame:
+    """Each row kept with the given probability, by a hash of its id and the seed.
+
+    The same rows are drawn however the table is split into files and tasks.
+    """
+    steps = 1 << 52
+    return df.where(F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(steps)) < int(fraction * steps))
 
 
 # ------------------------------------------------------------------ linear fits

@@ -73,15 +73,10 @@ def apply_schema(
         return typed.select(*[f.name for f in fields]), typed.limit(0)
     broken = F.coalesce(*[F.when(F.col(n).isNull(), F.lit(n)) for n in required])
     if mode == "strict":
-        checked = typed.select(
-            *[
-                F.coalesce(F.col(f.name), F.raise_error(F.lit(f"required column is null: {f.name}"))).alias(f.name)
-                if f.required
-                else F.col(f.name)
-                for f in fields
-            ]
-        )
-        return checked, typed.limit(0)
+        # A filter, unlike a column, stays in the plan when its columns are not read.
+        error = F.raise_error(F.concat(F.lit("required column is null: "), broken)).cast("boolean")
+        checked = typed.where(F.when(broken.isNotNull(), error).otherwise(F.lit(True)))
+        return checked.select(*[f.name for f in fields]), typed.limit(0)
     accepted = typed.where(broken.isNull()).select(*[f.name for f in fields])
     rejected = typed.where(broken.isNotNull()).withColumn("rejected_field", broken)
     return accepted, rejected

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinstore.functions.dates import local_date, shift_date, utc_date
-from twinstore.operators.diff import distinct_missing, left_join_null_safe, missing_by_key, multiset_excess, null_safe_keys, subtract_rows
+from twinstore.operators.diff import distinct_missing, left_join_null_safe, missing_by_key, multiset_excess, subtract_rows
 from twinstore.plans.inputs import decode_documents, documents, table_rows
 from twinstore.plans.reference_sql import (
     DECODED_DOCUMENTS,
@@ -104,10 +104,9 @@ def compare_readings(table: DataFrame, docs: DataFrame, keys: list[str] = KEY) -
 
 def changed_rows(table: DataFrame, docs: DataFrame, keys: list[str] = KEY) -> DataFrame:
     """Table rows whose key the collection holds but whose readings match no document of that key."""
-    t, on = null_safe_keys(table, keys)
-    d, _ = null_safe_keys(docs.select(*keys), keys)
-    doc_keys = d.groupBy(*on).agg(F.count(F.lit(1)).cast("long").alias("n_documents"))
-    with_key = t.join(doc_keys, on, "inner").drop(*on)
+    counts = docs.groupBy(*[F.col(k).alias(f"_held{i}") for i, k in enumerate(keys)]).agg(F.count(F.lit(1)).alias("n_documents"))
+    same = reduce(lambda a, b: a & b, [table[k].eqNullSafe(counts[f"_held{i}"]) for i, k in enumerate(keys)])
+    with_key = table.join(counts, same).drop(*[f"_held{i}" for i in range(len(keys))])
     return missing_by_key(with_key, docs.select(*keys, *READINGS), [*keys, *READINGS])
 
 

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinstore.functions.dates import shift_date
-from twinstore.operators.diff import missing_by_key, null_safe_keys
+from twinstore.operators.diff import missing_by_key
 from twinstore.plans.copy import from_documents, to_documents
 from twinstore.plans.inputs import documents, table_rows
 from twinstore.records import KEY
+from twinstore.sources import pending
 from twinstore.sources.stores import WriteReport
 
 
@@ -31,27 +32,25 @@ def missing_rows_for_collection(
 
 
 def missing_documents_for_table(docs: DataFrame, table_rows: DataFrame, keys: list[str] = KEY) -> DataFrame:
-    """Distinct document payloads whose key no table row holds.
-
-    The de-duplication runs while the encoded key columns are still there:
-    rows were hash-partitioned on them for the anti join, and grouping by
-    them plus the payload reuses that partitioning instead of shuffling again.
-    """
-    source, on = null_safe_keys(from_documents(docs), keys)
-    held, _ = null_safe_keys(table_rows.select(*keys), keys)
-    payload = [c for c in source.columns if c not in on]
-    missing = source.join(held.select(*on).distinct(), on, "left_anti")
-    return missing.dropDuplicates([*on, *payload]).select(*payload)
+    """Distinct document payloads whose key no table row holds."""
+    return missing_by_key(from_documents(docs), table_rows, keys).distinct()
 
 
 def sync_table_to_collection(
     rows: DataFrame, collection, keys: list[str] = KEY, shift_days: int = 0
 ) -> WriteReport:
-    """Append to a collection the table rows whose key it lacks, keeping every document."""
+    """Append to a collection the table rows whose key it lacks, keeping every document.
+
+    What an interrupted sync left out is inserted first: a key of which only
+    some rows were written counts as present afterwards.
+    """
     spark = rows.sparkSession
+    resumed = pending.finish(spark, collection)
     missing = missing_rows_for_collection(rows, collection.read(spark), keys, shift_days)
-    staged = missing.checkpoint(eager=True)
-    return collection.append(to_documents(staged), keys=keys)
+    folder = pending.stage(collection, to_documents(missing))
+    report = collection.insert_with_ids(pending.staged(spark, folder))
+    pending.close(spark, folder)
+    return WriteReport(resumed + report.rows, report.target)
 
 
 def sync_collection_to_table(docs: DataFrame, table, keys: list[str] = KEY) -> WriteReport:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinstore.functions.codecs import WHITE_SPACE
 from twinstore.functions.lines import INTEGER
 from twinstore.plans.inputs import ratings, text_lines
 from twinstore.session import work_dir
@@ -36,7 +37,7 @@ def parse_user_records(lines: DataFrame) -> DataFrame:
     five fields and an integer first field.  Age is kept when it is an
     integer above 0; an empty gender is null; the rest is kept as written.
     """
-    line = F.trim(F.col("value"))
+    line = F.btrim(F.col("value"), F.lit(WHITE_SPACE))
     f = F.split(line, r"\|", -1)
     uid_text = F.element_at(f, 1)
     uid = F.when(uid_text.rlike(INTEGER), uid_text.try_cast("long"))

@@ -32,6 +32,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def pending_root(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself: unlike a session's own subfolder, the next session finds it."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (configured or checkpoint_root(spark)).rstrip("/")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

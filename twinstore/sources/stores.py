@@ -13,14 +13,14 @@ import uuid
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from twinstore.functions.codecs import INSTANT_FORMAT
+from twinstore.functions.codecs import FULL_INSTANT_FORMAT
 from twinstore.operators.slices import slice_predicates
 from twinstore.records import DAILY_TEMPERATURE, DOCUMENT
-from twinstore.session import checkpoint_root, path_exists
+from twinstore.session import checkpoint_root, path_exists, pending_root
 
 
 @dataclass(frozen=True)
@@ -50,9 +50,10 @@ def reads_path(df: DataFrame, path: str) -> bool:
     return any(urlparse(f).path.startswith(root) for f in df.inputFiles())
 
 
-def _write_prefix(width_hex: int = 8) -> str:
-    """Random hex digits shared by the ids of one write."""
-    return uuid.uuid4().hex[:width_hex]
+def _new_document_ids() -> Column:
+    """24 hex digits per row, from the write's 128-bit random id and the row's position."""
+    position = F.monotonically_increasing_id().cast("string")
+    return F.substring(F.sha2(F.concat(F.lit(uuid.uuid4().hex), F.lit("-"), position), 256), 1, 24)
 
 
 def _with_dense_ids(staged: DataFrame, first_id: int, id_column: str, columns: list[str]) -> tuple[DataFrame, int]:
@@ -222,6 +223,8 @@ class JdbcTable:
         opts = {**self._opts(), "batchsize": str(self.batch_size)}
         if self.write_partitions:
             opts["numPartitions"] = str(self.write_partitions)
+        if mode == "overwrite":
+            opts["truncate"] = "true"
         n = _count_while_writing(out, lambda d: d.write.format("jdbc").options(**opts).mode(mode).save())
         return WriteReport(n, self.table)
 
@@ -229,16 +232,17 @@ class JdbcTable:
         return self._write(df, "append", keys)
 
     def overwrite(self, df: DataFrame) -> WriteReport:
-        return self._write(df.sparkSession.createDataFrame([], df.schema).unionByName(df), "overwrite")
+        """Replace the table's rows; the table itself, with its id column and keys, stays."""
+        return self._write(df, "overwrite")
 
 
 @dataclass(frozen=True)
 class JsonLinesCollection:
     """A document collection kept as a folder of JSON Lines files.
 
-    Instants are written as UTC text with millisecond precision and read back
-    as instants.  Each write assigns every new document a unique `_id` of 24
-    hex digits: a random per-write prefix and the row's position in the write.
+    Instants are written as UTC text to the microsecond and read back as
+    instants.  Each write assigns every new document a unique `_id`: 24 hex
+    digits of a hash of the write's random id and the row's position in it.
     """
 
     path: str
@@ -263,13 +267,17 @@ class JsonLinesCollection:
             .json(self.path)
         )
 
-    def _with_ids(self, df: DataFrame) -> DataFrame:
-        prefix = F.lit(_write_prefix(8))
-        position = F.lpad(F.lower(F.hex(F.monotonically_increasing_id())), 16, "0")
+    def pending_folder(self, spark: SparkSession) -> str:
+        """Where inserts into this collection are written down first."""
+        return self.path.rstrip("/") + "-pending"
+
+    def with_ids(self, df: DataFrame) -> DataFrame:
+        """The documents in the collection's columns, each with a new `_id`."""
+        new_id = _new_document_ids()
         cols = []
         for c in self.columns:
             if c == self.id_column:
-                cols.append(F.concat(prefix, position).alias(c))
+                cols.append(new_id.alias(c))
             elif c in df.columns:
                 cols.append(F.col(c).cast(self.schema[c].dataType).alias(c))
         return df.select(*cols)
@@ -279,7 +287,7 @@ class JsonLinesCollection:
         return (
             df.write.mode(mode)
             .option("timeZone", "UTC")
-            .option("timestampFormat", INSTANT_FORMAT)
+            .option("timestampFormat", FULL_INSTANT_FORMAT)
             .option("ignoreNullFields", "true")
         )
 
@@ -288,7 +296,7 @@ class JsonLinesCollection:
 
         The whole append commits as one job, so `keys` needs no placement.
         """
-        out = self._with_ids(df)
+        out = self.with_ids(df)
         n = _count_while_writing(out, lambda d: self._writer(d, "append").json(self.path))
         return WriteReport(n, self.path)
 
@@ -299,7 +307,7 @@ class JsonLinesCollection:
         staged with a reliable checkpoint first, because the overwrite removes
         the files they would be read from.  Otherwise they stream straight in.
         """
-        out = self._with_ids(df)
+        out = self.with_ids(df)
         if reads_path(df, self.path):
             out = out.checkpoint(eager=True)
         n = _count_while_writing(out, lambda d: self._writer(d, "overwrite").json(self.path))
@@ -317,7 +325,7 @@ class JsonLinesCollection:
         folder = f"{self.path}/batch-{writer}-{batch_id:010d}"
         if path_exists(spark, f"{folder}/_SUCCESS"):
             return WriteReport(0, folder)
-        out = self._with_ids(df)
+        out = self.with_ids(df)
         n = _count_while_writing(out, lambda d: self._writer(d, "overwrite").json(folder))
         return WriteReport(n, folder)
 
@@ -352,6 +360,14 @@ class MongoCollection:
     def exists(self, spark: SparkSession) -> bool:
         return True
 
+    def pending_folder(self, spark: SparkSession) -> str:
+        """Where inserts into this collection are written down first."""
+        return f"{pending_root(spark)}/pending-{self.database}-{self.collection}"
+
+    def with_ids(self, df: DataFrame) -> DataFrame:
+        """The documents, each with a new `_id`, so that a repeated insert replaces instead of adding."""
+        return df.drop(self.id_column).withColumn(self.id_column, _new_document_ids())
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format("mongodb").options(**self._opts()).schema(self.schema).load()
 
@@ -370,7 +386,8 @@ class MongoCollection:
         return self._write(df, "append")
 
     def overwrite(self, df: DataFrame) -> WriteReport:
-        return self._write(df, "overwrite")
+        """Replace the collection; the documents are staged first, as they may be read from it."""
+        return self._write(df.checkpoint(eager=True), "overwrite")
 
     def insert_with_ids(self, df: DataFrame) -> WriteReport:
         n = _count_while_writing(df, lambda d: d.write.format("mongodb").options(**self._opts()).mode("append").save())
