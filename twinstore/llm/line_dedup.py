@@ -45,9 +45,9 @@ def character_runs(line: Column) -> Column:
 
 
 def shingles(line: Column) -> Column:
-    """Distinct hashed character shingles; a shorter line is one shingle."""
+    """Distinct character shingles as 32-bit hashes; a shorter line is one shingle."""
     parts = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.when(F.length(line) < SHINGLE, F.array(F.xxhash64(line))).otherwise(F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part))))
+    return F.when(F.length(line) < SHINGLE, F.array(F.hash(line))).otherwise(F.array_distinct(F.transform(parts, lambda part: F.hash(part))))
 
 
 def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
