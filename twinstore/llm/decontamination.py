@@ -54,6 +54,12 @@ def _around(w: words.Words, at: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(w.hashes[index].view(np.int64))), at - start
 
 
+def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit that each hash falls on is set."""
+    bit = hashes % np.uint64(len(bits) * 8)
+    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
 def _seeds(masks: list[str], wanted: np.ndarray | None):
     """Rows (id, seed, at, before, context) of all positions, or of those whose hash may be wanted."""
 
@@ -64,8 +70,8 @@ def _seeds(masks: list[str], wanted: np.ndarray | None):
                 for mask in masks:
                     hashes, at = seed_hashes(w, mask)
                     if wanted is not None:
-                        bit = hashes % np.uint64(len(wanted) * 8)
-                        hit = (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                        hit = _has(wanted, hashes)
+                        hit[hit] = _has(wanted, hashes[hit] >> np.uint64(32))
                         hashes, at = hashes[hit], at[hit]
                     for k in range(0, len(at), 20_000):
                         part = at[k : k + 20_000]
@@ -79,11 +85,11 @@ def _seeds(masks: list[str], wanted: np.ndarray | None):
 
 
 def _filter(seeds: DataFrame) -> np.ndarray:
-    """A bit per hash bucket that some item uses; its size is bounded, a full one lets every position through."""
+    """Bloom filter of the item hashes, two bits each; its size is bounded, a full one lets every position through."""
     n = seeds.count()
-    bits = min(FILTER_BITS, max(1 << 16, 1 << (32 * n).bit_length()))
+    bits = min(FILTER_BITS, max(1 << 16, 1 << (256 * n).bit_length()))
     out = np.zeros(bits // 8, np.uint8)
-    bit = F.expr(f"pmod(seed, {bits}L)")
+    bit = F.explode(F.expr(f"array(pmod(seed, {bits}L), pmod(shiftrightunsigned(seed, 32), {bits}L))"))
     used = seeds.select(bit.alias("bit")).groupBy(F.expr("bit div 8").alias("byte")).agg(F.expr("bit_or(cast(shiftleft(1, cast(bit % 8 as int)) as int))").alias("mask"))
     for batch in used.toArrow().to_batches():
         out[batch.column(0).to_numpy()] = batch.column(1).to_numpy().astype(np.uint8)
