@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Instant text with millisecond precision and a numeric offset, or Z for UTC (a document store's precision).
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 # Instant text with microsecond precision, Spark's own, for lossless renderings.
@@ -59,23 +58,9 @@ def delimited_lines(df: DataFrame, sep: str = ",") -> DataFrame:
 
 
 def with_header_per_partition(lines: DataFrame, header: str) -> DataFrame:
-    """Put a header line before the first line of every non-empty partition.
-
-    Batches pass through Arrow untouched; only the header row is added, so
-    each part file written from a partition starts with its own header.
-    """
-
-    def prepend(batches):
-        import pyarrow as pa
-
-        first = True
-        for batch in batches:
-            if first and batch.num_rows:
-                yield pa.RecordBatch.from_pydict({"value": [header]}, schema=batch.schema)
-                first = False
-            yield batch
-
-    return lines.mapInArrow(prepend, "value string")
+    """Put a header line before the first line of every non-empty partition, and so of every part file."""
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return lines.select(F.when(row == 0, F.concat(F.lit(header + "\n"), "value")).otherwise(F.col("value")).alias("value"))
 
 
 def json_to_rows(df: DataFrame, column: str, schema: T.StructType, strict: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from twinstore.functions.dates import date_to_utc_instant, shift_date, utc_date
+from twinstore.functions.dates import date_to_utc_instant, local_date, shift_date
 from twinstore.operators.diff import require_comparable
 from twinstore.plans.inputs import ratings, table_rows
 from twinstore.records import DAILY_TEMPERATURE, DOCUMENT, PAYLOAD, RATING
@@ -25,10 +25,18 @@ def to_documents(rows: DataFrame, shift_days: int = 0, date_column: str = "date"
     return rows.withColumn(date_column, date_to_utc_instant(shift_date(date_column, shift_days)))
 
 
-def from_documents(docs: DataFrame, id_column: str = "_id", date_column: str = "date") -> DataFrame:
-    """Documents as rows: without `_id`, the instant decoded to its UTC calendar date."""
+def from_documents(
+    docs: DataFrame, id_column: str = "_id", date_column: str = "date", writer_zone: str = "UTC", shift_days: int = 0
+) -> DataFrame:
+    """Documents as rows: without `_id`, the instant decoded to its calendar date.
+
+    writer_zone is the zone whose midnight the documents' writer stored, and
+    shift_days corrects a day it added or took off.
+    """
     out = docs.drop(id_column)
-    return out.withColumn(date_column, utc_date(date_column)) if date_column in out.columns else out
+    if date_column not in out.columns:
+        return out
+    return out.withColumn(date_column, shift_date(local_date(date_column, writer_zone), shift_days))
 
 
 def copy_table_to_collection(
@@ -60,9 +68,9 @@ def copy_table_to_collection(
     return collection.overwrite(to_documents(out, shift_days))
 
 
-def copy_collection_to_table(docs: DataFrame, table) -> WriteReport:
+def copy_collection_to_table(docs: DataFrame, table, writer_zone: str = "UTC", shift_days: int = 0) -> WriteReport:
     """Append the collection's distinct documents, without `_id`, to the table."""
-    rows = from_documents(docs)
+    rows = from_documents(docs, writer_zone=writer_zone, shift_days=shift_days)
     require_comparable(rows, rows.columns)
     return table.append(rows.distinct())
 

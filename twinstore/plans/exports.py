@@ -7,7 +7,6 @@ remain.  Each query returns the folder read back with the source's schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from twinstore.functions.codecs import delimited_lines, with_header_per_partition
@@ -19,14 +18,16 @@ from twinstore.session import work_dir
 EXPORT_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Options that read delimited text back intact: no trimming of padding,
-# quotes doubled inside quoted fields, ISO dates, an empty field as null.
+# quotes doubled inside quoted fields, ISO dates.  The parser puts nullValue in
+# place of an empty field; a character that no text holds keeps it apart from "".
 CSV_READ = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "dateFormat": "yyyy-MM-dd",
-    "nullValue": "",
+    "nullValue": "\u0000",
+    "emptyValue": "",
 }
 
 
@@ -48,19 +49,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
     multi_line allows quoted line breaks inside values; it reads each file
     whole, so parallelism comes from the number of files.
     """
-    raw = (
-        spark.read.schema(schema)
-        .options(**CSV_READ, sep=sep, multiLine=str(multi_line).lower(), mode="FAILFAST", emptyValue='""')
-        .csv(path)
-    )
-    return raw.select(
-        *[
-            F.when(F.col(f.name) == '""', F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
-            for f in schema.fields
-        ]
-    )
+    options = {**CSV_READ, "sep": sep, "multiLine": str(multi_line).lower(), "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

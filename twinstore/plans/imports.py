@@ -21,6 +21,7 @@ from twinstore.plans.inputs import text_lines
 from twinstore.plans.tutorial import parse_user_records
 from twinstore.records import READINGS
 from twinstore.session import work_dir
+from twinstore.sources.text import read_numbered_lines
 
 DOCUMENT_LINE_COLUMNS = ["line_no", "_id", "station", *READINGS, "date"]
 TABLE_LINE_COLUMNS = ["line_no", "file", "id", "station", "date", *READINGS]
@@ -60,6 +61,15 @@ def import_archive_json_lines(spark: SparkSession, tables_dir: str, out_path: st
     return _import(spark, parsed, "archive-import", DOCUMENT_LINE_COLUMNS, out_path)
 
 
+def import_document_files(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """A folder of exported document files parsed into typed documents; bad lines quarantined.
+
+    Lines are numbered within their file.
+    """
+    parsed = parse_document_lines(read_numbered_lines(spark, folder))
+    return _import(spark, parsed, "folder-import", ["file", *DOCUMENT_LINE_COLUMNS], out_path)
+
+
 def import_table_csv_export(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """CSV export lines of the table parsed into typed rows; bad lines quarantined."""
     parsed = parse_table_csv_lines(text_lines(spark, tables_dir, "temperature_csv_lines"))

@@ -31,9 +31,12 @@ def missing_rows_for_collection(
     return missing_by_key(source, target, keys).drop(id_column)
 
 
-def missing_documents_for_table(docs: DataFrame, table_rows: DataFrame, keys: list[str] = KEY) -> DataFrame:
+def missing_documents_for_table(
+    docs: DataFrame, table_rows: DataFrame, keys: list[str] = KEY, writer_zone: str = "UTC", shift_days: int = 0
+) -> DataFrame:
     """Distinct document payloads whose key no table row holds."""
-    return missing_by_key(from_documents(docs), table_rows, keys).distinct()
+    rows = from_documents(docs, writer_zone=writer_zone, shift_days=shift_days)
+    return missing_by_key(rows, table_rows, keys).distinct()
 
 
 def sync_table_to_collection(
@@ -53,10 +56,15 @@ def sync_table_to_collection(
     return WriteReport(resumed + report.rows, report.target)
 
 
-def sync_collection_to_table(docs: DataFrame, table, keys: list[str] = KEY) -> WriteReport:
-    """Append to a table the distinct documents whose key it lacks."""
+def sync_collection_to_table(
+    docs: DataFrame, table, keys: list[str] = KEY, writer_zone: str = "UTC", shift_days: int = 0
+) -> WriteReport:
+    """Append to a table the distinct documents whose key it lacks.
+
+    writer_zone and shift_days tell how the documents' writer stored a day.
+    """
     spark = docs.sparkSession
-    staged = missing_documents_for_table(docs, table.read(spark), keys).checkpoint(eager=True)
+    staged = missing_documents_for_table(docs, table.read(spark), keys, writer_zone, shift_days).checkpoint(eager=True)
     return table.append(staged, keys=keys)
 
 

@@ -56,7 +56,7 @@ def _new_document_ids() -> Column:
     return F.substring(F.sha2(F.concat(F.lit(uuid.uuid4().hex), F.lit("-"), position), 256), 1, 24)
 
 
-def _with_dense_ids(staged: DataFrame, first_id: int, id_column: str, columns: list[str]) -> tuple[DataFrame, int]:
+def with_dense_ids(staged: DataFrame, first_id: int, id_column: str, columns: list[str]) -> tuple[DataFrame, int]:
     """Number a checkpointed DataFrame's rows consecutively from first_id, without a global sort.
 
     Each partition's row count gives its offset; a row's id is the offset of
@@ -119,7 +119,7 @@ class ParquetTable:
         if self.id_column is None:
             return staged, staged.count()
         top = self.read(spark).agg(F.max(self.id_column)).first()[0]
-        return _with_dense_ids(staged, (top or 0) + 1, self.id_column, self.columns)
+        return with_dense_ids(staged, (top or 0) + 1, self.id_column, self.columns)
 
     def append(self, df: DataFrame, keys: list[str] | None = None) -> WriteReport:
         """Insert rows given without id; each gets a fresh id.
@@ -138,7 +138,7 @@ class ParquetTable:
         if self.id_column is None:
             staged.write.mode("overwrite").parquet(self.path)
             return WriteReport(staged.count(), self.path)
-        out, n = _with_dense_ids(staged, 1, self.id_column, self.columns)
+        out, n = with_dense_ids(staged, 1, self.id_column, self.columns)
         out.write.mode("overwrite").parquet(self.path)
         return WriteReport(n, self.path)
 
@@ -319,6 +319,17 @@ class JsonLinesCollection:
         n = _count_while_writing(out, lambda d: self._writer(d, "append").json(self.path))
         return WriteReport(n, self.path)
 
+    def put(self, df: DataFrame) -> WriteReport:
+        """Insert documents that carry their `_id`, in place of those with the same one.
+
+        df must be staged already.  Files cannot change in place, so the whole
+        collection is staged and written anew.
+        """
+        new = df.select(*[F.col(c).cast(self.schema[c].dataType).alias(c) for c in self.columns])
+        others = self.read(df.sparkSession).join(new.select(self.id_column), self.id_column, "left_anti")
+        self._writer(others.select(*self.columns).unionByName(new).checkpoint(eager=True), "overwrite").json(self.path)
+        return WriteReport(df.count(), self.path)
+
     def append_batch(self, df: DataFrame, batch_id: int, writer: str) -> WriteReport:
         """Append one streaming micro-batch at most once, keyed by writer and batch id."""
         spark = df.sparkSession
@@ -389,6 +400,10 @@ class MongoCollection:
         """Replace the collection; the documents are staged first, as they may be read from it."""
         return self._write(df.checkpoint(eager=True), "overwrite")
 
+    def put(self, df: DataFrame) -> WriteReport:
+        """Insert documents that carry their `_id`; the connector replaces those with the same one."""
+        return self.insert_with_ids(df)
+
     def insert_with_ids(self, df: DataFrame) -> WriteReport:
         n = _count_while_writing(df, lambda d: d.write.format("mongodb").options(**self._opts()).mode("append").save())
         return WriteReport(n, f"{self.database}.{self.collection}")
