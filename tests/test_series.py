@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from helpers import d, rows
+from twinstore.functions.codecs import delimited_lines, with_header_per_partition
 from twinstore.plans import corrections, recommend, series
 from twinstore.plans.exports import read_csv, write_csv
 from twinstore.plans.imports import import_document_files
@@ -128,7 +129,8 @@ def test_csv_keeps_null_empty_and_quote_texts_apart(spark, scratch):
     texts = [None, "", '""', '"', " a ", "a,b", "line\nbreak", "plain"]
     df = spark.createDataFrame(list(enumerate(texts)), "id long, station string").coalesce(2)
     write_csv(df, scratch + "/csv")
-    assert "Python" not in df._jdf.queryExecution().executedPlan().toString()
+    written = with_header_per_partition(delimited_lines(df), "id,station")
+    assert "InArrow" not in written._jdf.queryExecution().executedPlan().toString()
     assert sorted(read_csv(spark, scratch + "/csv", df.schema).collect()) == sorted(df.collect())
 
 
