@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinstore.llm.tables import saved
 
 MAX_HUB_ROUNDS = 6
+SKETCH_WORDS = 16
+"""64-bit words of a set's bitmap, a power of two."""
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -67,13 +69,27 @@ def overlap_at_least(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
     )
 
 
-def _met_sizes(ids: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each id its set's size, and how many of its shingles any other of the ids has."""
-    one = sets.join(ids, "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
-    seen = one.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
-    own = seen.where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
-    sizes = sets.join(ids, "id", "left_semi").select("id", F.size("shingles").alias("size"))
-    return sizes.join(own, "id", "left").select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("met"))
+def sketches(sets: DataFrame) -> DataFrame:
+    """For each id its set's size and a parity bitmap of its shingles: (id, size, bits0, bits1, ...).
+
+    Every shingle flips the bit it falls on, so two bitmaps differ in at most
+    as many bits as there are shingles in only one of the two sets.
+    """
+    word = F.shiftright("shingle", 6).bitwiseAND(F.lit(SKETCH_WORDS - 1))
+    flip = F.expr("shiftleft(1L, cast(shingle & 63 as int))")
+    bits = [F.bit_xor(F.when(word == k, flip).otherwise(0)).alias(f"bits{k}") for k in range(SKETCH_WORDS)]
+    return sets.select("id", F.explode("shingles").alias("shingle")).groupBy("id").agg(F.count("*").alias("size"), *bits)
+
+
+def may_link(percent: int) -> Column:
+    """False for pairs of sketches (the second one's columns end in _b) whose sets are certainly not linked."""
+    differ = sum((F.bit_count(F.col(f"bits{k}").bitwiseXOR(F.col(f"bits{k}_b"))) for k in range(SKETCH_WORDS)), F.lit(0))
+    apart = F.greatest(differ.cast("long"), F.abs(F.col("size") - F.col("size_b")))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("size_b"))
+
+
+def _renamed(df: DataFrame) -> DataFrame:
+    return df.select(*(F.col(c).alias(f"{c}_b") for c in df.columns))
 
 
 def link(
@@ -87,9 +103,10 @@ def link(
     (a, b) that a cheaper test rules out.  Returns (id, component) for every
     linked id.
 
-    The last comparison leaves out pairs that cannot be linked whatever they
-    share: a shingle that no other row has is outside every intersection.
+    Bitmaps of the sets rule out most pairs that are not linked, and none that
+    is, before whole sets are compared.
     """
+    drawn = saved(sketches(sets), "sketches", large=True)
     found = shared.sparkSession.createDataFrame([], "id long, component long")
     before = None
     for turn in range(MAX_HUB_ROUNDS + 1):
@@ -112,23 +129,23 @@ def link(
         last = turn == MAX_HUB_ROUNDS or left <= 4 * n_rows or (before is not None and left > before / 2)
         before = left
         if last:
-            met = saved(_met_sizes(open_rows.select("id").distinct(), sets), "met_sizes")
-            open_rows = saved(open_rows.join(met, "id"), "open_rows")
-            other = open_rows.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "size", "met")))
+            open_rows = saved(open_rows, "open_rows").join(drawn, "id")
             pairs = (
                 open_rows.where("component <> main")
-                .join(other, "key")
+                .join(_renamed(open_rows.drop("main")), F.col("key") == F.col("key_b"))
                 .where("component <> component_b and (component_b = main or id < id_b)")
-                .where(f"(100 + {percent}) * least(met, met_b) >= {percent} * (size + size_b)")
+                .where(may_link(percent))
                 .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
             )
         else:
             order = F.xxhash64("id", F.lit(turn))
             hubs = saved(rows.groupBy("key").agg(F.min_by(F.struct("id", "component"), order).alias("hub")), "hubs")
+            to_hub = open_rows.join(hubs, "key").where("component <> hub.component").select("id", F.col("hub.id").alias("id_b")).distinct()
             pairs = (
-                open_rows.join(hubs, "key")
-                .where("component <> hub.component")
-                .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
+                to_hub.join(drawn, "id")
+                .join(_renamed(drawn), "id_b")
+                .where(may_link(percent))
+                .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
             )
         edges = saved(overlap_at_least(plausible(pairs.distinct()), sets, percent), "edges", large=True)
         found = _merge(found, edges)
