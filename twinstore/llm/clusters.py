@@ -147,7 +147,8 @@ def link(
                 .where(may_link(percent))
                 .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
             )
-        edges = saved(overlap_at_least(plausible(pairs.distinct()), sets, percent), "edges", large=True)
+        pairs = saved(plausible(pairs.distinct()), "pairs")
+        edges = saved(overlap_at_least(pairs, sets, percent), "edges", large=True)
         found = _merge(found, edges)
         if last:
             break

@@ -71,6 +71,7 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     shared = saved(keyed.join(common, "key"), "shared_bands", large=True)
     candidates = distinct.join(shared.select("id").distinct(), "id", "left_semi").select("id", "doc_id", "hash")
+    candidates = saved(candidates, "candidate_lines")
     texts = lines.join(candidates, ["doc_id", "hash"]).dropDuplicates(["id"])
     sets = saved(texts.select("id", shingles(F.col("line")).alias("shingles")), "line_shingles", large=True)
     found = link(shared, sets, percent)

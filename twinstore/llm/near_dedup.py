@@ -164,21 +164,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "shingle_sets",
         large=True,
     )
-    short = signed.join(members, signed["doc_id"] == members["id"], "left_semi").select("doc_id", "n_shingles", "symbols")
+    short = signed.join(members, signed["doc_id"] == members["id"], "left_semi").select("doc_id", "symbols")
     short = saved(short, "member_signatures")
 
     def plausible(pairs: DataFrame) -> DataFrame:
-        a = short.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("symbols").alias("s_a"))
-        b = short.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("symbols").alias("s_b"))
+        a = short.select(F.col("doc_id").alias("a"), F.col("symbols").alias("s_a"))
+        b = short.select(F.col("doc_id").alias("b"), F.col("symbols").alias("s_b"))
         differ = F.size(F.filter(F.zip_with("s_a", "s_b", lambda x, y: x != y), lambda x: x))
-        return saved(
-            pairs.join(a, "a")
-            .join(b, "b")
-            .where(F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"))
-            .where(differ <= MAX_DISTANCE)
-            .select("a", "b"),
-            "close_pairs",
-        )
+        return pairs.join(a, "a").join(b, "b").where(differ <= MAX_DISTANCE).select("a", "b")
 
     found = link(shared, sets, percent, plausible)
     roots = saved(
