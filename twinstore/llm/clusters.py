@@ -57,14 +57,13 @@ def _merge(found: DataFrame, edges: DataFrame) -> DataFrame:
     return saved(known.unionByName(joined.join(found, "id", "left_anti")), "components")
 
 
-def overlap_at_least(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose shingle sets meet 100 * intersection >= percent * union."""
-    both = F.size(F.array_intersect("set_a", "set_b"))
+def overlap_at_least(pairs: DataFrame, items: DataFrame, percent: int, shingles: Callable[[Column], Column]) -> DataFrame:
+    """Pairs (a, b, total) whose shingle sets, of total size together, meet 100 * intersection >= percent * union."""
+    both = F.size(F.array_intersect(shingles(F.col("item_a")), shingles(F.col("item_b"))))
     return (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-        .select("a", "b", both.alias("both"), (F.size("set_a") + F.size("set_b")).alias("total"))
-        .where(F.expr(f"100 * both >= {percent} * (total - both)"))
+        pairs.join(items.select(F.col("id").alias("a"), F.col("item").alias("item_a")), "a")
+        .join(items.select(F.col("id").alias("b"), F.col("item").alias("item_b")), "b")
+        .where((100 + percent) * both >= percent * F.col("total"))
         .select("a", "b")
     )
 
@@ -93,20 +92,26 @@ def _renamed(df: DataFrame) -> DataFrame:
 
 
 def link(
-    shared: DataFrame, sets: DataFrame, percent: int, plausible: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
+    shared: DataFrame,
+    items: DataFrame,
+    percent: int,
+    shingles: Callable[[Column], Column] = lambda item: item,
+    plausible: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
 ) -> DataFrame:
     """Components of the links among rows that share a key.
 
-    shared: (key, id), each pair once.  sets: (id, shingles), the distinct
-    shingle hashes of every id in shared.  Two rows are linked when
+    shared: (key, id), each pair once.  items: (id, item) for every id in
+    shared; shingles turns an item into its distinct shingle hashes, by default
+    the item holds them.  Two rows are linked when
     100 * intersection >= percent * union.  plausible may drop candidate pairs
-    (a, b) that a cheaper test rules out.  Returns (id, component) for every
+    (a, b, total) that a cheaper test rules out.  Returns (id, component) for every
     linked id.
 
     Bitmaps of the sets rule out most pairs that are not linked, and none that
     is, before whole sets are compared.
     """
-    drawn = saved(sketches(sets), "sketches", large=True)
+    drawn = saved(sketches(items.select("id", shingles(F.col("item")).alias("shingles"))), "sketches", large=True)
+    total = (F.col("size") + F.col("size_b")).alias("total")
     found = shared.sparkSession.createDataFrame([], "id long, component long")
     before = None
     for turn in range(MAX_HUB_ROUNDS + 1):
@@ -135,7 +140,7 @@ def link(
                 .join(_renamed(open_rows.drop("main")), F.col("key") == F.col("key_b"))
                 .where("component <> component_b and (component_b = main or id < id_b)")
                 .where(may_link(percent))
-                .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
+                .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"), total)
             )
         else:
             order = F.xxhash64("id", F.lit(turn))
@@ -145,10 +150,10 @@ def link(
                 to_hub.join(drawn, "id")
                 .join(_renamed(drawn), "id_b")
                 .where(may_link(percent))
-                .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
+                .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"), total)
             )
         pairs = saved(plausible(pairs.distinct()), "pairs")
-        edges = saved(overlap_at_least(pairs, sets, percent), "edges", large=True)
+        edges = saved(overlap_at_least(pairs, items, percent, shingles), "edges", large=True)
         found = _merge(found, edges)
         if last:
             break

@@ -120,7 +120,7 @@ def _shingle_sets(shingle_words: int):
             for block in words.blocks(batch.column(1)):
                 sets = _sets(block, shingle_words)
                 lists = pa.ListArray.from_arrays(pa.array(sets.first.astype(np.int32)), pa.array(sets.hashes.view(np.int64)))
-                yield pa.record_batch([batch.column(0)[block.first : block.last], lists], ["id", "shingles"])
+                yield pa.record_batch([batch.column(0)[block.first : block.last], lists], ["id", "item"])
 
     return run
 
@@ -159,7 +159,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = saved(shared.select("id").distinct(), "members")
     sets = saved(
         texts.join(members, texts["doc_id"] == members["id"], "left_semi").mapInArrow(
-            _shingle_sets(shingle_words), "id long, shingles array<long>"
+            _shingle_sets(shingle_words), "id long, item array<long>"
         ),
         "shingle_sets",
         large=True,
@@ -171,9 +171,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         a = short.select(F.col("doc_id").alias("a"), F.col("symbols").alias("s_a"))
         b = short.select(F.col("doc_id").alias("b"), F.col("symbols").alias("s_b"))
         differ = F.size(F.filter(F.zip_with("s_a", "s_b", lambda x, y: x != y), lambda x: x))
-        return pairs.join(a, "a").join(b, "b").where(differ <= MAX_DISTANCE).select("a", "b")
+        return pairs.join(a, "a").join(b, "b").where(differ <= MAX_DISTANCE).select("a", "b", "total")
 
-    found = link(shared, sets, percent, plausible)
+    found = link(shared, sets, percent, plausible=plausible)
     roots = saved(
         classes.join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id")), "roots"
     )
