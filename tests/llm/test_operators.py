@@ -67,6 +67,12 @@ def test_repeated_and_similar_lines_go(spark):
     assert line_dedup.dedup_lines(docs(spark, [])).count() == 0
 
 
+def test_short_lines_are_compared_like_long_ones(spark):
+    pairs = [("Read more about this!", "Read more about this."), ("x" * 12 + "abcdefghijk", "x" * 12 + "abcdefghijkl")]
+    got = line_dedup.dedup_lines(docs(spark, [line for pair in pairs for line in pair])).collect()
+    assert sorted(r.n_removed for r in got) == [0, 0, 1, 1]
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     item = sentence(5, 40).split()
     changed = list(item)

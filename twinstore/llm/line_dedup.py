@@ -1,8 +1,8 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Equal lines are one line.  A MinHash signature over hashed character runs
+Equal lines are one line.  A MinHash signature over all character shingles
 proposes similar lines: its values are cut into short bands, and lines that
-agree on any band are compared on all their character shingles.  Of every
+agree on any band are compared on the same shingles.  Of every
 group of linked lines the first one stays.
 """
 
@@ -16,11 +16,9 @@ from twinstore.llm.tables import saved
 
 WORD = r"[^\x20\x09-\x0D]"
 SHINGLE = 5
-RUN = 8
-"""Length of the character runs that a signature covers."""
+CHUNK = 64
 BANDS = 8
 BAND_ROWS = 3
-"""Lines that share 80 % of their runs share a band with a chance of 99.7 %, at 70 % of 96.5 %."""
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -30,26 +28,33 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return rows.where(F.col("line").rlike(WORD)).withColumn("hash", F.xxhash64("line"))
 
 
-def character_runs(line: Column) -> Column:
-    """Runs of RUN characters: the first and those that start at a blank, or all if blanks are rare."""
-    blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    at_blanks = F.concat(
-        F.array(F.substring(line, 1, RUN)), F.regexp_extract_all(line, F.lit(f"(?s)(?=( .{{{RUN - 1}}}))"), F.lit(1))
-    )
-    everywhere = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{RUN}}}))"), F.lit(1))
-    return (
-        F.when(F.length(line) < 3 * RUN, F.array(line))
-        .when(F.length(line) > 24 * (blanks + 1), everywhere)
-        .otherwise(at_blanks)
-    )
-
-
 def shingles(line: Column) -> Column:
     """Distinct character shingles as 32-bit hashes; a shorter line is one shingle."""
     parts = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
     return F.when(F.length(line) < SHINGLE, F.array(F.hash(line))).otherwise(F.array_distinct(F.transform(parts, lambda part: F.hash(part))))
 
 
+def shingle_rows(lines: DataFrame) -> DataFrame:
+    """One row per shingle, h, in place of the column line; lines are cut into chunks first, as finding a character takes time linear in its position."""
+    chunks = F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{SHINGLE},{CHUNK + SHINGLE - 1}}})).{{1,{CHUNK}}}"), F.lit(1))
+    rows = lines.withColumn("line", F.explode(F.when(F.length("line") < SHINGLE, F.array("line")).otherwise(chunks)))
+    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(F.length("line") - SHINGLE + 1, F.lit(1)))))
+    return rows.withColumn("h", F.hash(F.substring("line", F.col("start"), F.lit(SHINGLE)))).drop("line", "start")
+
+
+def signed_lines(lines: DataFrame) -> DataFrame:
+    """(doc_id, hash, bands) of every distinct line, with its smallest doc_id.
+
+    Lines are spread by their hashes once; their shingles and signatures are made where they lie.
+    """
+    texts = lines.groupBy("hash", F.xxhash64(F.lit(1), "line").alias("check")).agg(F.min("doc_id").alias("doc_id"), F.min("line").alias("line"))
+    seeds = [(k * 0x9E3779B9 + 0x7F4A7C15) % (1 << 31) for k in range(BANDS * BAND_ROWS)]
+    mins = [F.min(F.col("h").bitwiseXOR(F.lit(s))).alias(f"m{k}") for k, s in enumerate(seeds)]
+    signed = shingle_rows(texts).groupBy("hash", "check").agg(F.min("doc_id").alias("doc_id"), *mins)
+    bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))) for b in range(BANDS)]
+    return signed.select("doc_id", "hash", F.array(*bands).alias("bands"))
+
+
 def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines to keep, one of each group of linked lines: (doc_id, hash of the line).
 
@@ -58,13 +63,7 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     document has several, the one with the smallest hash.
     """
     lines = lines_of(docs)
-    runs = lines.select("doc_id", "hash", F.xxhash64(F.lit(1), "line").alias("check"), F.explode(character_runs(F.col("line"))).alias("run"))
-    hashed = runs.withColumn("h", F.hash("run"))
-    seeds = [(k * 0x9E3779B9 + 0x7F4A7C15) % (1 << 31) for k in range(BANDS * BAND_ROWS)]
-    mins = [F.min(F.col("h").bitwiseXOR(F.lit(s))).alias(f"m{k}") for k, s in enumerate(seeds)]
-    signed = hashed.groupBy("hash", "check").agg(F.min("doc_id").alias("doc_id"), *mins)
-    bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))) for b in range(BANDS)]
-    numbered = signed.select(F.monotonically_increasing_id().alias("id"), "doc_id", "hash", F.array(*bands).alias("bands"))
+    numbered = signed_lines(lines).select(F.monotonically_increasing_id().alias("id"), "doc_id", "hash", "bands")
     distinct = saved(numbered, "distinct_lines", large=True)
 
     keyed = distinct.select("id", F.explode("bands").alias("key"))
