@@ -73,6 +73,23 @@ def test_short_lines_are_compared_like_long_ones(spark):
     assert sorted(r.n_removed for r in got) == [0, 0, 1, 1]
 
 
+def test_similar_lines_equal_brute_force(spark):
+    r = random.Random(4)
+    pairs = [("Read more about this!", "Read more about this."), ("x" * 12 + "abcdefghijk", "x" * 12 + "abcdefghijkl")]
+    while len(pairs) < 1500:
+        line = sentence(1000 + len(pairs), 18)[: r.randint(12, 120)].strip()
+        similar = list(line)
+        for _ in range(r.randint(1, 3)):
+            similar[r.randrange(len(line))] = r.choice("qrstuvwxyz")
+        pairs.append((line, "".join(similar)))
+    parts = lambda line: {line[i : i + 5] for i in range(len(line) - 4)}
+    linked = {i for i, (a, b) in enumerate(pairs) if 100 * len(parts(a) & parts(b)) >= 80 * len(parts(a) | parts(b))}
+    texts = [line for pair in pairs for line in pair]
+    removed = {row.doc_id // 2 for row in line_dedup.dedup_lines(docs(spark, texts)).where("n_removed = 1").collect()}
+    assert {0, 1} <= removed <= linked and len(linked) > 500
+    assert len(removed) >= 0.995 * len(linked)
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     item = sentence(5, 40).split()
     changed = list(item)

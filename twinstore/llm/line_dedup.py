@@ -17,8 +17,9 @@ from twinstore.llm.tables import saved
 WORD = r"[^\x20\x09-\x0D]"
 SHINGLE = 5
 CHUNK = 64
-BANDS = 8
-BAND_ROWS = 3
+BANDS = 11
+BAND_ROWS = 4
+"""Lines that share 80 % of their shingles share a band with a chance of 99.7 %, at 90 % of more than 99.999 %."""
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -48,9 +49,10 @@ def signed_lines(lines: DataFrame) -> DataFrame:
     Lines are spread by their hashes once; their shingles and signatures are made where they lie.
     """
     texts = lines.groupBy("hash", F.xxhash64(F.lit(1), "line").alias("check")).agg(F.min("doc_id").alias("doc_id"), F.min("line").alias("line"))
-    seeds = [(k * 0x9E3779B9 + 0x7F4A7C15) % (1 << 31) for k in range(BANDS * BAND_ROWS)]
-    mins = [F.min(F.col("h").bitwiseXOR(F.lit(s))).alias(f"m{k}") for k, s in enumerate(seeds)]
-    signed = shingle_rows(texts).groupBy("hash", "check").agg(F.min("doc_id").alias("doc_id"), *mins)
+    n = BANDS * BAND_ROWS
+    hashed = shingle_rows(texts).select("hash", "check", "doc_id", *(F.xxhash64(F.lit(k), "h").alias(f"x{k}") for k in range(-(-n // 3))))
+    values = [F.shiftrightunsigned(f"x{k // 3}", 21 * (k % 3)).bitwiseAND(F.lit((1 << 21) - 1)) for k in range(n)]
+    signed = hashed.groupBy("hash", "check").agg(F.min("doc_id").alias("doc_id"), *(F.min(v).alias(f"m{k}") for k, v in enumerate(values)))
     bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))) for b in range(BANDS)]
     return signed.select("doc_id", "hash", F.array(*bands).alias("bands"))
 
