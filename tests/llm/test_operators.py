@@ -1,5 +1,6 @@
 """Training-text operators on small made-up rows, odd ones included."""
 
+import itertools
 import math
 import random
 
@@ -101,6 +102,21 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontamination.find_leaks(docs(spark, texts), items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_wherever_a_fifth_is_replaced(spark):
+    r = random.Random(5)
+    items = {n: sentence(n, n).split() for n in (10, 15, 17, 20, 24)}
+    texts, expected = [], set()
+    for n, item in items.items():
+        replaced = list(itertools.combinations(range(n), n // 5))
+        for places in r.sample(replaced, min(len(replaced), 500)):
+            words = ["other" if i in places else word for i, word in enumerate(item)]
+            expected.add((len(texts), n))
+            texts.append(f"before it {' '.join(words)} after it")
+    known = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    got = {(row.doc_id, row.item_id) for row in decontamination.find_leaks(docs(spark, texts), known).collect()}
+    assert got == expected
+
+
 def test_repeated_passages_are_found_whole(spark):
     passage = sentence(20, 70)
     texts = [f"{sentence(21, 33)} {passage}", f"{passage} {sentence(22, 50)}", f"{sentence(23, 200)} {passage} {sentence(24, 3)}", sentence(25, 300), sentence(20, 40), *ODD]

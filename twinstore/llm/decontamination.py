@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from twinstore.llm import words
 from twinstore.llm.tables import saved
 
-MASKS = ("1110110111", "1101011111", "1111101011", "1011110111")
-"""1: the word counts; 0: it may differ."""
-SPAN = len(MASKS[0])
+MASKS = ("111111", "1101111", "11110011", "110101011", "110011011")
+"""1: the word counts; 0: it may differ.  Wherever one word in five is replaced in SPAN words or more, one of them fits."""
+SPAN = 10
+"""Shorter items are looked for word by word."""
 MIN_WORDS = 5
 """Items with fewer words are not looked for: they occur by chance."""
 MATCH_WORDS = 13
@@ -96,28 +97,37 @@ def _filter(seeds: DataFrame) -> np.ndarray:
     return out
 
 
-def _best(match: np.ndarray) -> tuple[int, int]:
-    """Longest way from the start of match that keeps 80 % equal: (words, equal words)."""
-    score = np.cumsum(np.where(match, 1, -4))
-    if not len(score) or score.max() <= 0:
-        return 0, 0
-    n = len(score) - int(np.argmax(score[::-1]))
-    return n, int(match[:n].sum())
+def _overlap(same: np.ndarray, at: int) -> tuple[int, int, int]:
+    """Of the runs around position at with 80 % equal words, the one with most equal words: (words before at, words from at on, equal words)."""
+    before, after = (np.concatenate([[0], np.cumsum(part)]) for part in (same[:at][::-1], same[at:]))
+    equal = before[:, None] + after
+    n = np.arange(len(before))[:, None] + np.arange(len(after))
+    best = np.where(5 * equal >= 4 * n, equal * (2 * REACH + 1) - n, -1)
+    left, right = np.unravel_index(best.argmax(), best.shape)
+    return int(left), int(right), int(equal[left, right])
 
 
 def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "item_id", "first_word", "n_words", "n_equal"]
     for batch in batches:
         found = []
-        columns = batch.to_pydict()
-        for doc, item, at, doc_before, item_before, size, span, a, b in zip(*columns.values()):
-            left, right = min(doc_before, item_before), min(len(a) - doc_before, len(b) - item_before)
-            same = np.array(a[doc_before - left : doc_before + right]) == np.array(b[item_before - left : item_before + right])
-            before, equal_before = _best(same[:left][::-1])
-            after, equal_after = _best(same[left + span :])
-            equal = equal_before + equal_after + int(same[left : left + span].sum())
-            if equal >= min(MATCH_WORDS, -(-4 * size // 5)):
-                found.append((doc, item, at - before, before + span + after, equal))
+        numbers = (batch.column(k).to_pylist() for k in range(6))
+        contexts = []
+        for k in (6, 7):
+            column = batch.column(k)
+            contexts.append((column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())])))
+        (a, a_first), (b, b_first) = contexts
+        for i, (doc, item, at, doc_before, item_before, size) in enumerate(zip(*numbers)):
+            left = min(doc_before, item_before)
+            n = left + min(a_first[i + 1] - a_first[i] - doc_before, b_first[i + 1] - b_first[i] - item_before)
+            doc_start, item_start = a_first[i] + doc_before - left, b_first[i] + item_before - left
+            same = a[doc_start : doc_start + n] == b[item_start : item_start + n]
+            needed = min(MATCH_WORDS, -(-4 * size // 5))
+            if np.count_nonzero(same) < needed:
+                continue
+            before, after, equal = _overlap(same, left)
+            if equal >= needed:
+                found.append((doc, item, at - before, before + after, equal))
         yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 5)], names)
 
 
@@ -125,9 +135,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Overlaps of documents with benchmark items, tolerant to replaced words.
 
     docs has doc_id and text, items has item_id and text; A-Z read as a-z.  An
-    overlap is an aligned run with at least 80 % equal words around a seed hit;
+    overlap is the aligned run with most equal words, at least 80 %, around a seed hit;
     it needs MATCH_WORDS equal words, or 80 % of a shorter item.  Items shorter
-    than a mask are looked for word by word.  Null and empty texts match
+    than SPAN are looked for word by word.  Null and empty texts match
     nothing; equal items are found as the one with the smallest item_id.
 
     Returns one row per document and item, the longest overlap: doc_id, item_id,
@@ -141,15 +151,15 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     seed = "id long, seed long, at long, before long, context array<long>"
     long_items = known.where(f"size >= {SPAN}").select("id", "text").mapInArrow(_seeds(list(MASKS), None), seed)
     masks = {"1" * n: known.where(f"size = {n}").select("id", "text").mapInArrow(_seeds(["1" * n], None), seed) for n in sorted(short)}
-    theirs = long_items.withColumn("span", F.lit(SPAN))
-    for mask, rows in masks.items():
-        theirs = theirs.unionByName(rows.withColumn("span", F.lit(len(mask))))
-    theirs = theirs.join(known.select("id", "size"), "id").groupBy("seed", "before", "context", "span").agg(F.min_by(F.struct("id", "size"), "id").alias("item"))
+    theirs = long_items
+    for rows in masks.values():
+        theirs = theirs.unionByName(rows)
+    theirs = theirs.join(known.select("id", "size"), "id").groupBy("seed", "before", "context").agg(F.min_by(F.struct("id", "size"), "id").alias("item"))
     theirs = saved(theirs, "item_seeds")
-    ours = texts.mapInArrow(_seeds([*MASKS, *masks], _filter(theirs)), seed)
+    ours = texts.mapInArrow(_seeds(list({*MASKS, *masks}), _filter(theirs)), seed)
     hits = ours.alias("d").join(theirs.alias("i"), "seed").select(
         F.col("d.id").alias("doc_id"), F.col("item.id").alias("item_id"), "d.at", F.col("d.before").alias("doc_before"),
-        F.col("i.before").alias("item_before"), F.col("item.size").alias("size"), "span", F.col("d.context").alias("a"), F.col("i.context").alias("b"),
+        F.col("i.before").alias("item_before"), F.col("item.size").alias("size"), F.col("d.context").alias("a"), F.col("i.context").alias("b"),
     )
     found = hits.mapInArrow(_verify, "doc_id long, item_id long, first_word long, n_words long, n_equal long")
     best = F.max_by(F.struct("first_word", "n_words", "n_equal"), F.struct("n_equal", "n_words", "first_word")).alias("best")
