@@ -140,6 +140,16 @@ def test_mixing_meets_targets_and_keeps_documents_whole(spark):
     assert mixing.mix_sources(data.limit(0)).count() == 0
 
 
+def test_every_copy_follows_the_schedule_of_its_source(spark):
+    rows = [(i, sentence(i, 10), "en", s, "x", "y") for i, s in enumerate(["a"] * 600 + ["b"] * 300 + ["c"] * 300)]
+    copies = mixing.training_order(spark.createDataFrame(rows, SCHEMA)).where("source = 'c'").collect()
+    assert max(row.copy for row in copies) == 2
+    total = sum(row.copy_words for row in copies)
+    for t in (0.1, 0.3, 0.5, 0.7, 0.9, 0.999):
+        supplied = sum(row.copy_words for row in copies if row.copy_position <= t)
+        assert abs(supplied / total - (t + t * t) / 2) < 0.01
+
+
 def test_quality_counts_and_error_limit(spark):
     repeated = " ".join(["a b c d e f g h"] * 3)
     texts = ["x #1\ny\nx #1\n\n é", repeated, None, ""] + [sentence(i, 30) for i in range(600)] + [" ".join(w + "###" for w in sentence(i, 30).split()) for i in range(50)]

@@ -53,6 +53,11 @@ def time_of(share: Column, drift: Column) -> Column:
     return F.when(F.abs(drift) < 1e-9, share).otherwise(2 * share / (1 - drift + root))
 
 
+def _place(copy: Column) -> Column:
+    """When in training a copy of a document comes: its source has supplied all earlier passes and documents by then."""
+    return time_of(F.least(F.col("share") + (copy - 1) * F.col("pass_share"), F.lit(1.0)), F.col("drift"))
+
+
 def mix_sources(docs: DataFrame) -> DataFrame:
     """Decide how many words the mix takes of each document, and when.
 
@@ -66,6 +71,12 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     position (0 to 1, where in training its first copy comes) and source.
     Documents that are not taken have no position.  No words at all: targets 0.
     """
+    position = F.when(F.col("taken") > 0, _place(F.lit(1))).alias("position")
+    return _shares(docs).select("doc_id", "size", "source_size", "target", "taken", position, "source")
+
+
+def _shares(docs: DataFrame) -> DataFrame:
+    """Words taken of each document, and the share of its source's demand that is met before it and by each pass."""
     sized = saved(
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"),
@@ -89,13 +100,14 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     border = F.round(F.col("target")) - F.col("full") * F.col("source_size")
     extra = F.greatest(F.lit(0), F.least(F.col("size"), F.col("border") - F.col("start")))
-    share = F.col("start") / F.when(F.col("full") > 0, F.col("target")).otherwise(F.greatest(F.col("border"), F.lit(1)))
+    demand = F.when(F.col("full") > 0, F.col("target")).otherwise(F.greatest(F.col("border"), F.lit(1)))
     return (
         placed.withColumn("full", full)
         .withColumn("border", border)
         .withColumn("taken", (F.col("full") * F.col("size") + extra).cast("long"))
-        .withColumn("position", F.when(F.col("taken") > 0, time_of(F.least(share, F.lit(1.0)), (F.col("weight") - 2) / 2)))
-        .select("doc_id", "size", "source_size", "target", "taken", "position", "source")
+        .withColumn("share", F.col("start") / demand)
+        .withColumn("pass_share", F.col("source_size") / demand)
+        .withColumn("drift", (F.col("weight") - 2) / 2)
     )
 
 
@@ -104,16 +116,15 @@ def training_order(docs: DataFrame) -> DataFrame:
 
     Keeps the columns of docs and adds copy (1 to MAX_REPEATS), copy_words (how
     many of its words the copy gives) and copy_position.  Further copies of a
-    document follow one full pass over its source later.  The one copy of a
+    document come after one more full pass over its source each, at the time
+    at which the source's demand reaches them.  The one copy of a
     source that is cut short holds its first words, separated by spaces.
     """
-    plan = saved(mix_sources(docs), "mixing_plan").where("taken > 0")
-    passes = F.greatest(F.col("target") / F.col("source_size"), F.lit(1.0))
+    plan = saved(_shares(docs).select("doc_id", "size", "taken", "share", "pass_share", "drift"), "mixing_plan").where("taken > 0")
     number = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("copy")
-    copies = plan.select(F.col("doc_id").alias("_id"), "size", "taken", "position", passes.alias("passes"), number)
+    copies = plan.select(F.col("doc_id").alias("_id"), "size", "taken", "share", "pass_share", "drift", number)
     words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))
-    place = F.least(F.lit(1.0), F.col("position") + (F.col("copy") - 1) / F.col("passes"))
-    copies = copies.select("_id", "size", "copy", words.alias("copy_words"), place.alias("copy_position"))
+    copies = copies.select("_id", "size", "copy", words.alias("copy_words"), _place(F.col("copy")).alias("copy_position"))
     rows = docs.join(copies, docs["doc_id"] == copies["_id"])
     first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("copy_words").cast("int")), " ")
     text = F.when(F.col("copy_words") < F.col("size"), first_words).otherwise(F.col("text"))
