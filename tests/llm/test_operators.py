@@ -124,6 +124,16 @@ def test_repeated_passages_are_found_whole(spark):
     assert got == {0: (33, 70), 1: (0, 70), 2: (200, 70)}
 
 
+def test_whole_copies_are_found_among_many_partial_ones(spark):
+    passage = sentence(30, 52).split()
+    texts = [f"{sentence(31, 40)} {' '.join(passage)} {sentence(32, 40)}", f"{sentence(33, 40)} {' '.join(passage)} {sentence(34, 40)}"]
+    for i in range(200):
+        part = passage[: 45 + i % 5] if i % 2 else passage[7 - i // 2 % 5 :]
+        texts.append(f"{sentence(100 + 2 * i, 30)} {' '.join(part)} {sentence(101 + 2 * i, 30)}")
+    got = {r.doc_id: (r.first_word, r.n_words, r.other_doc_id) for r in repeated_passages.find_repeats(docs(spark, texts)).collect()}
+    assert got == {0: (40, 52, 1), 1: (40, 52, 0)}
+
+
 def test_mixing_meets_targets_and_keeps_documents_whole(spark):
     rows = [(i, sentence(i, 1 + i % 40), "en", s, "x", "y") for i, s in enumerate(["a"] * 200 + ["b"] * 20 + [None] * 5)] + [(999, None, None, "a", "", "")]
     data = spark.createDataFrame(rows, SCHEMA)
