@@ -160,6 +160,14 @@ def test_every_copy_follows_the_schedule_of_its_source(spark):
         assert abs(supplied / total - (t + t * t) / 2) < 0.01
 
 
+def test_a_copy_cut_short_keeps_its_line_breaks(spark):
+    texts = {i: "\n\n".join(sentence(100 * i + k, 3) for k in range(20)) for i in range(9)}
+    rows = [(i, text, "en", "abc"[i % 3], "x", "y") for i, text in texts.items()]
+    copies = mixing.training_order(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert any(row.copy_words < 60 for row in copies)
+    assert all(texts[row.doc_id].startswith(row.text) and len(row.text.split()) == row.copy_words for row in copies)
+
+
 def test_quality_counts_and_error_limit(spark):
     repeated = " ".join(["a b c d e f g h"] * 3)
     texts = ["x #1\ny\nx #1\n\n é", repeated, None, ""] + [sentence(i, 30) for i in range(600)] + [" ".join(w + "###" for w in sentence(i, 30).split()) for i in range(50)]

@@ -17,6 +17,7 @@ MAX_REPEATS = 3
 SLICES = 4096
 """Documents of a source are numbered in this many slices, so that no task sorts a whole source."""
 WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def training_order(docs: DataFrame) -> DataFrame:
     many of its words the copy gives) and copy_position.  Further copies of a
     document come after one more full pass over its source each, at the time
     at which the source's demand reaches them.  The one copy of a
-    source that is cut short holds its first words, separated by spaces.
+    source that is cut short holds its first words, with the white space between them.
     """
     plan = saved(_shares(docs).select("doc_id", "size", "taken", "share", "pass_share", "drift"), "mixing_plan").where("taken > 0")
     number = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("copy")
@@ -126,7 +127,7 @@ def training_order(docs: DataFrame) -> DataFrame:
     words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))
     copies = copies.select("_id", "size", "copy", words.alias("copy_words"), _place(F.col("copy")).alias("copy_position"))
     rows = docs.join(copies, docs["doc_id"] == copies["_id"])
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("copy_words").cast("int")), " ")
+    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)), F.lit(1), F.col("copy_words").cast("int")), "")
     text = F.when(F.col("copy_words") < F.col("size"), first_words).otherwise(F.col("text"))
     return rows.withColumn("text", text).drop("_id", "size").orderBy("copy_position", "doc_id", "copy")
 
