@@ -125,13 +125,18 @@ def test_repeated_passages_are_found_whole(spark):
 
 
 def test_whole_copies_are_found_among_many_partial_ones(spark):
-    passage = sentence(30, 52).split()
-    texts = [f"{sentence(31, 40)} {' '.join(passage)} {sentence(32, 40)}", f"{sentence(33, 40)} {' '.join(passage)} {sentence(34, 40)}"]
-    for i in range(200):
-        part = passage[: 45 + i % 5] if i % 2 else passage[7 - i // 2 % 5 :]
-        texts.append(f"{sentence(100 + 2 * i, 30)} {' '.join(part)} {sentence(101 + 2 * i, 30)}")
-    got = {r.doc_id: (r.first_word, r.n_words, r.other_doc_id) for r in repeated_passages.find_repeats(docs(spark, texts)).collect()}
-    assert got == {0: (40, 52, 1), 1: (40, 52, 0)}
+    r = random.Random(6)
+    texts, whole = [], {}
+    for g in range(30):
+        passage = sentence(3000 + g, 52).split()
+        for k in range(22):
+            n = 52 if k < 2 else r.randint(45, 49)
+            part = passage[:n] if k % 2 else passage[-n:]
+            if k < 2:
+                whole[len(texts)] = (40, 52)
+            texts.append(f"{sentence(10000 + 2 * len(texts), 40)} {' '.join(part)} {sentence(10001 + 2 * len(texts), 40)}")
+    got = {row.doc_id: (row.first_word, row.n_words) for row in repeated_passages.find_repeats(docs(spark, texts)).collect()}
+    assert got == whole
 
 
 def test_mixing_meets_targets_and_keeps_documents_whole(spark):
