@@ -35,16 +35,16 @@ def _docs(spark, texts):
     return spark.createDataFrame([(3 * i, t, "x", "y", "z") for i, t in enumerate(texts)], SCHEMA).repartition(3)
 
 
-@settings(max_examples=200, deadline=None)
-@given(texts=st.lists(st.text(st.sampled_from(list("ab é's9\n\t  　▁<|漢.")) | st.characters(codec="utf-8"), max_size=30), min_size=1, max_size=4))
+@settings(max_examples=1000, deadline=None)
+@given(texts=st.lists(st.text(st.sampled_from(list("aB,) é's9\n\t  　▁<|漢.")) | st.characters(codec="utf-8"), max_size=30), min_size=1, max_size=4))
 def test_piecewise_encoding_equals_whole_texts(vocabularies, texts):
     byte_level, pieces, words = vocabularies
     sources = tokens.vocabulary("byte_bpe_50k.json").decode(), tokens.vocabulary("piece_bpe_32k.model"), tokens.vocabulary("word_bpe_49k.json").decode()
     if not _ENCODERS:
-        _ENCODERS.append(tokens.Encoder(tokens.json_encoder(sources[0], True), tokens.piece_encoder(sources[1]), tokens.json_encoder(sources[2], False)))
-    found = _ENCODERS[0]([" " + t for t in texts])
+        _ENCODERS.append(tokens.Encoder(tokens.byte_level_encoder(sources[0]), tokens.piece_encoder(sources[1]), tokens.word_encoder(sources[2])))
+    found = _ENCODERS[0](texts)
     for k, t in enumerate(texts):
-        whole = [byte_level.encode(" " + t, add_special_tokens=False).ids, pieces.encode(t) if t else None, words.encode(" " + t, add_special_tokens=False).ids]
+        whole = [byte_level.encode(" " + t, add_special_tokens=False).ids, pieces.encode(t), words.encode(" " + t, add_special_tokens=False).ids]
         for (ids, first), expected in zip(found, whole):
             assert expected is None or ids[first[k] : first[k + 1]].tolist() == expected
 

@@ -161,11 +161,14 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     counts = texts.mapInArrow(_count, "lang string, source string, term string, n long, n_docs long")
-    counts = saved(counts.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")), "term_counts", large=True)
-    terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"), F.sum("n_docs").alias("n_docs")).where(f"n_docs >= {MIN_DOCS}").drop("n_docs")
-    kept = saved(counts.drop("n_docs").join(terms, ["lang", "term"]), "kept_terms", large=True)
+    # A term's rows are few, as tasks add up before: one shuffle serves the groups' counts and the languages'.
+    counts = counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    of_term = Window.partitionBy("lang", "term")
+    kept = counts.withColumn("n_docs", F.sum("n_docs").over(of_term)).withColumn("n_lang", F.sum("n").over(of_term))
+    kept = saved(kept.where(f"n_docs >= {MIN_DOCS}").drop("n_docs"), "kept_terms", large=True)
 
     sizes = kept.groupBy(*GROUP).agg(F.sum("n").alias("total"))
+    terms = kept.groupBy("lang", "term").agg(F.first("n_lang").alias("n_lang"))
     langs = terms.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("n_lang").alias("lang_total"))
     groups = texts.select(*GROUP).distinct().join(sizes, GROUP, "left").join(langs, "lang", "left")
     number = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1

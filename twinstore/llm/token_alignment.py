@@ -85,7 +85,7 @@ class _Tokens:
 @lru_cache(1)
 def _vocabularies(byte_level: str, pieces: bytes) -> tuple[tokens.Encoder, _Tokens, _Tokens]:
     """Loaded once in each worker."""
-    encoder = tokens.Encoder(tokens.json_encoder(byte_level, True), tokens.piece_encoder(pieces))
+    encoder = tokens.Encoder(tokens.byte_level_encoder(byte_level), tokens.piece_encoder(pieces))
     return encoder, _Tokens(tokens.byte_level_tokens(byte_level)), _Tokens(tokens.piece_tokens(pieces))
 
 
@@ -94,14 +94,13 @@ def _align(byte_level: str, pieces: bytes):
         encode, vocabulary_a, vocabulary_b = _vocabularies(byte_level, pieces)
         for batch in batches:
             for first, texts in tokens.text_blocks(batch.column(1)):
-                texts = [" " + t for t in texts]
                 a, b = encode(texts)
                 rows, links, times = [], [], []
                 for k, text in enumerate(texts):
                     ids_a, ids_b = a.ids[a.first[k] : a.first[k + 1]], b.ids[b.first[k] : b.first[k + 1]]
                     ends_a, ends_b = np.cumsum(vocabulary_a.size[ids_a]), np.cumsum(vocabulary_b.size[ids_b])
-                    spelled = text.encode()
-                    if text == " " or not (vocabulary_a.spell(ids_a, spelled, ends_a[-1]) and vocabulary_b.spell(ids_b, spelled, ends_b[-1])):
+                    spelled = b" " + text.encode()
+                    if not text or not (vocabulary_a.spell(ids_a, spelled, ends_a[-1]) and vocabulary_b.spell(ids_b, spelled, ends_b[-1])):
                         rows.append((0, 0, 0, ""))
                         links.append(np.empty(0, np.int64))
                         times.append(np.empty(0, np.int64))

@@ -69,7 +69,7 @@ def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
 
 @lru_cache(1)
 def _encoder(vocabulary: str) -> tokens.Encoder:
-    return tokens.Encoder(tokens.json_encoder(vocabulary, False))
+    return tokens.Encoder(tokens.word_encoder(vocabulary))
 
 
 def _serialized(vocabulary: str, end_id: int, width: int):
@@ -163,7 +163,7 @@ class TokenFile:
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int) -> None:
-    """Encode docs (doc_id, text) with a tokenizers JSON file's content and write them to a new folder.
+    """Encode docs (doc_id, text) with a word vocabulary (see tokens.word_encoder) and write them to a new folder.
 
     Every document's ids are followed by end_id; a null or empty text holds that alone.
     A null doc_id comes first.  doc_id should be unique; repeated ones stand side by side.

@@ -1,7 +1,7 @@
 """Texts to token ids with public tokenizer files, many texts at a time.
 
-Tokens of the supported vocabularies never cross a blank that follows another
-character, so texts are cut there and every distinct piece is encoded once.
+Tokens of the supported vocabularies never cross a blank between two other
+characters, so texts are cut there and every distinct piece is encoded once.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ _CUT = re.compile(r"(?s)(?<=\S)(?= .)")
 BLOCK_CHARS = 1 << 21
 """Texts are encoded in blocks of about this many characters; a longer text is a block of its own."""
 CACHED_PIECES = 300_000
+_MARKS = '.,;:!?)"'
 
 
 class Ids(NamedTuple):
@@ -36,33 +37,54 @@ def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
 
+class _Numbers(dict):
+    """Numbers pieces as they are first looked up."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = n = len(self)
+        return n
+
+
 class Encoder:
-    """Encodes texts piece by piece with one or more vocabularies, and remembers the pieces."""
+    """Encodes texts piece by piece with one or more vocabularies, and remembers the pieces.
+
+    Every text is read as if a blank stood before it; pieces are encoded with the blank before them.
+    """
 
     def __init__(self, *encode: Callable[[list[str]], list[list[int]]]):
         self._encode = encode
         self._forget()
 
     def _forget(self) -> None:
-        self._at: dict[str, int] = {}
+        self._at = _Numbers()
         self._known = [Ids(np.empty(0, np.int32), np.zeros(1, np.int64)) for _ in self._encode]
+        self._spaced = np.empty(0, bool)
+
+    def _learn(self, cut: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all pieces, and for each text the index of its first one, then their number."""
+        known = len(self._at)
+        counts = np.fromiter(map(len, cut), np.int64, len(cut))
+        at = np.fromiter(map(self._at.__getitem__, chain.from_iterable(cut)), np.int64, counts.sum())
+        if new := list(islice(self._at, known, None)):
+            self._known = [_extended(ids, encode(new)) for ids, encode in zip(self._known, self._encode)]
+            self._spaced = np.concatenate([self._spaced, [not p or p[-1].isspace() for p in new]])
+        return at, np.concatenate([[0], np.cumsum(counts)])
 
     def __call__(self, texts: list[str]) -> list[Ids]:
         """The texts' ids in each vocabulary."""
-        cut = [_CUT.split(t) for t in texts]
         if len(self._at) > CACHED_PIECES:
             self._forget()
-        new = list(set(chain.from_iterable(cut)) - self._at.keys())
-        if new:
-            self._at.update(zip(new, range(len(self._at), len(self._at) + len(new))))
-            self._known = [_extended(known, encode(new)) for known, encode in zip(self._known, self._encode)]
-        counts = np.fromiter(map(len, cut), np.int64, len(cut))
-        at = np.fromiter(map(self._at.__getitem__, chain.from_iterable(cut)), np.int64, counts.sum())
-        pieces = np.concatenate([[0], np.cumsum(counts)])
+        cut = [t.split(" ") for t in texts]
+        at, first = self._learn(cut)
+        spaced = np.unique(np.searchsorted(first, np.flatnonzero(self._spaced[at]), "right") - 1)
+        if len(spaced):  # their white space may belong together
+            for k in spaced:
+                cut[k] = [p[1:] for p in _CUT.split(" " + texts[k])]
+            at, first = self._learn(cut)
         out = []
-        for ids, first in self._known:
-            size = first[at + 1] - first[at]
-            out.append(Ids(ids[ranges(first[at], size)], np.concatenate([[0], np.cumsum(size)])[pieces]))
+        for ids, start in self._known:
+            size = start[at + 1] - start[at]
+            out.append(Ids(ids[ranges(start[at], size)], np.concatenate([[0], np.cumsum(size)])[first]))
         return out
 
 
@@ -72,21 +94,45 @@ def _extended(known: Ids, found: list[list[int]]) -> Ids:
     return Ids(np.concatenate([known.ids, ids]), np.concatenate([known.first, known.first[-1] + np.cumsum(sizes)]))
 
 
-def json_encoder(vocabulary: str, plain_specials: bool) -> Callable[[list[str]], list[list[int]]]:
-    """Encode with a tokenizers JSON file's content; plain_specials reads the strings of special tokens as ordinary text."""
+def _tokenizer(vocabulary: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = plain_specials
-    return lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    return tokenizer, lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def byte_level_encoder(vocabulary: str) -> Callable[[list[str]], list[list[int]]]:
+    """Encode with a byte-level tokenizers JSON file's content; the strings of special tokens are ordinary text."""
+    tokenizer, encode = _tokenizer(vocabulary)
+    tokenizer.encode_special_tokens = True
+    return lambda pieces: encode([" " + p for p in pieces])
+
+
+def word_encoder(vocabulary: str) -> Callable[[list[str]], list[list[int]]]:
+    """Encode with the content of a tokenizers JSON file that ignores case and white space and parts words from closing marks."""
+    _, encode = _tokenizer(vocabulary)
+
+    def parts(piece: str) -> tuple[str, str]:
+        word = piece.rstrip(_MARKS)
+        if word and word[-1].isalnum():
+            return word.lower() if word.isascii() else word, piece[len(word) :]
+        return piece, ""
+
+    def run(pieces: list[str]) -> list[list[int]]:
+        cut = [parts(p) for p in pieces]
+        different = list(set(chain.from_iterable(cut)))
+        ids = dict(zip(different, encode(different)))
+        return [ids[word] + ids[marks] for word, marks in cut]
+
+    return run
 
 
 def piece_encoder(model: bytes) -> Callable[[list[str]], list[list[int]]]:
-    """Encode with a sentencepiece model texts that begin with the blank which the model would add."""
+    """Encode with a sentencepiece model, which adds the blank."""
     import sentencepiece
 
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    return lambda pieces: processor.encode([p[1:] for p in pieces], num_threads=1)
+    return lambda pieces: processor.encode(pieces, num_threads=1)
 
 
 def byte_level_tokens(vocabulary: str) -> list[bytes]:
