@@ -150,8 +150,8 @@ def test_mixing_meets_targets_and_keeps_documents_whole(spark):
     targets = {r.source: r.target for r in got}
     assert all(abs(taken[s] - t) <= 1 for s, t in targets.items())
     assert math.isclose(sum(targets.values()), sum(r.size for r in got))
-    copies = mixing.training_order(data)
-    assert copies.agg(F.sum("copy_words")).first()[0] == sum(taken.values())
+    copied = {r[0]: r[1] for r in mixing.training_order(data).groupBy("source").agg(F.sum(F.size(F.split("text", " ")))).collect()}
+    assert all(abs(copied[s] - t) <= 20 for s, t in targets.items())
     assert mixing.mix_sources(data.limit(0)).count() == 0
 
 
@@ -159,18 +159,27 @@ def test_every_copy_follows_the_schedule_of_its_source(spark):
     rows = [(i, sentence(i, 10), "en", s, "x", "y") for i, s in enumerate(["a"] * 600 + ["b"] * 300 + ["c"] * 300)]
     copies = mixing.training_order(spark.createDataFrame(rows, SCHEMA)).where("source = 'c'").collect()
     assert max(row.copy for row in copies) == 2
-    total = sum(row.copy_words for row in copies)
+    total = 10 * len(copies)
     for t in (0.1, 0.3, 0.5, 0.7, 0.9, 0.999):
-        supplied = sum(row.copy_words for row in copies if row.copy_position <= t)
+        supplied = 10 * sum(row.copy_position <= t for row in copies)
         assert abs(supplied / total - (t + t * t) / 2) < 0.01
 
 
-def test_a_copy_cut_short_keeps_its_line_breaks(spark):
+def test_training_copies_are_whole_and_keep_clashing_columns(spark):
     texts = {i: "\n\n".join(sentence(100 * i + k, 3) for k in range(20)) for i in range(9)}
-    rows = [(i, text, "en", "abc"[i % 3], "x", "y") for i, text in texts.items()]
-    copies = mixing.training_order(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert any(row.copy_words < 60 for row in copies)
-    assert all(texts[row.doc_id].startswith(row.text) and len(row.text.split()) == row.copy_words for row in copies)
+    rows = [(i, text, "abc"[i % 3], i, "x", 0.5, -i) for i, text in texts.items()]
+    data = spark.createDataFrame(rows, "doc_id long, text string, source string, size long, Copy string, position double, id long")
+    copies = mixing.training_order(data)
+    assert copies.columns == [*data.columns, "copy_", "copy_position"]
+    assert {tuple(row)[:7] for row in copies.collect()} <= set(rows)
+
+
+def test_line_dedup_keeps_clashing_columns(spark):
+    data = spark.createDataFrame([(1, "one line here", 7, "k"), (2, "one line here\nand another", 8, "l")], "doc_id long, text string, n_lines long, kept string")
+    kept = line_dedup.dedup_lines(data)
+    assert kept.columns == ["doc_id", "text", "n_lines", "kept", "n_lines_", "n_removed"]
+    assert sorted(map(tuple, kept.collect())) == [(1, "one line here", 7, "k", 1, 0), (2, "and another", 8, "l", 2, 1)]
+    assert sorted(map(tuple, line_dedup.drop_repeated_lines(data).collect())) == [(1, "one line here", 7, "k"), (2, "and another", 8, "l")]
 
 
 def test_quality_counts_and_error_limit(spark):

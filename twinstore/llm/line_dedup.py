@@ -8,18 +8,28 @@ group of linked lines the first one stays.
 
 from __future__ import annotations
 
+import random
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinstore.llm.clusters import link
-from twinstore.llm.tables import saved
+from twinstore.llm.tables import packed, saved, unpacked
 
 WORD = r"[^\x20\x09-\x0D]"
 SHINGLE = 5
-CHUNK = 64
+AT_ONCE = 8
+"""So many shingles of a line are hashed in one row."""
 BANDS = 11
 BAND_ROWS = 4
 """Lines that share 80 % of their shingles share a band with a chance of 99.7 %, at 90 % of more than 99.999 %."""
+BANDS_AT_ONCE = 4
+"""So many bands are searched for equal values at a time, which bounds the disk that this takes."""
+_LOW = (1 << 32) - 1
+_draw = random.Random(0)
+_FACTORS = [_draw.randrange(1 << 30, 1 << 31) | 1 for _ in range(BANDS * BAND_ROWS)]
+"""Each odd factor permutes the 32-bit hashes in another way."""
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -36,11 +46,15 @@ def shingles(line: Column) -> Column:
 
 
 def shingle_rows(lines: DataFrame) -> DataFrame:
-    """One row per shingle, h, in place of the column line; lines are cut into chunks first, as finding a character takes time linear in its position."""
-    chunks = F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{SHINGLE},{CHUNK + SHINGLE - 1}}})).{{1,{CHUNK}}}"), F.lit(1))
-    rows = lines.withColumn("line", F.explode(F.when(F.length("line") < SHINGLE, F.array("line")).otherwise(chunks)))
-    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(F.length("line") - SHINGLE + 1, F.lit(1)))))
-    return rows.withColumn("h", F.hash(F.substring("line", F.col("start"), F.lit(SHINGLE)))).drop("line", "start")
+    """Rows with the hashes of AT_ONCE neighbouring shingles each, h0, h1, ..., in place of the column line.
+
+    In UTF-32 every character has four bytes, so a shingle is found without reading what stands before it.
+    """
+    rows = lines.withColumn("last", F.greatest(F.length("line") - SHINGLE, F.lit(0))).withColumn("line", F.encode("line", "UTF-32"))
+    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("last"), F.lit(AT_ONCE))))
+    part = lambda k: F.substring("line", 4 * F.least(F.col("start") + k, F.col("last")) + 1, F.lit(4 * SHINGLE))
+    hashes = [F.hash(part(k)).cast("long").bitwiseAND(F.lit(_LOW)).alias(f"h{k}") for k in range(AT_ONCE)]
+    return rows.select(*(c for c in lines.columns if c != "line"), *hashes)
 
 
 def signed_lines(lines: DataFrame) -> DataFrame:
@@ -49,10 +63,9 @@ def signed_lines(lines: DataFrame) -> DataFrame:
     Lines are spread by their hashes once; their shingles and signatures are made where they lie.
     """
     texts = lines.groupBy("hash", F.xxhash64(F.lit(1), "line").alias("check")).agg(F.min("doc_id").alias("doc_id"), F.min("line").alias("line"))
-    n = BANDS * BAND_ROWS
-    hashed = shingle_rows(texts).select("hash", "check", "doc_id", *(F.xxhash64(F.lit(k), "h").alias(f"x{k}") for k in range(-(-n // 3))))
-    values = [F.shiftrightunsigned(f"x{k // 3}", 21 * (k % 3)).bitwiseAND(F.lit((1 << 21) - 1)) for k in range(n)]
-    signed = hashed.groupBy("hash", "check").agg(F.min("doc_id").alias("doc_id"), *(F.min(v).alias(f"m{k}") for k, v in enumerate(values)))
+    lowest = lambda factor: F.min(F.least(*((F.col(f"h{k}") * F.lit(factor)).bitwiseAND(F.lit(_LOW)) for k in range(AT_ONCE))))
+    values = [lowest(factor).alias(f"m{k}") for k, factor in enumerate(_FACTORS)]
+    signed = shingle_rows(texts).groupBy("hash", "check").agg(F.min("doc_id").alias("doc_id"), *values)
     bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))) for b in range(BANDS)]
     return signed.select("doc_id", "hash", F.array(*bands).alias("bands"))
 
@@ -68,9 +81,12 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     numbered = signed_lines(lines).select(F.monotonically_increasing_id().alias("id"), "doc_id", "hash", "bands")
     distinct = saved(numbered, "distinct_lines", large=True)
 
-    keyed = distinct.select("id", F.explode("bands").alias("key"))
-    common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    shared = saved(keyed.join(common, "key"), "shared_bands", large=True)
+    parts = []
+    for first in range(1, BANDS + 1, BANDS_AT_ONCE):
+        keyed = distinct.select("id", F.explode(F.slice("bands", first, BANDS_AT_ONCE)).alias("key"))
+        common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+        parts.append(saved(keyed.join(common, "key"), "shared_bands", large=True))
+    shared = reduce(DataFrame.unionByName, parts)
     candidates = distinct.join(shared.select("id").distinct(), "id", "left_semi").select("id", "doc_id", "hash")
     candidates = saved(candidates, "candidate_lines")
     texts = lines.join(candidates, ["doc_id", "hash"]).dropDuplicates(["id"]).select("id", F.col("line").alias("item"))
@@ -79,26 +95,31 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     return first.select("first.*")
 
 
+def _cleaned(docs: DataFrame, percent: int) -> DataFrame:
+    """(row, text, n_lines, n_removed): all columns of docs, the text without repeated lines, and counts of lines with a word."""
+    kept = kept_lines(docs, percent).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("hash").alias("kept"))
+    kept = saved(kept, "kept_lines", large=True)
+    rows = docs.select(packed(docs), F.col("doc_id").cast("long").alias("id"), F.split(F.col("text").cast("string"), "\n").alias("lines"))
+    rows = rows.join(kept, "id", "left")
+    n_lines = F.when(F.col("lines").isNull(), 0).otherwise(F.size(F.filter("lines", lambda line: line.rlike(WORD))))
+    rows = rows.withColumn("n_lines", n_lines).withColumn("n_removed", F.col("n_lines") - F.coalesce(F.size("kept"), F.lit(0)))
+    hashes = F.transform("lines", lambda line: F.xxhash64(line))
+    first = lambda line, i: F.array_contains("kept", F.xxhash64(line)) & (F.array_position(hashes, F.xxhash64(line)) == i + 1)
+    rest = F.array_join(F.filter("lines", lambda line, i: ~line.rlike(WORD) | first(line, i)), "\n")
+    text = F.when(F.col("n_removed") == 0, F.col("row.text")).when(F.col("kept").isNull(), F.lit("")).otherwise(rest)
+    return rows.select("row", text.alias("text"), "n_lines", "n_removed")
+
+
 def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """docs with every repeated line taken out of its text.
 
     docs has doc_id (unique, not null) and text; other columns pass unchanged.
     Blank lines stay where they are, except that a text left without any word
     becomes empty.  Null texts stay null.  Adds n_lines (lines with a word) and
-    n_removed.
+    n_removed; if docs has such columns, the new ones are called n_lines_ and n_removed_.
     """
-    kept = kept_lines(docs, percent).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("hash").alias("_kept"))
-    kept = saved(kept, "kept_lines", large=True)
-    rows = docs.join(kept, docs["doc_id"] == kept["_id"], "left")
-    rows = rows.withColumn("_lines", F.split(F.col("text").cast("string"), "\n"))
-    worded = F.size(F.filter("_lines", lambda line: line.rlike(WORD)))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(worded)
-    rows = rows.withColumn("n_lines", n_lines).withColumn("n_removed", F.col("n_lines") - F.coalesce(F.size("_kept"), F.lit(0)))
-    hashes = F.transform("_lines", lambda line: F.xxhash64(line))
-    first = lambda line, i: F.array_contains("_kept", F.xxhash64(line)) & (F.array_position(hashes, F.xxhash64(line)) == i + 1)
-    rest = F.array_join(F.filter("_lines", lambda line, i: ~line.rlike(WORD) | first(line, i)), "\n")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).when(F.col("_kept").isNull(), F.lit("")).otherwise(rest)
-    return rows.withColumn("text", text).drop("_id", "_kept", "_lines")
+    counts = {c: F.col(c) for c in ("n_lines", "n_removed")}
+    return unpacked(_cleaned(docs, percent), docs.columns, {"text": F.col("text")}, counts)
 
 
 def line_dedup_report(spark, sf_dir: str) -> DataFrame:
@@ -109,5 +130,6 @@ def line_dedup_report(spark, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """docs without repeated lines; documents that lose all their lines go."""
-    rest = dedup_lines(docs).where("n_removed = 0 or n_removed < n_lines").drop("n_lines", "n_removed")
-    return rest.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rest
+    rest = _cleaned(docs, 80).where("n_removed = 0 or n_removed < n_lines")
+    text = F.col("text")
+    return unpacked(rest, docs.columns, {"text": text, "n_chars": F.length(text).cast("long")}, {})

@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinstore.llm.tables import saved
+from twinstore.llm.tables import packed, saved, unpacked
 
 MAX_REPEATS = 3
 SLICES = 4096
 """Documents of a source are numbered in this many slices, so that no task sorts a whole source."""
 WORD = r"[^\x20\x09-\x0D]+"
-SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -113,23 +112,20 @@ def _shares(docs: DataFrame) -> DataFrame:
 
 
 def training_order(docs: DataFrame) -> DataFrame:
-    """The mixed documents in training order, one row per copy.
+    """The mixed documents in training order, one row per copy, all texts whole.
 
-    Keeps the columns of docs and adds copy (1 to MAX_REPEATS), copy_words (how
-    many of its words the copy gives) and copy_position.  Further copies of a
+    Keeps the columns of docs and adds copy (1 to MAX_REPEATS) and copy_position; if docs
+    has such columns, the new ones are called copy_ and copy_position_.  Further copies of a
     document come after one more full pass over its source each, at the time
-    at which the source's demand reaches them.  The one copy of a
-    source that is cut short holds its first words, with the white space between them.
+    at which the source's demand reaches them.  The document at which a source meets its target
+    is given once more if at least half of it is wanted.
     """
     plan = saved(_shares(docs).select("doc_id", "size", "taken", "share", "pass_share", "drift"), "mixing_plan").where("taken > 0")
-    number = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("copy")
-    copies = plan.select(F.col("doc_id").alias("_id"), "size", "taken", "share", "pass_share", "drift", number)
-    words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))
-    copies = copies.select("_id", "size", "copy", words.alias("copy_words"), _place(F.col("copy")).alias("copy_position"))
-    rows = docs.join(copies, docs["doc_id"] == copies["_id"])
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)), F.lit(1), F.col("copy_words").cast("int")), "")
-    text = F.when(F.col("copy_words") < F.col("size"), first_words).otherwise(F.col("text"))
-    return rows.withColumn("text", text).drop("_id", "size").orderBy("copy_position", "doc_id", "copy")
+    number = F.explode(F.sequence(F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))).alias("copy")
+    copies = plan.where("2 * taken >= size").select(F.col("doc_id").alias("id"), "share", "pass_share", "drift", number)
+    copies = copies.select("id", "copy", _place(F.col("copy")).alias("position"))
+    rows = docs.select(packed(docs), F.col("doc_id").cast("long").alias("id")).join(copies, "id").orderBy("position", "id", "copy")
+    return unpacked(rows, docs.columns, {}, {"copy": F.col("copy"), "copy_position": F.col("position")})
 
 
 def mixing_report(spark, sf_dir: str) -> DataFrame:

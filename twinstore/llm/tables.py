@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from twinstore.session import work_dir
 
@@ -19,3 +20,19 @@ def saved(df: DataFrame, name: str, large: bool = False) -> DataFrame:
     if large:
         spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
+
+
+def packed(docs: DataFrame) -> Column:
+    """All columns of docs as one struct, row, so that no name clashes with those an operator adds."""
+    return F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row")
+
+
+def unpacked(rows: DataFrame, columns: list[str], replaced: dict[str, Column], added: dict[str, Column]) -> DataFrame:
+    """The packed columns, some replaced, and added ones; an added name that is taken gets underscores behind it."""
+    out = [replaced.get(c, F.col(f"row.`{c}`")).alias(c) for c in columns]
+    taken = {c.lower() for c in columns}
+    for name, value in added.items():
+        while name.lower() in taken:
+            name += "_"
+        out.append(value.alias(name))
+    return rows.select(*out)
