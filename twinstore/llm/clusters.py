@@ -58,10 +58,14 @@ def _merge(found: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def overlap_at_least(pairs: DataFrame, items: DataFrame, percent: int, shingles: Callable[[Column], Column]) -> DataFrame:
-    """Pairs (a, b, total) whose shingle sets, of total size together, meet 100 * intersection >= percent * union."""
+    """Pairs (a, b, total) whose shingle sets, of total size together, meet 100 * intersection >= percent * union.
+
+    Both items join one after the other, so that only one shuffle of all items lies on disk at a time.
+    """
     both = F.size(F.array_intersect(shingles(F.col("item_a")), shingles(F.col("item_b"))))
+    half = pairs.join(items.select(F.col("id").alias("a"), F.col("item").alias("item_a")), "a")
     return (
-        pairs.join(items.select(F.col("id").alias("a"), F.col("item").alias("item_a")), "a")
+        saved(half, "half_pairs", large=True)
         .join(items.select(F.col("id").alias("b"), F.col("item").alias("item_b")), "b")
         .where((100 + percent) * both >= percent * F.col("total"))
         .select("a", "b")

@@ -89,8 +89,8 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     shared = reduce(DataFrame.unionByName, parts)
     candidates = distinct.join(shared.select("id").distinct(), "id", "left_semi").select("id", "doc_id", "hash")
     candidates = saved(candidates, "candidate_lines")
-    texts = lines.join(candidates, ["doc_id", "hash"]).dropDuplicates(["id"]).select("id", F.col("line").alias("item"))
-    found = link(shared, saved(texts, "line_texts", large=True), percent, shingles)
+    texts = lines.join(candidates, ["doc_id", "hash"]).groupBy("doc_id", "hash").agg(F.min("id").alias("id"), F.min("line").alias("item"))
+    found = link(shared, saved(texts.select("id", "item"), "line_texts", large=True), percent, shingles)
     first = distinct.join(found, "id", "left").groupBy(F.coalesce("component", "id")).agg(F.min(F.struct("doc_id", "hash")).alias("first"))
     return first.select("first.*")
 
