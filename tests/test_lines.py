@@ -2,6 +2,11 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from twinstore.functions.codecs import json_to_rows
 from twinstore.functions.lines import (
     parse_document_lines,
     parse_rating_lines,
@@ -9,7 +14,6 @@ from twinstore.functions.lines import (
     unknown_fields,
 )
 from twinstore.plans.tutorial import current_users, parse_user_records
-from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
 
@@ -138,3 +142,22 @@ def test_json_codec_round_trips_instants_in_any_session_zone(spark, zone):
     text = df.select(rows_to_json(df).alias("j"))
     assert text.first()["j"] == '{"t":"2024-03-10T01:02:03.123456Z","d":"2024-03-10"}'
     assert json_to_rows(text, "j", schema).collect() == df.collect()
+
+
+def test_only_whole_json_values_count(spark):
+    good = ['{"_id":"a"}', ' {"_id":"b", "date":"2020-01-01T10:00+0200"} ', '{"_id":"c","date":"2020-01-01T10:00:00.5+02"}', '{"_id":"],["}']
+    bad = ['{"_id":"a"},{"_id":"b"}', '{"_id":"a"} {"_id":"b"}', '{"_id":"a"}}', '{"_id":"a"},1] {}', '[{"_id":"a"}]', '{"_id":"a"', "{}]"]
+    lines = spark.createDataFrame([(i, "f", t) for i, t in enumerate(good + bad)], "line_no long, file string, value string")
+    got = [r.status for r in parse_document_lines(lines).orderBy("line_no").collect()]
+    assert got == ["valid"] * len(good) + ["invalid"] * len(bad)
+    dates = parse_document_lines(lines).where("date is not null").selectExpr("unix_millis(date) as t").collect()
+    assert sorted(r.t - 1577865600000 for r in dates) == [0, 500]
+    odd = spark.createDataFrame([('{"x":1},{"y":2}',), ('{"x":1,"x":2}',)], "value string")
+    assert [r[0] for r in odd.select(unknown_fields(F.col("value"))).collect()] == [None, ["x"]]
+
+
+@pytest.mark.parametrize("text", ['[{"a":1}],[{"a":2}]', '[{"a":1}] junk', '{"a":1},{"a":2}'])
+def test_strict_json_fails_on_anything_behind_the_first_value(spark, text):
+    rows = spark.createDataFrame([(text,)], "j string")
+    with pytest.raises(Exception, match="not one JSON value"):
+        json_to_rows(rows, "j", T.StructType([T.StructField("a", T.LongType())])).collect()

@@ -63,6 +63,17 @@ def with_header_per_partition(lines: DataFrame, header: str) -> DataFrame:
     return lines.select(F.when(row == 0, F.concat(F.lit(header + "\n"), "value")).otherwise(F.col("value")).alias("value"))
 
 
+def one_json_value(text: Column) -> Column:
+    """True for text that is exactly one JSON value, with nothing before or behind it.
+
+    JSON functions read the first value and ignore what follows.  As one item of
+    two in an array, on either side, the text is counted whole.
+    """
+    before = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    behind = F.json_array_length(F.concat(F.lit("[0,"), text, F.lit("]")))
+    return F.coalesce((before == 2) & (behind == 2), F.lit(False))
+
+
 def json_to_rows(df: DataFrame, column: str, schema: T.StructType, strict: bool = True) -> DataFrame:
     """Records from a JSON text column holding one object or an array of objects per row.
 
@@ -73,7 +84,7 @@ def json_to_rows(df: DataFrame, column: str, schema: T.StructType, strict: bool
     text = F.btrim(F.col(column), F.lit(WHITE_SPACE))
     as_array = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     if strict:
-        several = ~text.startswith("[") & (text != "") & F.try_parse_json(text).isNull()
+        several = (text != "") & ~one_json_value(text)
         text_error = F.raise_error(F.concat(F.lit("not one JSON value: "), F.substring(text, 1, 200))).cast("string")
         as_array = F.when(several, text_error).otherwise(as_array)
     options = {"timestampFormat": FULL_INSTANT_FORMAT, "timeZone": "UTC"}

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from twinstore.functions.codecs import WHITE_SPACE
+from twinstore.functions.codecs import WHITE_SPACE, one_json_value
 from twinstore.functions.dates import date_to_utc_instant
 from twinstore.records import DOCUMENT, READINGS, TABLE_CSV_HEADER, RATING_FILE_HEADER
 
@@ -20,8 +20,8 @@ INTEGER = r"^[+-]?[0-9]+\z"
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# Instant text with an offset or Z, optionally with a fraction (longer ones are cut to 6 digits first).
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# Instant text with an offset or Z, optionally with seconds and a fraction (longer ones are cut to 6 digits first).
+ISO_INSTANT = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSS]]XXX"
 NUMERIC_JSON_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 DOCUMENT_FIELDS = DOCUMENT.fieldNames()
@@ -42,11 +42,13 @@ def day_or_null(text: Column) -> Column:
 
 
 def instant_text(text: Column) -> Column:
-    """ISO-8601 instant with offset or Z, or yyyy-MM-dd meaning UTC midnight; else null.
+    """ISO-8601 instant with offset (+hh:mm, +hhmm or +hh) or Z, or yyyy-MM-dd meaning UTC midnight; else null.
 
-    Digits of a second beyond the sixth are cut off.
+    Seconds may be left out.  Digits of a second beyond the sixth are cut off.
     """
     to_the_microsecond = F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+", "$1")
+    whole_hours = F.regexp_replace(to_the_microsecond, r"(T.*[+-][0-9]{2})\z", "$1:00")
+    to_the_microsecond = F.regexp_replace(whole_hours, r"(T.*[+-][0-9]{2})([0-9]{2})\z", "$1:$2")
     return F.coalesce(
         F.try_to_timestamp(to_the_microsecond, F.lit(ISO_INSTANT)),
         F.when(text.rlike(ISO_DAY), date_to_utc_instant(F.try_to_date(text, "yyyy-MM-dd"))),
@@ -67,9 +69,7 @@ def _json_type(v: Column, field: str) -> Column:
 def object_keys(value: Column) -> Column:
     """Top-level field names of a line holding exactly one JSON object, else null."""
     t = F.btrim(value, F.lit(WHITE_SPACE))
-    v = F.try_parse_json(t)
-    is_object = t.startswith("{") & t.endswith("}") & F.schema_of_variant(v).startswith("OBJECT")
-    return F.when(is_object, F.json_object_keys(t))
+    return F.when(t.startswith("{") & one_json_value(t), F.json_object_keys(t))
 
 
 def unknown_fields(value: Column, declared: list[str] = DOCUMENT_FIELDS) -> Column:
@@ -117,7 +117,7 @@ def parse_document_lines(lines: DataFrame) -> DataFrame:
     ty = {f: F.col(f"_type_{f}") for f in DOCUMENT_FIELDS}
     text = F.col("_s")
     t = F.col("_t")
-    structural = t.startswith("{") & t.endswith("}") & F.col("_top").startswith("OBJECT") & (F.col("_n_unknown") == 0)
+    structural = t.startswith("{") & F.col("_top").startswith("OBJECT") & (F.col("_n_unknown") == 0) & one_json_value(t)
     oid_type, date_type = "OBJECT<`$oid`: STRING>", "OBJECT<`$date`: STRING>"
     id_ok = _absent(ty["_id"]) | (ty["_id"] == "STRING") | (ty["_id"] == oid_type)
     st_ok = _absent(ty["station"]) | (ty["station"] == "STRING")

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from twinstore.functions.codecs import WHITE_SPACE
 from twinstore.plans.inputs import decode_documents, documents, table_rows
 from twinstore.records import DAILY_PAYLOAD, KEY, PAYLOAD, READINGS
+from twinstore.session import work_dir
 from twinstore.sources.stores import scratch_collection
 
 MISSING = -999.9
@@ -60,6 +61,12 @@ def month_documents(rows: DataFrame) -> DataFrame:
     return current_rows(rows).groupBy("station", F.trunc("date", "month").alias("month")).agg(days.alias("days"))
 
 
+def store_month_documents(rows: DataFrame, collection, quarantine_path: str) -> None:
+    """Replace a collection with month documents; rows without a station or date go to quarantine_path, a new folder."""
+    rows.where("station is null or date is null").write.parquet(quarantine_path)
+    collection.overwrite(month_documents(rows))
+
+
 def monthly_anomalies(rows: DataFrame, first_year: int = 1991, last_year: int = 2020) -> DataFrame:
     """Mean temperature per station and month, and how far it lies from the station's normal.
 
@@ -90,7 +97,7 @@ def merge_stores_into_daily_series(spark: SparkSession, tables_dir: str) -> Data
 def bucket_readings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table written as a collection of monthly documents; the collection read back."""
     target = scratch_collection(spark, "monthly-readings", MONTH_DOCUMENT)
-    target.overwrite(month_documents(table_rows(spark, tables_dir)))
+    store_month_documents(table_rows(spark, tables_dir), target, work_dir(spark, "rows-without-key"))
     return target.read(spark).drop("_id")
 
 

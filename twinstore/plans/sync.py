@@ -50,9 +50,7 @@ def sync_table_to_collection(
     spark = rows.sparkSession
     resumed = pending.finish(spark, collection)
     missing = missing_rows_for_collection(rows, collection.read(spark), keys, shift_days)
-    folder = pending.stage(collection, to_documents(missing))
-    report = collection.insert_with_ids(pending.staged(spark, folder))
-    pending.close(spark, folder)
+    report = pending.insert(collection, to_documents(missing))
     return WriteReport(resumed + report.rows, report.target)
 
 
@@ -69,8 +67,16 @@ def sync_collection_to_table(
 
 
 def sync_rows(source: DataFrame, target, keys: list[str]) -> WriteReport:
-    """Append to a store the source rows (all copies) whose composite key it lacks."""
+    """Append to a store the source rows (all copies) whose composite key it lacks.
+
+    An interrupted insert into a collection is finished first, as in sync_table_to_collection.
+    """
     spark = source.sparkSession
+    if hasattr(target, "pending_folder"):
+        resumed = pending.finish(spark, target)
+        missing = missing_by_key(source, target.read(spark).select(*keys), keys)
+        report = pending.insert(target, missing)
+        return WriteReport(resumed + report.rows, report.target)
     staged = missing_by_key(source, target.read(spark).select(*keys), keys).checkpoint(eager=True)
     return target.append(staged, keys=keys)
 
@@ -79,7 +85,7 @@ def insert_missing_ids(source: DataFrame, collection, id_column: str = "_id", or
     """Insert documents whose `_id` the collection lacks; of several with one `_id`, the latest.
 
     Existing documents are never changed and `_id` stays unique, so a
-    rerun inserts nothing.
+    rerun inserts nothing.  Documents without an `_id` are left out.
     """
     spark = source.sparkSession
     fields = [c for c in source.columns if c not in (id_column, order_column)]
@@ -94,6 +100,18 @@ def insert_missing_ids(source: DataFrame, collection, id_column: str = "_id", or
     return collection.insert_with_ids(staged)
 
 
+def restore_from_export(parsed: DataFrame, collection, quarantine_path: str) -> WriteReport:
+    """Insert the documents of parsed export lines that a collection has lost.
+
+    Invalid lines, and valid ones without an `_id`, which cannot be matched, are written to
+    quarantine_path, a new folder, with line_no, file, text and reason.
+    """
+    valid, unnamed = F.col("status") == "valid", F.col(collection.id_column).isNull()
+    reason = F.when(F.col("status") == "invalid", "invalid").when(valid & unnamed, "no id").alias("reason")
+    parsed.select("line_no", "file", "value", reason).where("reason is not null").write.parquet(quarantine_path)
+    return insert_missing_ids(parsed.where(valid & ~unnamed).select("line_no", *collection.columns), collection)
+
+
 def sync_preview(table: DataFrame, docs: DataFrame, keys: list[str] = KEY) -> DataFrame:
     """Rows and distinct keys each sync direction would write, computed without writing.
 

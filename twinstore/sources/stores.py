@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from twinstore.functions.codecs import FULL_INSTANT_FORMAT
+from twinstore.operators.diff import multiset_excess
 from twinstore.operators.slices import slice_predicates
 from twinstore.records import DAILY_TEMPERATURE, DOCUMENT
 from twinstore.session import checkpoint_root, path_exists, pending_root
+from twinstore.sources import pending
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,19 @@ class ParquetTable:
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
 
+    def _replacement_root(self) -> str:
+        return self.path.rstrip("/") + "-replacement"
+
+    def _finish_replacement(self, spark: SparkSession) -> None:
+        """Replace the files by what a put wrote down beside them, if it has not been done yet."""
+        for folder in pending.unfinished(spark, self._replacement_root()):
+            self._writer(pending.staged(spark, folder), "overwrite").json(self.path)
+            pending.close(spark, folder)
+
     def read(self, spark: SparkSession) -> DataFrame:
+        """All documents; after a replacement that stopped part way, the new ones as they were written down."""
+        if unfinished := pending.unfinished(spark, self._replacement_root()):
+            return pending.staged(spark, unfinished[-1])
         if not self.exists(spark):
             return spark.createDataFrame([], self.schema)
         return (
@@ -231,6 +245,29 @@ class JdbcTable:
     def append(self, df: DataFrame, keys: list[str] | None = None) -> WriteReport:
         return self._write(df, "append", keys)
 
+    def append_batch(self, df: DataFrame, batch_id: int, writer: str) -> WriteReport:
+        """Append one streaming micro-batch at most once, keyed by writer and batch id.
+
+        The batch and the table's largest id are written down first.  A repeated
+        batch adds only the rows that are not among those with larger ids, so
+        nothing else may append to the table meanwhile.
+        """
+        spark = df.sparkSession
+        folder = f"{pending_root(spark)}/pending-{self.table}/batch-{writer}-{batch_id:010d}"
+        if pending.is_closed(spark, folder):
+            return WriteReport(0, self.table)
+        payload = [c for c in self.columns if c != self.id_column]
+        if not path_exists(spark, f"{folder}/documents/_SUCCESS"):
+            top = self.id_bounds(spark, self.id_column)[1] or 0
+            df.select(*payload, F.lit(top).cast("long").alias("_top")).write.mode("overwrite").parquet(f"{folder}/documents")
+        staged = pending.staged(spark, folder)
+        top = staged.agg(F.max("_top")).first()[0] or 0
+        written = self.read(spark).where(F.col(self.id_column) > top)
+        rest = multiset_excess(staged, written, payload, "_copies").withColumn("_copy", F.explode(F.expr("sequence(1, _copies)")))
+        report = self.append(rest.select(*payload).checkpoint(eager=True))
+        pending.close(spark, folder)
+        return report
+
     def overwrite(self, df: DataFrame) -> WriteReport:
         """Replace the table's rows; the table itself, with its id column and keys, stays."""
         return self._write(df, "overwrite")
@@ -256,7 +293,19 @@ class JsonLinesCollection:
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
 
+    def _replacement_root(self) -> str:
+        return self.path.rstrip("/") + "-replacement"
+
+    def _finish_replacement(self, spark: SparkSession) -> None:
+        """Replace the files by what a put wrote down beside them, if it has not been done yet."""
+        for folder in pending.unfinished(spark, self._replacement_root()):
+            self._writer(pending.staged(spark, folder), "overwrite").json(self.path)
+            pending.close(spark, folder)
+
     def read(self, spark: SparkSession) -> DataFrame:
+        """All documents; after a replacement that stopped part way, the new ones as they were written down."""
+        if unfinished := pending.unfinished(spark, self._replacement_root()):
+            return pending.staged(spark, unfinished[-1])
         if not self.exists(spark):
             return spark.createDataFrame([], self.schema)
         return (
@@ -296,6 +345,7 @@ class JsonLinesCollection:
 
         The whole append commits as one job, so `keys` needs no placement.
         """
+        self._finish_replacement(df.sparkSession)
         out = self.with_ids(df)
         n = _count_while_writing(out, lambda d: self._writer(d, "append").json(self.path))
         return WriteReport(n, self.path)
@@ -307,6 +357,7 @@ class JsonLinesCollection:
         staged with a reliable checkpoint first, because the overwrite removes
         the files they would be read from.  Otherwise they stream straight in.
         """
+        self._finish_replacement(df.sparkSession)
         out = self.with_ids(df)
         if reads_path(df, self.path):
             out = out.checkpoint(eager=True)
@@ -315,6 +366,7 @@ class JsonLinesCollection:
 
     def insert_with_ids(self, df: DataFrame) -> WriteReport:
         """Insert documents that already carry their `_id`."""
+        self._finish_replacement(df.sparkSession)
         out = df.select(*[F.col(c).cast(self.schema[c].dataType).alias(c) for c in self.columns if c in df.columns])
         n = _count_while_writing(out, lambda d: self._writer(d, "append").json(self.path))
         return WriteReport(n, self.path)
@@ -323,11 +375,16 @@ class JsonLinesCollection:
         """Insert documents that carry their `_id`, in place of those with the same one.
 
         df must be staged already.  Files cannot change in place, so the whole
-        collection is staged and written anew.
+        new collection is written beside the old one first; readers take it from
+        there until the files are replaced.
         """
+        spark = df.sparkSession
         new = df.select(*[F.col(c).cast(self.schema[c].dataType).alias(c) for c in self.columns])
-        others = self.read(df.sparkSession).join(new.select(self.id_column), self.id_column, "left_anti")
-        self._writer(others.select(*self.columns).unionByName(new).checkpoint(eager=True), "overwrite").json(self.path)
+        self._finish_replacement(spark)
+        others = self.read(spark).join(new.select(self.id_column), self.id_column, "left_anti")
+        folder = f"{self._replacement_root()}/{uuid.uuid4().hex}"
+        others.select(*self.columns).unionByName(new).write.parquet(f"{folder}/documents")
+        self._finish_replacement(spark)
         return WriteReport(df.count(), self.path)
 
     def append_batch(self, df: DataFrame, batch_id: int, writer: str) -> WriteReport:
@@ -336,6 +393,7 @@ class JsonLinesCollection:
         folder = f"{self.path}/batch-{writer}-{batch_id:010d}"
         if path_exists(spark, f"{folder}/_SUCCESS"):
             return WriteReport(0, folder)
+        self._finish_replacement(spark)
         out = self.with_ids(df)
         n = _count_while_writing(out, lambda d: self._writer(d, "overwrite").json(folder))
         return WriteReport(n, folder)
@@ -404,6 +462,10 @@ class MongoCollection:
         """Insert documents that carry their `_id`; the connector replaces those with the same one."""
         return self.insert_with_ids(df)
 
+    def append_batch(self, df: DataFrame, batch_id: int, writer: str) -> WriteReport:
+        """Insert one streaming micro-batch at most once, keyed by writer and batch id."""
+        return WriteReport(pending.insert_batch(self, df, batch_id, writer), f"{self.database}.{self.collection}")
+
     def insert_with_ids(self, df: DataFrame) -> WriteReport:
         n = _count_while_writing(df, lambda d: d.write.format("mongodb").options(**self._opts()).mode("append").save())
         return WriteReport(n, f"{self.database}.{self.collection}")
