@@ -86,8 +86,45 @@ def with_dense_ids(staged: DataFrame, first_id: int, id_column: str, columns: li
     return numbered.select(*columns), running - first_id
 
 
+class FolderStore:
+    """A store kept as the files of one folder.
+
+    Files cannot change in place, so a change writes the whole new content beside
+    the old one first; readers take it from there until the files are replaced.
+    """
+
+    def exists(self, spark: SparkSession) -> bool:
+        return path_exists(spark, self.path)
+
+    def _replacement_root(self) -> str:
+        return self.path.rstrip("/") + "-replacement"
+
+    def _finish_replacement(self, spark: SparkSession) -> None:
+        """Replace the files by what a change wrote down beside them, if it has not been done yet."""
+        for folder in pending.unfinished(spark, self._replacement_root()):
+            self._replace_files(pending.staged(spark, folder))
+            pending.close(spark, folder)
+
+    def change(self, rows: DataFrame, removed: DataFrame | None = None) -> WriteReport:
+        """Write rows that carry their id, in place of those with the same one, and delete the ids in removed.
+
+        Both must be staged already.
+        """
+        spark = rows.sparkSession
+        new = rows.select(*[F.col(c).cast(self.schema[c].dataType).alias(c) for c in self.columns])
+        self._finish_replacement(spark)
+        gone = new.select(self.id_column)
+        if removed is not None:
+            gone = gone.unionByName(removed.select(self.id_column))
+        others = self.read(spark).join(gone, self.id_column, "left_anti")
+        folder = f"{self._replacement_root()}/{uuid.uuid4().hex}"
+        others.select(*self.columns).unionByName(new).write.parquet(f"{folder}/documents")
+        self._finish_replacement(spark)
+        return WriteReport(rows.count(), self.path)
+
+
 @dataclass(frozen=True)
-class ParquetTable:
+class ParquetTable(FolderStore):
     """A relational table kept as a folder of Parquet files.
 
     Appended rows get consecutive ids above the largest id already held,
@@ -102,20 +139,8 @@ class ParquetTable:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
-    def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
-
-    def _replacement_root(self) -> str:
-        return self.path.rstrip("/") + "-replacement"
-
-    def _finish_replacement(self, spark: SparkSession) -> None:
-        """Replace the files by what a put wrote down beside them, if it has not been done yet."""
-        for folder in pending.unfinished(spark, self._replacement_root()):
-            self._writer(pending.staged(spark, folder), "overwrite").json(self.path)
-            pending.close(spark, folder)
-
     def read(self, spark: SparkSession) -> DataFrame:
-        """All documents; after a replacement that stopped part way, the new ones as they were written down."""
+        """All rows; after a change that stopped part way, the new ones as they were written down."""
         if unfinished := pending.unfinished(spark, self._replacement_root()):
             return pending.staged(spark, unfinished[-1])
         if not self.exists(spark):
@@ -126,6 +151,13 @@ class ParquetTable:
             .parquet(self.path)
         )
 
+    def _replace_files(self, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(self.path)
+
+    def with_ids(self, df: DataFrame) -> DataFrame:
+        """The rows, staged and numbered above the largest id."""
+        return self._with_ids(df)[0]
+
     def _with_ids(self, df: DataFrame) -> tuple[DataFrame, int]:
         spark = df.sparkSession
         payload = [c for c in self.columns if c != self.id_column]
@@ -141,12 +173,14 @@ class ParquetTable:
         The whole append commits as one job, so rows of a key are written
         together or not at all and `keys` needs no special placement.
         """
+        self._finish_replacement(df.sparkSession)
         out, n = self._with_ids(df)
         out.write.mode("append").parquet(self.path)
         return WriteReport(n, self.path)
 
     def overwrite(self, df: DataFrame) -> WriteReport:
         """Replace the table's rows, numbering the new rows from 1."""
+        self._finish_replacement(df.sparkSession)
         payload = [c for c in self.columns if c != self.id_column]
         staged = df.select(*payload).checkpoint(eager=True)
         if self.id_column is None:
@@ -162,6 +196,7 @@ class ParquetTable:
         folder = f"{self.path}/batch-{writer}-{batch_id:010d}"
         if path_exists(spark, f"{folder}/_SUCCESS"):
             return WriteReport(0, folder)
+        self._finish_replacement(spark)
         if self.id_column is None or self.id_column in df.columns:
             out = df.select(*self.columns)
             out.write.mode("overwrite").parquet(folder)
@@ -274,7 +309,7 @@ class JdbcTable:
 
 
 @dataclass(frozen=True)
-class JsonLinesCollection:
+class JsonLinesCollection(FolderStore):
     """A document collection kept as a folder of JSON Lines files.
 
     Instants are written as UTC text to the microsecond and read back as
@@ -290,18 +325,6 @@ class JsonLinesCollection:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
-    def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
-
-    def _replacement_root(self) -> str:
-        return self.path.rstrip("/") + "-replacement"
-
-    def _finish_replacement(self, spark: SparkSession) -> None:
-        """Replace the files by what a put wrote down beside them, if it has not been done yet."""
-        for folder in pending.unfinished(spark, self._replacement_root()):
-            self._writer(pending.staged(spark, folder), "overwrite").json(self.path)
-            pending.close(spark, folder)
-
     def read(self, spark: SparkSession) -> DataFrame:
         """All documents; after a replacement that stopped part way, the new ones as they were written down."""
         if unfinished := pending.unfinished(spark, self._replacement_root()):
@@ -316,6 +339,9 @@ class JsonLinesCollection:
             .json(self.path)
         )
 
+    def _replace_files(self, docs: DataFrame) -> None:
+        self._writer(docs, "overwrite").json(self.path)
+
     def pending_folder(self, spark: SparkSession) -> str:
         """Where inserts into this collection are written down first."""
         return self.path.rstrip("/") + "-pending"
@@ -372,20 +398,8 @@ class JsonLinesCollection:
         return WriteReport(n, self.path)
 
     def put(self, df: DataFrame) -> WriteReport:
-        """Insert documents that carry their `_id`, in place of those with the same one.
-
-        df must be staged already.  Files cannot change in place, so the whole
-        new collection is written beside the old one first; readers take it from
-        there until the files are replaced.
-        """
-        spark = df.sparkSession
-        new = df.select(*[F.col(c).cast(self.schema[c].dataType).alias(c) for c in self.columns])
-        self._finish_replacement(spark)
-        others = self.read(spark).join(new.select(self.id_column), self.id_column, "left_anti")
-        folder = f"{self._replacement_root()}/{uuid.uuid4().hex}"
-        others.select(*self.columns).unionByName(new).write.parquet(f"{folder}/documents")
-        self._finish_replacement(spark)
-        return WriteReport(df.count(), self.path)
+        """Insert staged documents that carry their `_id`, in place of those with the same one."""
+        return self.change(df)
 
     def append_batch(self, df: DataFrame, batch_id: int, writer: str) -> WriteReport:
         """Append one streaming micro-batch at most once, keyed by writer and batch id."""
