@@ -1,10 +1,14 @@
-"""Passages that repeat across documents, found by the hashes of their words.
+"""Passages that repeat across documents, by a sparse suffix array.
 
-A passage repeats if every run of MIN_WORDS words in it does.  Hashing all runs
-of all documents would be costly, so runs are first represented by positions
-chosen by content: the smallest hash of SHINGLE words in the first WINDOW
-positions of a run.  Equal runs choose the same position, so only runs whose
-START words from there on occur twice are hashed whole and counted.
+Suffixes are kept only at positions chosen by content: the smallest hash of
+SHINGLE words in every window of WINDOW positions.  A repeated passage of
+MIN_WORDS words has such a position among its first ones in every copy, so its
+copies' suffixes start alike there and become neighbours when sorted.
+Neighbours are compared, and matches extended to the right and to the left.
+
+Between two whole copies others can be sorted that share only a part.  Where more than two
+suffixes start alike and go on differently, their surroundings are therefore
+also compared at every depth.
 """
 
 from __future__ import annotations
@@ -13,92 +17,219 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinstore.llm import words
-from twinstore.llm.tables import saved
+from twinstore.llm.tables import packed, saved, unpacked
 
 MIN_WORDS = 50
 SHINGLE = 5
 WINDOW = 20
 START = MIN_WORDS - WINDOW
-"""Words of a run that follow its chosen position at least."""
+"""Words that the copies of a passage share from its first kept position on."""
+
+_SUFFIX = "doc_id long, start_hash long, at long, n_left int, n_right int, left binary, right binary"
+_MATCH = "doc_id long, first_word long, n_words long, other_doc_id long, is_copy boolean"
+_NEIGHBOURS = f"{_MATCH}, suffix_{_SUFFIX}"
 
 
-def chosen_positions(w: words.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every run of MIN_WORDS words of one text: its first word, its chosen position and its text."""
+def kept_positions(w: words.Words) -> np.ndarray:
+    """Word positions with the smallest shingle hash of some window of WINDOW shingles of one text."""
     runs = words.shingles(w, SHINGLE)
-    whole = np.maximum(np.diff(w.first) - MIN_WORDS + 1, 0)
-    text = np.repeat(np.arange(len(whole)), whole)
-    if not len(text):
-        return text, text, text
-    offset = np.arange(len(text)) - np.repeat(np.cumsum(whole) - whole, whole)
-    start = runs.first[text] + offset
-    chosen = np.lib.stride_tricks.sliding_window_view(runs.hashes, WINDOW)[start].argmin(1)
-    return w.first[text] + offset, w.first[text] + offset + chosen, text
-
-
-def _start_hashes(w: words.Words, at: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Hashes of the START words from each position on."""
+    n = len(runs.hashes) - WINDOW + 1
+    if n <= 0:
+        return np.empty(0, np.int64)
+    windows = np.lib.stride_tricks.sliding_window_view(runs.hashes, WINDOW)
+    text = runs.text
+    starts = np.flatnonzero(text[:n] == text[WINDOW - 1 :])
+    chosen = np.unique(starts + windows[starts].argmin(1))
+    return chosen - runs.first[text[chosen]] + w.first[text[chosen]]
+
+
+def _starts(w: words.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Kept positions with START words after them, their texts and the hashes of those words."""
+    at = kept_positions(w)
+    text = np.searchsorted(w.first, at, "right") - 1
+    enough = at + START <= w.first[text + 1]
+    at, text = at[enough], text[enough]
     runs = words.shingles(w, START)
-    return runs.hashes[at - w.first[text] + runs.first[text]]
+    return at, text, runs.hashes[at - w.first[text] + runs.first[text]]
 
 
-def _starts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every chosen position once."""
+def _start_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in words.blocks(batch.column(1)):
-            w = words.words(block)
-            _, at, text = chosen_positions(w)
-            at, first = np.unique(at, return_index=True)
-            text = text[first]
+            _, text, hashes = _starts(words.words(block))
             ids = batch.column(0)[block.first : block.last].take(pa.array(text))
-            yield pa.record_batch([ids, pa.array(_start_hashes(w, at, text).view(np.int64))], ["doc_id", "start_hash"])
+            yield pa.record_batch([ids, pa.array(hashes.view(np.int64))], ["doc_id", "start_hash"])
+
+
+def _context(w: words.Words, index: np.ndarray) -> pa.Array:
+    """Word hashes (4 bytes each) at WINDOW positions per row, as sortable binary."""
+    words_at = (w.hashes[np.clip(index, 0, len(w.hashes) - 1)] >> np.uint64(32)).astype(">u4")
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * WINDOW), len(index), [None, pa.py_buffer(words_at.tobytes())]).cast(pa.binary())
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of MIN_WORDS words whose start is in the row's list of common starts."""
+def _suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Suffixes whose start is in the row's list of common starts."""
+    steps = np.arange(WINDOW)
     for batch in batches:
         common = batch.column(2)
         for block in words.blocks(batch.column(1)):
             w = words.words(block)
-            first, at, text = chosen_positions(w)
+            at, text, hashes = _starts(w)
             lists = common[block.first : block.last]
             owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
             wanted = words.mix(lists.flatten().to_numpy().view(np.uint64) + owner.astype(np.uint64))
-            used = np.isin(words.mix(_start_hashes(w, at, text) + text.astype(np.uint64)), wanted)
-            first, text = first[used], text[used]
-            runs = words.shingles(w, MIN_WORDS)
-            offset = first - w.first[text]
+            used = np.isin(words.mix(hashes + text.astype(np.uint64)), wanted)
+            at, text, hashes = at[used], text[used], hashes[used]
+            if not len(at):
+                continue
+            n_left = np.minimum(at - w.first[text], WINDOW)
+            n_right = np.minimum(w.first[text + 1] - at - START, WINDOW)
             ids = batch.column(0)[block.first : block.last].take(pa.array(text))
-            yield pa.record_batch([ids, pa.array(offset), pa.array(runs.hashes[runs.first[text] + offset].view(np.int64))], ["doc_id", "first_word", "run"])
+            columns = [ids, pa.array(hashes.view(np.int64)), pa.array(at - w.first[text]), pa.array(n_left.astype(np.int32)), pa.array(n_right.astype(np.int32))]
+            columns += [_context(w, at[:, None] - 1 - steps), _context(w, at[:, None] + START + steps)]
+            yield pa.record_batch(columns, [c.split()[0] for c in _SUFFIX.split(", ")])
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
-    """Word ranges of documents that also occur elsewhere, MIN_WORDS words or longer.
+def _matched(a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Length of the common beginning of each pair of rows, most at the longest."""
+    differ = np.hstack([a != b, np.ones((len(a), 1), bool)])
+    return np.minimum(differ.argmax(1), most)
 
-    docs has doc_id (unique, not null) and text; A-Z read as a-z.  Null, empty
-    and short texts hold no passage.  A repeat inside one document counts too.
-    Returns doc_id, first_word, n_words and other_doc_id, a document that shares
-    (part of) the range; overlapping matches are joined into one range.
+
+def _output(matches: list[pa.Array] | None, edge: pa.RecordBatch | None) -> pa.RecordBatch:
+    """One table for two kinds of rows: matched ranges, and suffixes at a partition's edge."""
+    n = len(matches[0]) if matches else len(edge)
+    matches = matches or [*[pa.nulls(n, pa.int64())] * 4, pa.nulls(n, pa.bool_())]
+    columns = edge.columns if edge else [pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())]
+    return pa.record_batch([*matches, *columns], [c.split()[0] for c in _NEIGHBOURS.split(", ")])
+
+
+def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each sorted suffix with the one before it; both get the matched range.
+
+    The first and the last suffix are returned too: their other neighbours lie in other partitions.
+    """
+    previous = None
+    for batch in batches:
+        if previous is not None:
+            batch = pa.Table.from_batches([previous, batch]).combine_chunks().to_batches()[0]
+        elif len(batch):
+            yield _output(None, batch.slice(0, 1))
+        n = len(batch)
+        if not n:
+            continue
+        previous = batch.slice(n - 1)
+        doc, start, at, n_left, n_right = (batch.column(k).to_numpy() for k in range(5))
+        left, right = (np.array(batch.column(k).to_pylist(), f"S{4 * WINDOW}") for k in (5, 6))
+        left, right = (np.frombuffer(x.tobytes(), np.uint32).reshape(n, WINDOW) for x in (left, right))
+        before = _matched(left[1:], left[:-1], np.minimum(n_left[1:], n_left[:-1]))
+        after = _matched(right[1:], right[:-1], np.minimum(n_right[1:], n_right[:-1]))
+        hit = np.flatnonzero((start[1:] == start[:-1]) & (before + START + after >= MIN_WORDS))
+        size = (before + START + after)[hit]
+        one, other = hit + 1, hit
+        later = (doc[one] > doc[other]) | ((doc[one] == doc[other]) & (at[one] > at[other]))
+        matches = [(doc[one], doc[other]), (at[one] - before[hit], at[other] - before[hit]), (size, size), (doc[other], doc[one]), (later, ~later)]
+        yield _output([pa.array(np.concatenate(m)) for m in matches], None)
+    if previous is not None:
+        yield _output(None, previous)
+
+
+def _sorted_neighbours(suffixes: DataFrame) -> DataFrame:
+    """Matched ranges of suffixes that are neighbours in sorted order."""
+    keys = ["start_hash", "right", "left", "doc_id", "at"]
+    ordered = suffixes.repartitionByRange(*keys).sortWithinPartitions(*keys).select(*suffixes.columns)
+    compared = saved(ordered.mapInArrow(_neighbours, _NEIGHBOURS), "neighbours", large=True)
+    edges = compared.where("start_hash is not null").select(F.col("suffix_doc_id").alias("doc_id"), *suffixes.columns[1:])
+    edges = edges.repartition(1).sortWithinPartitions(*keys).mapInArrow(_neighbours, _NEIGHBOURS)
+    return compared.unionByName(edges).where("n_words is not null").select("doc_id", "first_word", "n_words", "other_doc_id", "is_copy")
+
+
+def _hidden_matches(suffixes: DataFrame) -> DataFrame:
+    """Equal runs of MIN_WORDS words around suffixes that start alike but have unlike surroundings.
+
+    Two suffixes that start alike are neighbours, and so are those with equal surroundings.
     """
+    surroundings = F.xxhash64("left", "right", "n_left", "n_right")
+    starts = suffixes.groupBy("start_hash").agg(F.count("*").alias("n"), F.min(surroundings).alias("low"), F.max(surroundings).alias("high"))
+    mixed = saved(starts.where("n > 2 and low <> high").select("start_hash"), "mixed_starts")
+    depth = F.explode(F.sequence(F.greatest(F.lit(0), WINDOW - F.col("n_right")), F.col("n_left"))).alias("depth")
+    runs = suffixes.where(F.col("n_left") + F.col("n_right") >= WINDOW).join(mixed, "start_hash").select("*", depth)
+    run = F.xxhash64("start_hash", "depth", F.expr("substring(left, 1, 4 * depth)"), F.expr(f"substring(right, 1, 4 * ({WINDOW} - depth))"))
+    runs = saved(runs.select("doc_id", (F.col("at") - F.col("depth")).alias("first_word"), run.alias("run")), "runs", large=True)
+    place = F.col("doc_id").cast("decimal(20, 0)") * F.lit(1 << 32) + F.col("first_word")
+    counted = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min(place).alias("first_place"))
+    repeated = saved(counted.where("n > 1").drop("n"), "repeated_runs", large=True)
+    other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    return runs.join(repeated, "run").select("doc_id", "first_word", F.lit(MIN_WORDS).cast("long").alias("n_words"), other.alias("other_doc_id"), (place > F.col("first_place")).alias("is_copy"))
+
+
+def _matches(docs: DataFrame) -> DataFrame:
+    """Ranges of MIN_WORDS words or more with another place that has them; is_copy: that place comes earlier."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    starts = saved(texts.mapInArrow(_starts, "doc_id long, start_hash long"), "run_starts")
+    starts = saved(texts.mapInArrow(_start_hashes, "doc_id long, start_hash long"), "suffix_starts")
     common = saved(starts.groupBy("start_hash").agg(F.count("*").alias("n")).where("n > 1").select("start_hash"), "common_starts", large=True)
     of_docs = starts.join(common, "start_hash").groupBy("doc_id").agg(F.collect_set("start_hash").alias("starts"))
-    runs = texts.join(of_docs, "doc_id").select("doc_id", "text", "starts").mapInArrow(_runs, "doc_id long, first_word long, run long")
-    runs = saved(runs, "runs", large=True)
-    counted = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    repeated = saved(counted.where("n > 1").drop("n"), "repeated_runs", large=True)
-    other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other_doc_id")
-    matches = runs.join(repeated, "run").select("doc_id", "first_word", F.lit(MIN_WORDS).cast("long").alias("n_words"), other)
+    suffixes = saved(texts.join(of_docs, "doc_id").select("doc_id", "text", "starts").mapInArrow(_suffixes, _SUFFIX), "suffixes", large=True)
+    return _sorted_neighbours(suffixes).unionByName(_hidden_matches(suffixes))
+
+
+def _merged(matches: DataFrame, *more: Column) -> DataFrame:
+    """Overlapping and touching ranges of a document as one: doc_id, first_word, n_words and aggregates of the parts."""
     by_doc = Window.partitionBy("doc_id").orderBy("first_word", "n_words", "other_doc_id")
     reach = F.max(F.col("first_word") + F.col("n_words")).over(by_doc.rowsBetween(Window.unboundedPreceding, -1))
     island = F.sum((F.coalesce(reach, F.lit(-1)) < F.col("first_word")).cast("int")).over(by_doc.rowsBetween(Window.unboundedPreceding, 0))
-    merged = matches.withColumn("reach", reach).withColumn("island", island).groupBy("doc_id", "island")
     end = F.max(F.col("first_word") + F.col("n_words"))
-    return merged.agg(F.min("first_word").alias("first_word"), (end - F.min("first_word")).alias("n_words"), F.min("other_doc_id").alias("other_doc_id")).drop("island")
+    merged = matches.withColumn("reach", reach).withColumn("island", island).groupBy("doc_id", "island")
+    return merged.agg(F.min("first_word").alias("first_word"), (end - F.min("first_word")).alias("n_words"), *more).drop("island")
+
+
+def find_repeats(docs: DataFrame) -> DataFrame:
+    """Word ranges of documents that also occur elsewhere, MIN_WORDS words or longer.
+
+    docs has doc_id (unique, not null) and text; A-Z read as a-z.  Null, empty
+    and short texts hold no passage.  A repeat inside one document counts too.
+    Returns doc_id, first_word, n_words, other_doc_id, a document that shares
+    (part of) the range, and kept: no part of it occurs in an earlier place.
+    Overlapping matches are joined into one range.
+    """
+    return _merged(_matches(docs), F.min("other_doc_id").alias("other_doc_id"), (~F.bool_or("is_copy")).alias("kept"))
+
+
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the words of the row's ranges; each goes with the white space behind it."""
+    for batch in batches:
+        for block in words.blocks(batch.column(1)):
+            start, _ = words.spans(block, words.IS_SPACE[block.data])
+            first = np.searchsorted(start, block.offsets)
+            firsts, lasts = (batch.column(k)[block.first : block.last] for k in (2, 3))
+            text = np.repeat(np.arange(len(firsts)), firsts.value_lengths().to_numpy())
+            begin, end = (first[text] + part.flatten().to_numpy() for part in (firsts, lasts))
+            behind = np.where(end < first[text + 1], np.append(start, 0)[end], block.offsets[text + 1])
+            change = np.zeros(len(block.data) + 1, np.int64)
+            np.add.at(change, start[begin], 1)
+            np.add.at(change, behind, -1)
+            stays = np.cumsum(change)[:-1] == 0
+            offsets = np.concatenate([[0], np.cumsum(stays)])[block.offsets]
+            texts = pa.LargeStringArray.from_buffers(len(firsts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(block.data[stays]))
+            yield pa.record_batch([batch.column(0)[block.first : block.last], texts.cast(pa.string())], ["doc_id", "text"])
+
+
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """docs with every repeated passage left only where it occurs first, by doc_id and position.
+
+    All columns and rows stay; texts without a later copy are unchanged.
+    """
+    copies = _merged(_matches(docs).where("is_copy"))
+    ranges = copies.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", (F.col("first_word") + F.col("n_words")).alias("end")))).alias("r"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    shorter = texts.join(ranges, "doc_id").select("doc_id", "text", F.col("r.first_word").alias("first"), F.col("r.end").alias("last"))
+    shorter = saved(shorter.mapInArrow(_cut, "doc_id long, text string"), "shorter_texts").select(F.col("doc_id").alias("id"), F.col("text").alias("shorter"))
+    rows = docs.select(packed(docs)).join(shorter, F.col("row.doc_id") == F.col("id"), "left")
+    return unpacked(rows, docs.columns, {"text": F.coalesce("shorter", "row.text")}, {})
 
 
 def repeated_passage_report(spark, sf_dir: str) -> DataFrame:
