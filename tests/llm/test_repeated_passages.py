@@ -72,3 +72,15 @@ def test_only_words_of_later_copies_go(spark):
     left = {r.doc_id: (r.text or "").split() for r in repeated_passages.drop_repeats(docs(spark, texts)).collect()}
     assert [left[i] for i in range(len(texts))] == expected
     assert left[len(texts) - 1] == sentence(9, 52).split()
+
+
+def test_suffixes_alone_in_their_partition_do_not_match_themselves(spark):
+    texts = list(pieces(5, 12))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        got = {(r.doc_id, r.first_word, r.n_words) for r in repeated_passages.find_repeats(docs(spark, texts)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == brute_force(texts)

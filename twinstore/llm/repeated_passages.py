@@ -6,9 +6,10 @@ MIN_WORDS words has such a position among its first ones in every copy, so its
 copies' suffixes start alike there and become neighbours when sorted.
 Neighbours are compared, and matches extended to the right and to the left.
 
-Between two whole copies others can be sorted that share only a part.  Where more than two
-suffixes start alike and go on differently, their surroundings are therefore
-also compared at every depth.
+Suffixes with the same surroundings are copies of the first of them, so only
+that one is compared with others.  Between two whole copies others can be sorted that
+share only a part.  Where suffixes that start alike have more than two different
+surroundings, these are therefore also compared at every depth.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ START = MIN_WORDS - WINDOW
 
 _SUFFIX = "doc_id long, start_hash long, at long, n_left int, n_right int, left binary, right binary"
 _MATCH = "doc_id long, first_word long, n_words long, other_doc_id long, is_copy boolean"
-_NEIGHBOURS = f"{_MATCH}, suffix_{_SUFFIX}"
+_NEIGHBOURS = f"{_MATCH}, is_edge boolean, suffix_{_SUFFIX}"
 
 
 def kept_positions(w: words.Words) -> np.ndarray:
@@ -65,9 +66,10 @@ def _start_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([ids, pa.array(hashes.view(np.int64))], ["doc_id", "start_hash"])
 
 
-def _context(w: words.Words, index: np.ndarray) -> pa.Array:
-    """Word hashes (4 bytes each) at WINDOW positions per row, as sortable binary."""
+def _context(w: words.Words, index: np.ndarray, n: np.ndarray) -> pa.Array:
+    """Word hashes (4 bytes each) at the first n of WINDOW positions per row, then zeros, as sortable binary."""
     words_at = (w.hashes[np.clip(index, 0, len(w.hashes) - 1)] >> np.uint64(32)).astype(">u4")
+    words_at[np.arange(WINDOW) >= n[:, None]] = 0
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * WINDOW), len(index), [None, pa.py_buffer(words_at.tobytes())]).cast(pa.binary())
 
 
@@ -90,7 +92,7 @@ def _suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_right = np.minimum(w.first[text + 1] - at - START, WINDOW)
             ids = batch.column(0)[block.first : block.last].take(pa.array(text))
             columns = [ids, pa.array(hashes.view(np.int64)), pa.array(at - w.first[text]), pa.array(n_left.astype(np.int32)), pa.array(n_right.astype(np.int32))]
-            columns += [_context(w, at[:, None] - 1 - steps), _context(w, at[:, None] + START + steps)]
+            columns += [_context(w, at[:, None] - 1 - steps, n_left), _context(w, at[:, None] + START + steps, n_right)]
             yield pa.record_batch(columns, [c.split()[0] for c in _SUFFIX.split(", ")])
 
 
@@ -100,62 +102,73 @@ def _matched(a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
     return np.minimum(differ.argmax(1), most)
 
 
-def _output(matches: list[pa.Array] | None, edge: pa.RecordBatch | None) -> pa.RecordBatch:
-    """One table for two kinds of rows: matched ranges, and suffixes at a partition's edge."""
-    n = len(matches[0]) if matches else len(edge)
+def _output(matches: list[pa.Array] | None, suffixes: pa.RecordBatch | None = None, is_edge: bool = False) -> pa.RecordBatch:
+    """One table for two kinds of rows: matched ranges, and suffixes to compare further."""
+    n = len(matches[0]) if matches else len(suffixes)
     matches = matches or [*[pa.nulls(n, pa.int64())] * 4, pa.nulls(n, pa.bool_())]
-    columns = edge.columns if edge else [pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())]
-    return pa.record_batch([*matches, *columns], [c.split()[0] for c in _NEIGHBOURS.split(", ")])
+    columns = suffixes.columns if suffixes else [pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())]
+    kind = pa.array(np.full(n, is_edge)) if suffixes else pa.nulls(n, pa.bool_())
+    return pa.record_batch([*matches, kind, *columns], [c.split()[0] for c in _NEIGHBOURS.split(", ")])
 
 
 def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each sorted suffix with the one before it; both get the matched range.
+    """Compare each sorted suffix with the first one of the surroundings before it or its own; both get the matched range.
 
-    The first and the last suffix are returned too: their other neighbours lie in other partitions.
+    The first suffix of each surroundings is returned too if the same start may have others,
+    and so are the outermost ones of the partition: their other neighbours lie elsewhere.
     """
-    previous = None
+    known = None
     for batch in batches:
-        if previous is not None:
-            batch = pa.Table.from_batches([previous, batch]).combine_chunks().to_batches()[0]
+        carried = known is not None
+        if carried:
+            batch = pa.Table.from_batches([known, batch]).combine_chunks().to_batches()[0]
         elif len(batch):
-            yield _output(None, batch.slice(0, 1))
+            yield _output(None, batch.slice(0, 1), is_edge=True)
         n = len(batch)
         if not n:
             continue
-        previous = batch.slice(n - 1)
         doc, start, at, n_left, n_right = (batch.column(k).to_numpy() for k in range(5))
-        left, right = (np.array(batch.column(k).to_pylist(), f"S{4 * WINDOW}") for k in (5, 6))
-        left, right = (np.frombuffer(x.tobytes(), np.uint32).reshape(n, WINDOW) for x in (left, right))
-        before = _matched(left[1:], left[:-1], np.minimum(n_left[1:], n_left[:-1]))
-        after = _matched(right[1:], right[:-1], np.minimum(n_right[1:], n_right[:-1]))
-        hit = np.flatnonzero((start[1:] == start[:-1]) & (before + START + after >= MIN_WORDS))
-        size = (before + START + after)[hit]
-        one, other = hit + 1, hit
+        left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(n, WINDOW) for k in (5, 6))
+        other_start = np.append(True, start[1:] != start[:-1])
+        new = other_start.copy()
+        new[1:] |= (n_left[1:] != n_left[:-1]) | (n_right[1:] != n_right[:-1]) | (left[1:] != left[:-1]).any(1) | (right[1:] != right[:-1]).any(1)
+        firsts = np.flatnonzero(new)
+        group = np.cumsum(other_start)[firsts]
+        open_end = (np.bincount(group)[group] > 1) | (group == group[0]) | (group == group[-1])
+        yield _output(None, batch.take(pa.array(firsts[open_end][carried:])), is_edge=False)
+        known = batch.slice(firsts[-1], 1)
+
+        one = np.arange(1, n)
+        other = firsts[np.cumsum(new)[:-1] - 1]
+        before = _matched(left[one], left[other], np.minimum(n_left[one], n_left[other]))
+        size = before + START + _matched(right[one], right[other], np.minimum(n_right[one], n_right[other]))
+        hit = (start[one] == start[other]) & (size >= MIN_WORDS)
+        one, other, before, size = one[hit], other[hit], before[hit], size[hit]
         later = (doc[one] > doc[other]) | ((doc[one] == doc[other]) & (at[one] > at[other]))
-        matches = [(doc[one], doc[other]), (at[one] - before[hit], at[other] - before[hit]), (size, size), (doc[other], doc[one]), (later, ~later)]
-        yield _output([pa.array(np.concatenate(m)) for m in matches], None)
-    if previous is not None:
-        yield _output(None, previous)
+        matches = [(doc[one], doc[other]), (at[one] - before, at[other] - before), (size, size), (doc[other], doc[one]), (later, ~later)]
+        yield _output([pa.array(np.concatenate(m)) for m in matches])
+    if known is not None:
+        yield _output(None, known, is_edge=True)
 
 
-def _sorted_neighbours(suffixes: DataFrame) -> DataFrame:
-    """Matched ranges of suffixes that are neighbours in sorted order."""
+_FOUND = [c.split()[0] for c in _MATCH.split(", ")]
+
+
+def _sorted_neighbours(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Matched ranges of neighbours in sorted order, and one suffix of each surroundings that may match others too."""
     keys = ["start_hash", "right", "left", "doc_id", "at"]
     ordered = suffixes.repartitionByRange(*keys).sortWithinPartitions(*keys).select(*suffixes.columns)
     compared = saved(ordered.mapInArrow(_neighbours, _NEIGHBOURS), "neighbours", large=True)
-    edges = compared.where("start_hash is not null").select(F.col("suffix_doc_id").alias("doc_id"), *suffixes.columns[1:])
+    further = compared.select("is_edge", F.col("suffix_doc_id").alias("doc_id"), *suffixes.columns[1:])
+    edges = further.where("is_edge").drop("is_edge").dropDuplicates(["doc_id", "at"])
     edges = edges.repartition(1).sortWithinPartitions(*keys).mapInArrow(_neighbours, _NEIGHBOURS)
-    return compared.unionByName(edges).where("n_words is not null").select("doc_id", "first_word", "n_words", "other_doc_id", "is_copy")
+    matches = compared.select(*_FOUND).unionByName(edges.select(*_FOUND)).where("n_words is not null")
+    return matches, further.where("not is_edge").drop("is_edge")
 
 
 def _hidden_matches(suffixes: DataFrame) -> DataFrame:
-    """Equal runs of MIN_WORDS words around suffixes that start alike but have unlike surroundings.
-
-    Two suffixes that start alike are neighbours, and so are those with equal surroundings.
-    """
-    surroundings = F.xxhash64("left", "right", "n_left", "n_right")
-    starts = suffixes.groupBy("start_hash").agg(F.count("*").alias("n"), F.min(surroundings).alias("low"), F.max(surroundings).alias("high"))
-    mixed = saved(starts.where("n > 2 and low <> high").select("start_hash"), "mixed_starts")
+    """Equal runs of MIN_WORDS words around suffixes whose start has more than two surroundings; two are neighbours."""
+    mixed = saved(suffixes.groupBy("start_hash").agg(F.count("*").alias("n")).where("n > 2").select("start_hash"), "mixed_starts")
     depth = F.explode(F.sequence(F.greatest(F.lit(0), WINDOW - F.col("n_right")), F.col("n_left"))).alias("depth")
     runs = suffixes.where(F.col("n_left") + F.col("n_right") >= WINDOW).join(mixed, "start_hash").select("*", depth)
     run = F.xxhash64("start_hash", "depth", F.expr("substring(left, 1, 4 * depth)"), F.expr(f"substring(right, 1, 4 * ({WINDOW} - depth))"))
@@ -174,7 +187,8 @@ def _matches(docs: DataFrame) -> DataFrame:
     common = saved(starts.groupBy("start_hash").agg(F.count("*").alias("n")).where("n > 1").select("start_hash"), "common_starts", large=True)
     of_docs = starts.join(common, "start_hash").groupBy("doc_id").agg(F.collect_set("start_hash").alias("starts"))
     suffixes = saved(texts.join(of_docs, "doc_id").select("doc_id", "text", "starts").mapInArrow(_suffixes, _SUFFIX), "suffixes", large=True)
-    return _sorted_neighbours(suffixes).unionByName(_hidden_matches(suffixes))
+    matches, further = _sorted_neighbours(suffixes)
+    return matches.unionByName(_hidden_matches(further))
 
 
 def _merged(matches: DataFrame, *more: Column) -> DataFrame:
