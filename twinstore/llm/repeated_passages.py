@@ -58,12 +58,18 @@ def _starts(w: words.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, text, runs.hashes[at - w.first[text] + runs.first[text]]
 
 
+def _release() -> None:
+    """Give memory of finished batches back: idle Python workers live on beside those of later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def _start_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in words.blocks(batch.column(1)):
             _, text, hashes = _starts(words.words(block))
             ids = batch.column(0)[block.first : block.last].take(pa.array(text))
             yield pa.record_batch([ids, pa.array(hashes.view(np.int64))], ["doc_id", "start_hash"])
+    _release()
 
 
 def _context(w: words.Words, index: np.ndarray, n: np.ndarray) -> pa.Array:
@@ -94,6 +100,7 @@ def _suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = [ids, pa.array(hashes.view(np.int64)), pa.array(at - w.first[text]), pa.array(n_left.astype(np.int32)), pa.array(n_right.astype(np.int32))]
             columns += [_context(w, at[:, None] - 1 - steps, n_left), _context(w, at[:, None] + START + steps, n_right)]
             yield pa.record_batch(columns, [c.split()[0] for c in _SUFFIX.split(", ")])
+    _release()
 
 
 def _matched(a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -149,6 +156,7 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _output([pa.array(np.concatenate(m)) for m in matches])
     if known is not None:
         yield _output(None, known, is_edge=True)
+    _release()
 
 
 _FOUND = [c.split()[0] for c in _MATCH.split(", ")]
