@@ -19,9 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinstore.functions.dates import date_to_utc_instant, utc_date
-from twinstore.functions.lines import parse_document_lines
-from twinstore.plans.imports import ARCHIVE_DOCUMENTS_CTE
-from twinstore.plans.inputs import text_lines
+from twinstore.plans.imports import ARCHIVE_DOCUMENTS_CTE, import_archive_json_lines
 from twinstore.records import KEY, READINGS
 
 
@@ -36,8 +34,7 @@ class MergeResult:
 
 def exported_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings of the valid export lines with their line_no: what both stores held at that time."""
-    parsed = parse_document_lines(text_lines(spark, tables_dir, "archive_lines")).where("status = 'valid'")
-    return parsed.select("line_no", "station", utc_date("date").alias("date"), *READINGS)
+    return import_archive_json_lines(spark, tables_dir).select("line_no", "station", utc_date("date").alias("date"), *READINGS)
 
 
 def _all(conditions) -> Column:
