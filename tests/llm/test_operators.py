@@ -211,6 +211,14 @@ def test_quality_and_toxicity_are_learned(spark):
     assert toxicity.score_severity(docs(spark, ODD), none).where("toxic").count() == 0
 
 
+def test_quality_is_learned_from_every_label(spark):
+    labelled = spark.createDataFrame([(i, int(i % 5 > 0), [float(i)]) for i in range(203)], "doc_id long, label int, x array<float>")
+    for kinds in (labelled, labelled.withColumn("label", 1 - F.col("label"))):
+        pairs = quality_ranking.training_pairs(kinds.checkpoint()).collect()
+        assert len(pairs) == 162 and {p[side].doc_id for p in pairs for side in ("good", "bad")} == set(range(203))
+        assert {p.good.doc_id for p in pairs} == {r.doc_id for r in kinds.where("label = 1").collect()}
+
+
 def test_languages_by_nearest_centroid(spark):
     kinds = {"aa": "bada gada lada", "bb": "wixi zixi qixi"}
     rows = [(i, " ".join(random.Random(i).choices(kinds[k].split(), k=12)), k, k, "", "") for i in range(200) for k in [("aa", "bb")[i % 2]]]

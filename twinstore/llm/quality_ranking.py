@@ -2,7 +2,8 @@
 
 The chance that document a is preferred to b is the logistic function of the
 difference of their scores; scores are linear in the features, so training is
-logistic regression on feature differences of a good and a bad document.
+logistic regression on feature differences of a good and a bad document.  Every
+labelled document is in at least one pair.
 """
 
 from __future__ import annotations
@@ -11,17 +12,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinstore.llm import words
 from twinstore.llm.quality_rules import count_block
-from twinstore.llm.training import bounded, in_training
+from twinstore.llm.tables import saved
+from twinstore.llm.training import in_training
+from twinstore.sources.stores import with_dense_ids
 
-SAMPLE = 20_000
-"""At most about this many labelled documents are used for training."""
-PAIRS = 200_000
 ENDINGS = 256
+N_FEATURES = 7 + ENDINGS
 CUT = 0.3
 """A document is predicted to be good from this score on."""
 
@@ -43,31 +46,50 @@ def features(block: words.Block) -> np.ndarray:
 
 def _vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in words.blocks(batch.column(2)):
+        for block in words.blocks(batch.column(1)):
             x = features(block)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1)), x.shape[1]).cast(pa.list_(pa.float32()))
-            yield pa.record_batch([*(batch.column(k)[block.first : block.last] for k in (0, 1)), lists], ["doc_id", "label", "x"])
+            yield pa.record_batch([batch.column(0)[block.first : block.last], lists], ["doc_id", "x"])
 
 
-def train(x: np.ndarray, good: np.ndarray, seed: int = 1) -> tuple[np.ndarray, float]:
-    """Weights from random pairs of a good and a bad document, and the raw score to cut at.
+def _scorer(w: np.ndarray, shift: float):
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b for b in batches if b.num_rows):
+            x = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
+            yield pa.record_batch([batch.column(0), pa.array(x @ w + shift)], ["doc_id", "raw"])
+
+    return score
+
 
-    The cut is the score quantile under which the bad documents' share of the
-    sample lies.  Without both kinds of documents the weights are zero.
+def training_pairs(labelled: DataFrame) -> DataFrame:
+    """Pairs of a good and a bad document; each document of the larger kind is in one, the others take turns.
+
+    labelled has doc_id, label (1 good, 0 bad) and x, and must be staged.  Returns
+    good and bad (structs of doc_id and x) and pair, a number.
     """
-    w = np.zeros(x.shape[1])
-    best, worst = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(best) or not len(worst):
-        return w, 0.0 if len(best) else 1.0
-    random = np.random.default_rng(seed)
-    squares = np.full(len(w), 1e-8)
-    for a, b in zip(np.array_split(random.choice(best, PAIRS), 400), np.array_split(random.choice(worst, PAIRS), 400)):
-        difference = x[a] - x[b]
-        chance = 1 / (1 + np.exp(np.minimum(difference @ w, 50)))
-        gradient = -(chance @ difference) / len(a) + 1e-4 * w
-        squares += gradient * gradient
-        w -= 0.5 * gradient / np.sqrt(squares)
-    return w, float(np.quantile(x @ w, np.mean(~good)))
+    sides = {}
+    for name, label in (("good", 1), ("bad", 0)):
+        one = labelled.where(F.col("label") == label).select(F.struct("doc_id", "x").alias(name))
+        sides[name] = with_dense_ids(one, 0, "pair", ["pair", name])
+    (many, n_many), (few, n_few) = sorted(sides.values(), key=lambda side: -side[1])
+    turn = F.col("pair") % F.lit(max(n_few, 1))
+    return many.withColumn("turn", turn).join(few.withColumnRenamed("pair", "turn"), "turn").select("pair", "good", "bad")
+
+
+def train(labelled: DataFrame) -> tuple[np.ndarray, float]:
+    """Weights from pairs of a good and a bad document, and the raw score to cut at.
+
+    The cut is the score quantile, to a hundred thousandth, under which the bad
+    documents' share lies.  There must be documents of both kinds.
+    """
+    swapped = F.col("pair") % 2
+    difference = F.zip_with("good.x", "bad.x", lambda a, b: (a - b) * (1 - 2 * swapped))
+    pairs = training_pairs(labelled).select((1 - swapped).cast("double").alias("label"), array_to_vector(difference).alias("features"))
+    model = LogisticRegression(fitIntercept=False, standardization=False, regParam=1e-4, maxIter=50).fit(pairs)
+    w = model.coefficients.toArray()
+    share = labelled.agg(F.avg(1 - F.col("label"))).first()[0]
+    raw = labelled.select("doc_id", "x").mapInArrow(_scorer(w, 0.0), "doc_id long, raw double")
+    return w, raw.agg(F.percentile_approx("raw", F.lit(share), 100_000)).first()[0]
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -80,24 +102,17 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     quantile) and predicted (1 if score >= CUT, else 0).
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    measured = saved(rows.mapInArrow(_vectors, "doc_id long, x array<float>"), "quality-features")
     known = labels.where("quality in (0, 1)").where(in_training(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
-    sample = rows.join(F.broadcast(bounded(known, SAMPLE)), "doc_id").select("doc_id", "label", "text")
-    known = sample.mapInArrow(_vectors, "doc_id long, label int, x array<float>").drop("doc_id").toArrow()
-    x = known.column("x").combine_chunks().flatten().to_numpy().reshape(len(known), -1 if len(known) else 1)
-    w, cut = train(x, known.column("label").to_numpy() == 1)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shift = np.log(CUT / (1 - CUT)) - cut
-        for batch in batches:
-            for block in words.blocks(batch.column(1)):
-                x = features(block)
-                raw = x @ w if len(w) == x.shape[1] else np.zeros(len(x))
-                scores = 1 / (1 + np.exp(-np.clip(raw + shift, -50, 50)))
-                yield pa.record_batch([batch.column(0)[block.first : block.last], pa.array(scores)], ["doc_id", "score"])
-
-    return rows.mapInArrow(score, "doc_id long, score double").select(
-        "doc_id", (~in_training(F.col("doc_id"))).alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted")
-    )
+    labelled = saved(measured.join(known, "doc_id"), "quality-labelled", large=True)
+    kinds = {r[0] for r in labelled.select("label").distinct().collect()}
+    if kinds == {0, 1}:
+        w, cut = train(labelled)
+    else:
+        w, cut = np.zeros(N_FEATURES), 0.0 if kinds == {1} else 1.0
+    raw = measured.mapInArrow(_scorer(w, np.log(CUT / (1 - CUT)) - cut), "doc_id long, raw double")
+    score = 1 / (1 + F.exp(-F.greatest(F.lit(-50.0), F.least(F.lit(50.0), "raw"))))
+    return raw.select("doc_id", (~in_training(F.col("doc_id"))).alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= CUT).cast("int"))
 
 
 def quality_scores(spark, sf_dir: str) -> DataFrame:
