@@ -20,7 +20,7 @@ from twinstore.plans.sync import (
 from twinstore.plans.copy import to_documents
 from twinstore.records import DAILY_TEMPERATURE, DOCUMENT, KEY, PAYLOAD
 from twinstore.sources import pending
-from twinstore.sources.stores import JsonLinesCollection, ParquetTable
+from twinstore.sources.stores import JsonLinesCollection, ParquetTable, scratch_collection
 
 
 def table_frame(spark, data):
@@ -238,3 +238,11 @@ def test_collection_keeps_microseconds_and_assigns_whole_ids(spark, scratch):
     ids = [r["_id"] for r in coll.read(spark).where("_id <> 'a'").collect()]
     assert len(set(ids)) == 50 and all(len(i) == 24 for i in ids)
     assert all(len({i[k] for i in ids}) > 1 for k in range(24))
+
+
+def test_compressed_collections_are_read_back(spark):
+    coll = scratch_collection(spark, "compressed")
+    source = table_frame(spark, [(1, "S1", "2024-03-10", 1.0), (2, None, "2024-03-11", None)])
+    assert sync_table_to_collection(source, coll, KEY).rows == 2 and sync_table_to_collection(source, coll, KEY).rows == 0
+    assert payload(spark, coll) == rows([("S1", d("2024-03-10"), 1.0), (None, d("2024-03-11"), None)])
+    assert all(f.endswith(".json.gz") for f in coll.read(spark).inputFiles())
