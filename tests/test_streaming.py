@@ -54,6 +54,14 @@ def test_dedup_stream_keeps_first_row_of_each_payload(spark, scratch):
                         (6, "S2", d("2024-01-03"), 3.0)])
 
 
+def test_dedup_stream_remembers_payloads_on_disk(spark, scratch):
+    src, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "ckpt")
+    arrive(spark, src, FIRST)
+    dedup_stream(stream(spark, src), ParquetTable(os.path.join(scratch, "out"), DAILY_TEMPERATURE), ckpt, PAYLOAD)
+    kept = [f for _, _, files in os.walk(os.path.join(ckpt, "state")) for f in files]
+    assert any(f.endswith((".zip", ".changelog")) for f in kept) and not any(f.endswith(".delta") for f in kept)
+
+
 def test_sync_stream_compares_with_keys_held_before_start(spark, scratch):
     src, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "ckpt")
     coll = JsonLinesCollection(os.path.join(scratch, "docs"), DOCUMENT)
