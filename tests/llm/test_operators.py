@@ -2,13 +2,16 @@
 
 import itertools
 import math
+import os
 import random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from twinstore.llm import clusters, decontamination, language_id, line_dedup, link_trust, mixing
 from twinstore.llm import near_dedup, quality_ranking, quality_rules, repeated_passages, toxicity
+from twinstore.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, key string"
 
@@ -91,6 +94,24 @@ def test_similar_lines_equal_brute_force(spark):
     assert len(removed) >= 0.995 * len(linked)
 
 
+def test_deduplication_leaves_only_the_tables_its_result_reads(spark):
+    folder = urlparse(checkpoint_root(spark)).path
+    line = sentence(1, 12)
+    data = docs(spark, [line, line[:-1] + "z", sentence(2, 9)])
+    for run, left in ((line_dedup.dedup_lines, {"kept_lines"}), (near_dedup.near_duplicates, {"signatures", "roots"})):
+        before = set(os.listdir(folder))
+        assert run(data).count() == 3
+        assert {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before} == left
+
+
+def test_rows_that_share_many_keys_are_compared_once(spark):
+    shared = spark.createDataFrame([(k, i) for k in range(20) for i in range(10)], "key long, id long")
+    items = spark.createDataFrame([(i, [i * 100 + j for j in range(9)] + [7]) for i in range(10)], "id long, item array<long>")
+    drawn, found = clusters.sketches(items.withColumnRenamed("item", "shingles")), spark.createDataFrame([], "id long, component long")
+    pairs, _, last = clusters._open_pairs(shared, drawn, found, 1, clusters.MAX_HUB_ROUNDS, None)
+    assert last and sorted((r.a, r.b) for r in pairs.collect()) == [(a, b) for a in range(10) for b in range(a + 1, 10)]
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     item = sentence(5, 40).split()
     changed = list(item)

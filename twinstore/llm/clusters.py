@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinstore.llm.tables import saved
+from twinstore.llm.tables import saved, temporary
 
 MAX_HUB_ROUNDS = 6
 SKETCH_WORDS = 16
@@ -54,7 +54,7 @@ def _merge(found: DataFrame, edges: DataFrame) -> DataFrame:
     joined = saved(components(edges), "merged")
     known = found.join(joined.select(F.col("id").alias("root"), F.col("component").alias("new")), F.col("component") == F.col("root"), "left")
     known = known.select("id", F.coalesce("new", "component").alias("component"))
-    return saved(known.unionByName(joined.join(found, "id", "left_anti")), "components")
+    return saved(known.unionByName(joined.join(found, "id", "left_anti")), "components", keep=True)
 
 
 def overlap_at_least(pairs: DataFrame, items: DataFrame, percent: int, shingles: Callable[[Column], Column]) -> DataFrame:
@@ -95,6 +95,55 @@ def _renamed(df: DataFrame) -> DataFrame:
     return df.select(*(F.col(c).alias(f"{c}_b") for c in df.columns))
 
 
+def _different_groups(shared: DataFrame) -> DataFrame:
+    """shared with one key of those that the very same rows share; the others only repeat its pairs."""
+    marks = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"mark{k}") for k in range(2)]
+    groups = shared.groupBy("key").agg(F.count("*").alias("n"), *marks)
+    kept = groups.groupBy("n", "mark0", "mark1").agg(F.min("key").alias("key")).select("key")
+    return saved(shared.join(kept, "key", "left_semi"), "groups", large=True)
+
+
+def _open_pairs(shared: DataFrame, drawn: DataFrame, found: DataFrame, percent: int, turn: int, before: int | None) -> tuple[DataFrame | None, int, bool]:
+    """One round's pairs (a, b, total) to compare, the number of candidates before it, and whether it is the last round.
+
+    There are no pairs if the rows of every key are in one component.
+    """
+    joined = shared.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    rows = saved(joined, "grouped", large=True)
+    parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    largest = F.max_by("component", F.struct("n", "component"))
+    keys = saved(
+        parts.groupBy("key")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("parts"), F.max("n").alias("most"), largest.alias("main"))
+        .where("parts > 1"),
+        "open_keys",
+    )
+    left, n_rows = keys.agg(F.sum(F.expr("n * (n - most)")), F.sum("n")).first()
+    if not left:
+        return None, 0, True
+    last = turn == MAX_HUB_ROUNDS or left <= 4 * n_rows or (before is not None and left > before / 2)
+    total = (F.col("size") + F.col("size_b")).alias("total")
+    ends = (F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"), total)
+    open_rows = rows.join(keys.select("key", "main"), "key")
+    if last:
+        open_rows = saved(open_rows, "open_rows")
+        drawn = drawn.join(open_rows.groupBy("id").agg(F.collect_list("key").alias("keys")), "id")
+        open_rows = open_rows.join(drawn, "id")
+        once = F.array_min(F.array_intersect("keys", "keys_b")) == F.col("key")
+        pairs = (
+            open_rows.where("component <> main")
+            .join(_renamed(open_rows.drop("main")), F.col("key") == F.col("key_b"))
+            .where("component <> component_b and (component_b = main or id < id_b)")
+        )
+    else:
+        order = F.xxhash64("id", F.lit(turn))
+        hubs = saved(rows.groupBy("key").agg(F.min_by(F.struct("id", "component"), order).alias("hub")), "hubs")
+        to_hub = open_rows.join(hubs, "key").where("component <> hub.component").select("id", F.col("hub.id").alias("id_b")).distinct()
+        pairs = to_hub.join(drawn, "id").join(_renamed(drawn), "id_b")
+        once = F.lit(True)
+    return pairs.where(may_link(percent) & once).select(*ends), left, last
+
+
 def link(
     shared: DataFrame,
     items: DataFrame,
@@ -114,51 +163,18 @@ def link(
     Bitmaps of the sets rule out most pairs that are not linked, and none that
     is, before whole sets are compared.
     """
-    drawn = saved(sketches(items.select("id", shingles(F.col("item")).alias("shingles"))), "sketches", large=True)
-    total = (F.col("size") + F.col("size_b")).alias("total")
-    found = shared.sparkSession.createDataFrame([], "id long, component long")
-    before = None
-    for turn in range(MAX_HUB_ROUNDS + 1):
-        rows = saved(
-            shared.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")),
-            "grouped",
-        )
-        parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
-        largest = F.max_by("component", F.struct("n", "component"))
-        keys = saved(
-            parts.groupBy("key")
-            .agg(F.sum("n").alias("n"), F.count("*").alias("parts"), F.max("n").alias("most"), largest.alias("main"))
-            .where("parts > 1"),
-            "open_keys",
-        )
-        left, n_rows = keys.agg(F.sum(F.expr("n * (n - most)")), F.sum("n")).first()
-        if not left:
-            break
-        open_rows = rows.join(keys.select("key", "main"), "key")
-        last = turn == MAX_HUB_ROUNDS or left <= 4 * n_rows or (before is not None and left > before / 2)
-        before = left
-        if last:
-            open_rows = saved(open_rows, "open_rows").join(drawn, "id")
-            pairs = (
-                open_rows.where("component <> main")
-                .join(_renamed(open_rows.drop("main")), F.col("key") == F.col("key_b"))
-                .where("component <> component_b and (component_b = main or id < id_b)")
-                .where(may_link(percent))
-                .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"), total)
-            )
-        else:
-            order = F.xxhash64("id", F.lit(turn))
-            hubs = saved(rows.groupBy("key").agg(F.min_by(F.struct("id", "component"), order).alias("hub")), "hubs")
-            to_hub = open_rows.join(hubs, "key").where("component <> hub.component").select("id", F.col("hub.id").alias("id_b")).distinct()
-            pairs = (
-                to_hub.join(drawn, "id")
-                .join(_renamed(drawn), "id_b")
-                .where(may_link(percent))
-                .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"), total)
-            )
-        pairs = saved(plausible(pairs.distinct()), "pairs")
-        edges = saved(overlap_at_least(pairs, items, percent, shingles), "edges", large=True)
-        found = _merge(found, edges)
-        if last:
-            break
-    return found
+    with temporary(shared.sparkSession):
+        shared = _different_groups(shared)
+        drawn = saved(sketches(items.select("id", shingles(F.col("item")).alias("shingles"))), "sketches", large=True)
+        found = shared.sparkSession.createDataFrame([], "id long, component long")
+        before = None
+        for turn in range(MAX_HUB_ROUNDS + 1):
+            with temporary(shared.sparkSession):
+                pairs, before, last = _open_pairs(shared, drawn, found, percent, turn, before)
+                if pairs is not None:
+                    pairs = saved(plausible(pairs.distinct()), "pairs")
+                    edges = saved(overlap_at_least(pairs, items, percent, shingles), "edges", large=True)
+                    found = _merge(found, edges)
+            if last:
+                break
+        return saved(found, "linked", keep=True)

@@ -1,8 +1,8 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Equal lines are one line.  A MinHash signature over all character shingles
-proposes similar lines: its values are cut into short bands, and lines that
-agree on any band are compared on the same shingles.  Of every
+proposes similar lines: many bands of a few of its values each are drawn, and
+lines that agree on any band are compared on the same shingles.  Of every
 group of linked lines the first one stays.
 """
 
@@ -15,23 +15,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinstore.llm.clusters import link
-from twinstore.llm.tables import packed, saved, unpacked
+from twinstore.llm.tables import packed, saved, temporary, unpacked
 
 WORD = r"[^\x20\x09-\x0D]"
 SHINGLE = 5
 AT_ONCE = 8
 """So many shingles of a line are hashed in one row."""
-BANDS = 11
-BAND_ROWS = 4
-"""Lines that share 80 % of their shingles share a band with a chance of 99.7 %, at 90 % of more than 99.999 %."""
-BANDS_AT_ONCE = 4
+VALUES = 48
+"""MinHash values of a line, four to a 64-bit word; 16 bits of each are kept."""
+BANDS = 34
+BAND_ROWS = 6
+"""Lines that share 80 % of their shingles share a band with a chance of 99.7 %, at 90 % of more than 99.99 %.
+
+Any two lines of a language share a few per cent.  With fewer values to a band, such
+lines would meet by chance, and ever more often the more lines there are.
+"""
+BANDS_AT_ONCE = 6
 """So many bands are searched for equal values at a time, which bounds the disk that this takes."""
 _LOW = (1 << 32) - 1
 _draw = random.Random(0)
-_FACTORS = [_draw.randrange(1 << 30, 1 << 31) | 1 for _ in range(BANDS * BAND_ROWS)]
+_FACTORS = [_draw.randrange(1 << 30, 1 << 31) | 1 for _ in range(VALUES)]
 """Each odd factor permutes the 32-bit hashes in another way."""
 
 
+def _drawn_bands() -> list[list[int]]:
+    """The values in each band; all values are used once before one is used again."""
+    order: list[int] = []
+    while len(order) < BANDS * BAND_ROWS:
+        order += _draw.sample(range(VALUES), VALUES)
+    return [order[i : i + BAND_ROWS] for i in range(0, BANDS * BAND_ROWS, BAND_ROWS)]
+
+
+_BANDS = _drawn_bands()
+
+
 def lines_of(docs: DataFrame) -> DataFrame:
     """(doc_id, line, hash) of every line that is not blank."""
     text = F.col("text").cast("string")
@@ -58,7 +75,7 @@ def shingle_rows(lines: DataFrame) -> DataFrame:
 
 
 def signed_lines(lines: DataFrame) -> DataFrame:
-    """(doc_id, hash, bands) of every distinct line, with its smallest doc_id.
+    """(doc_id, hash, values) of every distinct line, with its smallest doc_id.
 
     Lines are spread by their hashes once; their shingles and signatures are made where they lie.
     """
@@ -66,8 +83,15 @@ def signed_lines(lines: DataFrame) -> DataFrame:
     lowest = lambda factor: F.min(F.least(*((F.col(f"h{k}") * F.lit(factor)).bitwiseAND(F.lit(_LOW)) for k in range(AT_ONCE))))
     values = [lowest(factor).alias(f"m{k}") for k, factor in enumerate(_FACTORS)]
     signed = shingle_rows(texts).groupBy("hash", "check").agg(F.min("doc_id").alias("doc_id"), *values)
-    bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))) for b in range(BANDS)]
-    return signed.select("doc_id", "hash", F.array(*bands).alias("bands"))
+    short = lambda k: F.shiftleft(F.hash(f"m{k}").cast("long").bitwiseAND(F.lit(0xFFFF)), 16 * (k % 4))
+    words = [reduce(Column.bitwiseOR, map(short, range(k, k + 4))) for k in range(0, VALUES, 4)]
+    return signed.select("doc_id", "hash", F.array(*words).alias("values"))
+
+
+def band_key(band: int) -> Column:
+    """Equal for lines that agree on the values of a band."""
+    value = lambda k: F.shiftrightunsigned(F.col("values")[k // 4], 16 * (k % 4)).bitwiseAND(F.lit(0xFFFF))
+    return F.xxhash64(F.lit(band), *map(value, _BANDS[band]))
 
 
 def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -78,12 +102,13 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     document has several, the one with the smallest hash.
     """
     lines = lines_of(docs)
-    numbered = signed_lines(lines).select(F.monotonically_increasing_id().alias("id"), "doc_id", "hash", "bands")
+    numbered = signed_lines(lines).select(F.monotonically_increasing_id().alias("id"), "doc_id", "hash", "values")
     distinct = saved(numbered, "distinct_lines", large=True)
 
     parts = []
-    for first in range(1, BANDS + 1, BANDS_AT_ONCE):
-        keyed = distinct.select("id", F.explode(F.slice("bands", first, BANDS_AT_ONCE)).alias("key"))
+    for first in range(0, BANDS, BANDS_AT_ONCE):
+        keys = F.array(*map(band_key, range(first, min(first + BANDS_AT_ONCE, BANDS))))
+        keyed = distinct.select("id", F.explode(keys).alias("key"))
         common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
         parts.append(saved(keyed.join(common, "key"), "shared_bands", large=True))
     shared = reduce(DataFrame.unionByName, parts)
@@ -97,8 +122,9 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def _cleaned(docs: DataFrame, percent: int) -> DataFrame:
     """(row, text, n_lines, n_removed): all columns of docs, the text without repeated lines, and counts of lines with a word."""
-    kept = kept_lines(docs, percent).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("hash").alias("kept"))
-    kept = saved(kept, "kept_lines", large=True)
+    with temporary(docs.sparkSession):
+        kept = kept_lines(docs, percent).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("hash").alias("kept"))
+        kept = saved(kept, "kept_lines", large=True, keep=True)
     rows = docs.select(packed(docs), F.col("doc_id").cast("long").alias("id"), F.split(F.col("text").cast("string"), "\n").alias("lines"))
     rows = rows.join(kept, "id", "left")
     n_lines = F.when(F.col("lines").isNull(), 0).otherwise(F.size(F.filter("lines", lambda line: line.rlike(WORD))))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from twinstore.llm import words
 from twinstore.llm.clusters import link
-from twinstore.llm.tables import saved
+from twinstore.llm.tables import saved, temporary
 
 CHUNKS = 7
 CHUNK_SYMBOLS = 5
@@ -138,45 +138,47 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     enter the join once.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = saved(
-        texts.mapInArrow(
-            _sign(shingle_words),
-            "doc_id long, n_shingles long, set_sum long, set_mix long, symbols array<int>, keys array<long>",
-        ),
-        "signatures",
-    )
-    same = ["n_shingles", "set_sum", "set_mix"]
-    classes = saved(
-        signed.where("n_shingles > 0")
-        .groupBy(*same)
-        .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")),
-        "classes",
-    )
-    heads = signed.join(classes.select("id"), signed["doc_id"] == classes["id"], "left_semi")
-    keyed = heads.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
-    common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = saved(keyed.join(common.select("key"), "key"), "shared_keys", large=True)
-    members = saved(shared.select("id").distinct(), "members")
-    sets = saved(
-        texts.join(members, texts["doc_id"] == members["id"], "left_semi").mapInArrow(
-            _shingle_sets(shingle_words), "id long, item array<long>"
-        ),
-        "shingle_sets",
-        large=True,
-    )
-    short = signed.join(members, signed["doc_id"] == members["id"], "left_semi").select("doc_id", "symbols")
-    short = saved(short, "member_signatures")
-
-    def plausible(pairs: DataFrame) -> DataFrame:
-        a = short.select(F.col("doc_id").alias("a"), F.col("symbols").alias("s_a"))
-        b = short.select(F.col("doc_id").alias("b"), F.col("symbols").alias("s_b"))
-        differ = F.size(F.filter(F.zip_with("s_a", "s_b", lambda x, y: x != y), lambda x: x))
-        return pairs.join(a, "a").join(b, "b").where(differ <= MAX_DISTANCE).select("a", "b", "total")
-
-    found = link(shared, sets, percent, plausible=plausible)
-    roots = saved(
-        classes.join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id")), "roots"
-    )
+    with temporary(docs.sparkSession):
+        signed = saved(
+            texts.mapInArrow(
+                _sign(shingle_words),
+                "doc_id long, n_shingles long, set_sum long, set_mix long, symbols array<int>, keys array<long>",
+            ),
+            "signatures",
+            keep=True,
+        )
+        same = ["n_shingles", "set_sum", "set_mix"]
+        classes = saved(
+            signed.where("n_shingles > 0")
+            .groupBy(*same)
+            .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")),
+            "classes",
+        )
+        heads = signed.join(classes.select("id"), signed["doc_id"] == classes["id"], "left_semi")
+        keyed = heads.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
+        common = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+        shared = saved(keyed.join(common.select("key"), "key"), "shared_keys", large=True)
+        members = saved(shared.select("id").distinct(), "members")
+        sets = saved(
+            texts.join(members, texts["doc_id"] == members["id"], "left_semi").mapInArrow(
+                _shingle_sets(shingle_words), "id long, item array<long>"
+            ),
+            "shingle_sets",
+            large=True,
+        )
+        short = signed.join(members, signed["doc_id"] == members["id"], "left_semi").select("doc_id", "symbols")
+        short = saved(short, "member_signatures")
+
+        def plausible(pairs: DataFrame) -> DataFrame:
+            a = short.select(F.col("doc_id").alias("a"), F.col("symbols").alias("s_a"))
+            b = short.select(F.col("doc_id").alias("b"), F.col("symbols").alias("s_b"))
+            differ = F.size(F.filter(F.zip_with("s_a", "s_b", lambda x, y: x != y), lambda x: x))
+            return pairs.join(a, "a").join(b, "b").where(differ <= MAX_DISTANCE).select("a", "b", "total")
+
+        found = link(shared, sets, percent, plausible=plausible)
+        roots = saved(
+            classes.join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id")), "roots", keep=True
+        )
     component = F.coalesce("component_id", "doc_id")
     return signed.join(roots, same, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
