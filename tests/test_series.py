@@ -149,3 +149,12 @@ def test_recommendations_are_unseen_and_ordered(spark, sf_dir):
         assert all(a["prediction"] >= b["prediction"] for a, b in zip(found, found[1:]))
     error = recommend.rating_prediction_error(spark, sf_dir).first()
     assert error["error"] <= 1.1 * error["error_of_mean"]
+
+
+def test_days_held_are_looked_up_in_spans(spark):
+    days = [dt.date(1969, 11, 1) + dt.timedelta(days=k) for k in range(200)]
+    table = spark.createDataFrame([(k, "S", day, 1.0, None, 3.0, 4.0) for k, day in enumerate(days) if k % 5 == 0], DAILY_TEMPERATURE)
+    coll = spark.createDataFrame([(str(k), "S", 1.0, None, 3.0, 4.0, dt.datetime.combine(day, dt.time())) for k, day in enumerate(days)], DOCUMENT)
+    got = {int(r["_id"]): r["shift_days"] for r in corrections.day_shifts(coll, table).collect()}
+    assert got == {k: {0: 0, 1: -1, 4: 1}.get(k % 5) for k in range(195)} | {195: 0, 196: -1, 197: None, 198: None, 199: None}
+    assert corrections.held_days(table).count() < 10

@@ -16,10 +16,12 @@ from twinstore.functions.dates import date_to_utc_instant, utc_date
 from twinstore.operators.diff import missing_by_key
 from twinstore.plans.copy import from_documents, to_documents
 from twinstore.plans.series import current_rows
-from twinstore.records import KEY, PAYLOAD, READINGS
+from twinstore.records import KEY, READINGS
 
 DAY_SHIFTS = (0, -1, 1)
 """Days a stored date may be off, in the order tried."""
+SPAN_DAYS = 62
+"""Days looked up together: with the day before and after them they fill a 64-bit word."""
 
 
 @dataclass(frozen=True)
@@ -63,19 +65,32 @@ def upsert_into_collection(rows: DataFrame, collection) -> UpsertReport:
     return UpsertReport(written.get(False, 0), written.get(True, 0), set_aside, str(collection))
 
 
+def _span(day: Column) -> Column:
+    return F.floor(day / SPAN_DAYS).cast("int")
+
+
+def held_days(rows: DataFrame) -> DataFrame:
+    """Per station, readings and span of SPAN_DAYS days, the days on which the table holds them.
+
+    days has a bit for each day of the span and for the day before and after it, so
+    that a day's neighbours are always in its own span.
+    """
+    dated = rows.where("station is not null and date is not null").select("station", *READINGS, F.unix_date("date").alias("day"))
+    spans = F.explode(F.sequence(_span(F.col("day") - 1), _span(F.col("day") + 1))).alias("span")
+    bit = F.expr(f"shiftleft(1L, day - {SPAN_DAYS} * span + 1)")
+    return dated.select("*", spans).groupBy("station", *READINGS, "span").agg(F.bit_or(bit).alias("days"))
+
+
 def day_shifts(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """docs with shift_days: the first of DAY_SHIFTS after which the table holds the same station, day and readings.
 
     It is null if none fits, or if the document has no station or date.
     """
-    turns = F.explode(F.sequence(F.lit(0), F.lit(len(DAY_SHIFTS) - 1)))
-    shift = F.element_at(F.array(*map(F.lit, DAY_SHIFTS)), F.col("turn") + 1)
-    offered = rows.where("station is not null and date is not null").select(*PAYLOAD, turns.alias("turn"))
-    offered = offered.withColumn("date", F.date_sub("date", shift))
-    fits = offered.groupBy(*PAYLOAD).agg(F.min("turn").alias("turn")).select(*PAYLOAD, shift.alias("shift_days"))
-    dated = docs.withColumnRenamed("date", "instant").withColumn("date", utc_date("instant"))
-    found = dated.join(_prefixed(fits), _equal(PAYLOAD), "left")
-    return found.select("_id", "station", *READINGS, F.col("instant").alias("date"), F.col("_new_shift_days").alias("shift_days"))
+    dated = docs.withColumn("day", F.unix_date(utc_date("date"))).withColumn("span", _span(F.col("day")))
+    found = dated.join(_prefixed(held_days(rows)), _equal(["station", *READINGS, "span"]), "left")
+    fits = [F.expr(f"shiftrightunsigned(_new_days, day - {SPAN_DAYS} * span + 1 + {shift}) & 1L = 1L") for shift in DAY_SHIFTS]
+    shift_days = F.coalesce(*[F.when(fit, shift) for fit, shift in zip(fits, DAY_SHIFTS)])
+    return found.select("_id", "station", *READINGS, "date", shift_days.alias("shift_days"))
 
 
 def realign_dates(collection, rows: DataFrame) -> DataFrame:
