@@ -52,6 +52,22 @@ def test_piecewise_encoding_equals_whole_texts(vocabularies, texts):
 _ENCODERS: list[tokens.Encoder] = []
 
 
+def test_plain_words_are_encoded_together(vocabularies, monkeypatch):
+    """Only words with an apostrophe or of other scripts go through the whole tokenizer, one by one."""
+    single, tokenizer = [], tokens._tokenizer
+
+    def counted(vocabulary):
+        made, encode = tokenizer(vocabulary)
+        return made, lambda texts: (single.extend(texts) if len(texts) != 1 else None) or encode(texts)
+
+    monkeypatch.setattr(tokens, "_tokenizer", counted)
+    pieces = ["Straße,", "x2000$$", "A.\nÉté", "it's", "\n", "漢字", "", "ÀÖß9", "(<|endoftext|>", "~\"a\"~"] * 3
+    ids, first = tokens.word_encoder(tokens.vocabulary("word_bpe_49k.json").decode())(pieces)
+    found = [ids[a:b].tolist() for a, b in zip(first, first[1:])]
+    assert found == [vocabularies[2].encode(p, add_special_tokens=False).ids for p in pieces]
+    assert {*single} == {"it's", "漢字", "", "(<|endoftext|>"}
+
+
 def test_common_ends_equal_the_intersection():
     r = random.Random(1)
     for _ in range(300):
