@@ -6,11 +6,13 @@ import os
 import random
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from twinstore.llm import clusters, decontamination, language_id, line_dedup, link_trust, mixing
-from twinstore.llm import near_dedup, quality_ranking, quality_rules, repeated_passages, toxicity
+from twinstore.llm import near_dedup, quality_ranking, quality_rules, repeated_passages, toxicity, words
 from twinstore.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, key string"
@@ -232,6 +234,14 @@ def test_quality_and_toxicity_are_learned(spark):
     assert toxicity.score_severity(docs(spark, ODD), none).where("toxic").count() == 0
 
 
+def test_quality_features_take_little_room():
+    texts = pa.array([sentence(i, 400) for i in range(20)])
+    x = np.vstack([quality_ranking.features(block) for block in words.blocks(texts)])
+    column = quality_ranking.packed(x)
+    assert (quality_ranking.unpacked(column) == x).all()
+    assert column.nbytes < x.nbytes / 4
+
+
 def test_quality_is_learned_from_every_label(spark):
     labelled = spark.createDataFrame([(i, int(i % 5 > 0), [float(i)]) for i in range(203)], "doc_id long, label int, x array<float>")
     for kinds in (labelled, labelled.withColumn("label", 1 - F.col("label"))):

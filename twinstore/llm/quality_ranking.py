@@ -8,6 +8,7 @@ labelled document is in at least one pair.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -44,19 +45,47 @@ def features(block: words.Block) -> np.ndarray:
     return np.hstack([style, np.sqrt(shares / n[:, None])]).astype(np.float32)
 
 
+def packed(x: np.ndarray) -> pa.Array:
+    """Feature vectors as small binary values, as joins move every vector over the disk.
+
+    Each holds the style measures, the different shares of endings, and for every ending which share it has.
+    """
+    rows = []
+    for row in x:
+        shares, which = np.unique(row[-ENDINGS:], return_inverse=True)
+        rows.append(zlib.compress(row[:-ENDINGS].tobytes() + shares.tobytes() + which.astype(np.uint8).tobytes()))
+    return pa.array(rows, pa.binary())
+
+
+def unpacked(column: pa.Array) -> np.ndarray:
+    x = np.empty((len(column), N_FEATURES), np.float32)
+    for row, value in zip(x, column.to_pylist()):
+        data = zlib.decompress(value)
+        known = np.frombuffer(data[:-ENDINGS], np.float32)
+        row[:-ENDINGS] = known[: N_FEATURES - ENDINGS]
+        row[-ENDINGS:] = known[N_FEATURES - ENDINGS :][np.frombuffer(data[-ENDINGS:], np.uint8)]
+    return x
+
+
 def _vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in words.blocks(batch.column(1)):
-            x = features(block)
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1)), x.shape[1]).cast(pa.list_(pa.float32()))
-            yield pa.record_batch([batch.column(0)[block.first : block.last], lists], ["doc_id", "x"])
+            yield pa.record_batch([batch.column(0)[block.first : block.last], packed(features(block))], ["doc_id", "x"])
+
+
+def _differences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each pair the good document's features less the bad one's, with label 1; turned round, with label 0, for odd pairs."""
+    for batch in (b for b in batches if b.num_rows):
+        label = 1 - batch.column(0).to_numpy() % 2
+        x = (unpacked(batch.column(1)) - unpacked(batch.column(2))) * (2 * label[:, None] - 1).astype(np.float32)
+        lists = pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1)), x.shape[1]).cast(pa.list_(pa.float32()))
+        yield pa.record_batch([pa.array(label.astype(float)), lists], ["label", "x"])
 
 
 def _scorer(w: np.ndarray, shift: float):
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for b in batches if b.num_rows):
-            x = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
-            yield pa.record_batch([batch.column(0), pa.array(x @ w + shift)], ["doc_id", "raw"])
+            yield pa.record_batch([batch.column(0), pa.array(unpacked(batch.column(1)) @ w + shift)], ["doc_id", "raw"])
 
     return score
 
@@ -82,9 +111,8 @@ def train(labelled: DataFrame) -> tuple[np.ndarray, float]:
     The cut is the score quantile, to a hundred thousandth, under which the bad
     documents' share lies.  There must be documents of both kinds.
     """
-    swapped = F.col("pair") % 2
-    difference = F.zip_with("good.x", "bad.x", lambda a, b: (a - b) * (1 - 2 * swapped))
-    pairs = training_pairs(labelled).select((1 - swapped).cast("double").alias("label"), array_to_vector(difference).alias("features"))
+    pairs = training_pairs(labelled).select("pair", F.col("good.x").alias("good"), F.col("bad.x").alias("bad"))
+    pairs = pairs.mapInArrow(_differences, "label double, x array<float>").select("label", array_to_vector("x").alias("features"))
     model = LogisticRegression(fitIntercept=False, standardization=False, regParam=1e-4, maxIter=50).fit(pairs)
     w = model.coefficients.toArray()
     share = labelled.agg(F.avg(1 - F.col("label"))).first()[0]
@@ -102,7 +130,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     quantile) and predicted (1 if score >= CUT, else 0).
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    measured = saved(rows.mapInArrow(_vectors, "doc_id long, x array<float>"), "quality-features")
+    measured = saved(rows.mapInArrow(_vectors, "doc_id long, x binary"), "quality-features")
     known = labels.where("quality in (0, 1)").where(in_training(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     labelled = saved(measured.join(known, "doc_id"), "quality-labelled", large=True)
     kinds = {r[0] for r in labelled.select("label").distinct().collect()}
