@@ -72,3 +72,12 @@ def test_copy_of_a_keyed_table_has_no_shuffle(spark, sf_dir):
 
     plan = executed(to_documents(table_rows(spark, sf_dir).drop("id"), 1))
     assert "Exchange" not in plan
+
+
+def test_row_counts_use_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(reports, "ROWS_AT_ONCE", 10)
+    rows = spark.range(500).selectExpr("cast(id % 50 as string) as station", "date_add(date'2024-01-01', cast(id % 50 as int)) as date", "cast(id % 100 as double) as t")
+    counted = reports.row_counts(rows, "table", payload=["station", "date", "t"])
+    plan = executed(counted)
+    assert plan.count(", 51), REPARTITION_BY_NUM") == 2 and "hashpartitioning(station#" in plan and ", 4)" not in plan
+    assert tuple(counted.first()) == ("table", 500, 100, 50, 0)

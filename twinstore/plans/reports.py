@@ -27,6 +27,10 @@ from twinstore.plans.reference_sql import (
 from twinstore.records import KEY, PAYLOAD, READINGS
 
 
+ROWS_AT_ONCE = 1_000_000
+"""So many different rows are held in the memory of one task."""
+
+
 def _tagged_keys(table: DataFrame, docs: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, how many rows each store holds (one shuffle, partial aggregation)."""
     both = table.select(*keys, F.lit(1).alias("_t"), F.lit(0).alias("_d")).unionByName(
@@ -111,9 +115,15 @@ def changed_rows(table: DataFrame, docs: DataFrame, keys: list[str] = KEY) -> Da
 
 
 def row_counts(df: DataFrame, store: str, keys: list[str] = KEY, payload: list[str] = PAYLOAD) -> DataFrame:
-    """Rows, distinct payloads, distinct keys and null-date rows of one store, as one row."""
-    per_payload = df.groupBy(*payload).agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_payload.groupBy(*keys).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v"))
+    """Rows, distinct payloads, distinct keys and null-date rows of one store, as one row.
+
+    Most rows are groups of their own, so they are dealt over as many tasks as
+    their number asks for before they are grouped.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_AT_ONCE + 1)
+    spread = df.select(*payload, F.hash(*payload).alias("_spread")).repartition(tasks, "_spread")
+    per_payload = spread.groupBy("_spread", *payload).agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_payload.select(*keys, "n").repartition(tasks, *keys).groupBy(*keys).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v"))
     return per_key.agg(
         F.lit(store).alias("store"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"),
