@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import json
 import os
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -246,3 +247,10 @@ def test_compressed_collections_are_read_back(spark):
     assert sync_table_to_collection(source, coll, KEY).rows == 2 and sync_table_to_collection(source, coll, KEY).rows == 0
     assert payload(spark, coll) == rows([("S1", d("2024-03-10"), 1.0), (None, d("2024-03-11"), None)])
     assert all(f.endswith(".json.gz") for f in coll.read(spark).inputFiles())
+
+
+def test_new_document_ids_differ_and_take_little_room(spark, scratch):
+    coll = JsonLinesCollection(f"{scratch}/docs")
+    ids = [r[0] for _ in range(2) for r in coll.with_ids(doc_frame(spark, [(None, "S", "2024-01-01", 1.0)] * 2000)).select("_id").collect()]
+    assert len({*ids}) == 4000 and all(len(i) == 24 and set(i) <= set("0123456789abcdef") for i in ids)
+    assert len(zlib.compress("".join(ids).encode())) < 6 * len(ids)

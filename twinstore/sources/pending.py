@@ -18,7 +18,7 @@ from twinstore.session import path_exists
 def stage(collection, docs: DataFrame) -> str:
     """Write documents, with the ids they will have, as pending work; returns its folder."""
     folder = f"{collection.pending_folder(docs.sparkSession)}/{uuid.uuid4().hex}"
-    collection.with_ids(docs).write.parquet(f"{folder}/documents")
+    collection.with_ids(docs).write.parquet(f"{folder}/documents", compression="zstd")
     return folder
 
 
