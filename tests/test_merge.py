@@ -1,15 +1,18 @@
 """The three-way merge against reference SQL, and what it leaves in both stores."""
 
 import datetime as dt
+import glob
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows
 from twinstore.plans import merge
 from twinstore.plans.inputs import documents, table_rows
 from twinstore.records import DAILY_TEMPERATURE, DOCUMENT, KEY, READINGS
-from twinstore.sources.stores import scratch_collection, scratch_table
+from twinstore.sources.stores import ParquetTable, scratch_collection, scratch_table
 
 DAY = dt.date(2020, 1, 1)
 
@@ -64,3 +67,12 @@ def test_empty_stores_merge_to_nothing(spark, scratch):
     table, collection = _stores(spark, [], [])
     base = table.read(spark).drop("id")
     assert spark.read.parquet(merge.merge_stores(table, collection, base, scratch).merged).count() == 0
+
+
+def test_changed_tables_are_compressed_well(spark, scratch):
+    table = ParquetTable(f"{scratch}/table")
+    table.append(spark.sql("select 'S' as station, date'2024-01-01' as date, 1D as morningTemperature, 2D as afternoonTemperature, 3D as eveningTemperature, 4D as nightTemperature"))
+    table.change(table.read(spark).withColumn("nightTemperature", F.lit(5.0)).checkpoint())
+    files = [f for folder in ("table", "table-replacement/*/documents") for f in glob.glob(f"{scratch}/{folder}/*.parquet")]
+    codecs = {m.row_group(0).column(0).compression for m in map(pq.read_metadata, files) if m.num_rows}
+    assert codecs == {"ZSTD"} and [r.nightTemperature for r in table.read(spark).collect()] == [5.0]

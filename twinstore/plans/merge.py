@@ -99,10 +99,10 @@ def merge_stores(table, collection, base: DataFrame, out_path: str) -> MergeResu
     clash = F.explode("conflicts").alias("reading")
     value = {side: F.coalesce(*[F.when(F.col("reading") == r, F.col(f"{side}.{r}")) for r in READINGS]) for side in ("old", "row", "doc")}
     clashing = compared.select(*KEY, "old", "row", "doc", clash)
-    clashing.select(*KEY, "reading", value["old"].alias("base"), value["row"].alias("in_table"), value["doc"].alias("in_documents")).write.parquet(result.conflicts)
+    clashing.select(*KEY, "reading", value["old"].alias("base"), value["row"].alias("in_table"), value["doc"].alias("in_documents")).write.parquet(result.conflicts, compression="zstd")
     unkeyed = rows.select(F.lit("table").alias("store"), F.col("id").cast("string").alias("id"), *KEY, *READINGS)
     unkeyed = unkeyed.unionByName(docs.select(F.lit("documents").alias("store"), F.col("_id").alias("id"), "station", utc_date("date").alias("date"), *READINGS))
-    unkeyed.where("station is null or date is null").write.parquet(result.set_aside)
+    unkeyed.where("station is null or date is null").write.parquet(result.set_aside, compression="zstd")
 
     new_rows = table.with_ids(compared.where("not gone and row is null").select(*KEY, *READINGS))
     changed_rows = _edited(compared, "row").select(F.col("row.id").alias("id"), *KEY, *READINGS)
@@ -112,7 +112,7 @@ def merge_stores(table, collection, base: DataFrame, out_path: str) -> MergeResu
     changed_docs = _edited(compared, "doc").select(F.col("doc._id").alias("_id"), "station", F.col("doc.instant").alias("date"), *READINGS)
     _change(collection, changed_docs.unionByName(new_docs), _removed(compared, docs.withColumn("date", utc_date("date")), "doc").select("_id"))
 
-    compared.where("not gone").select(*KEY, *READINGS, "conflicts").write.parquet(result.merged)
+    compared.where("not gone").select(*KEY, *READINGS, "conflicts").write.parquet(result.merged, compression="zstd")
     return result
 
 
