@@ -114,6 +114,14 @@ def test_rows_that_share_many_keys_are_compared_once(spark):
     assert last and sorted((r.a, r.b) for r in pairs.collect()) == [(a, b) for a in range(10) for b in range(a + 1, 10)]
 
 
+def test_sketches_make_each_set_once_and_skip_empty_ones(spark):
+    lines = spark.range(3).selectExpr("id", "repeat('abcdefg', cast(id as int)) as line")
+    sets = lines.select("id", F.when(F.col("id") > 0, line_dedup.shingles(F.col("line"))).otherwise(F.array()).alias("shingles"))
+    drawn = clusters.sketches(sets)
+    assert drawn._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert {r.id: r.size for r in drawn.collect()} == {1: 3, 2: 7}
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     item = sentence(5, 40).split()
     changed = list(item)

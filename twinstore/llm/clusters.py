@@ -81,7 +81,9 @@ def sketches(sets: DataFrame) -> DataFrame:
     word = F.shiftright("shingle", 6).bitwiseAND(F.lit(SKETCH_WORDS - 1))
     flip = F.expr("shiftleft(1L, cast(shingle & 63 as int))")
     bits = [F.bit_xor(F.when(word == k, flip).otherwise(0)).alias(f"bits{k}") for k in range(SKETCH_WORDS)]
-    return sets.select("id", F.explode("shingles").alias("shingle")).groupBy("id").agg(F.count("*").alias("size"), *bits)
+    # explode() would add a filter for empty sets that makes every set a second time.
+    rows = sets.select("id", F.explode_outer("shingles").alias("shingle")).where("shingle is not null")
+    return rows.groupBy("id").agg(F.count("*").alias("size"), *bits)
 
 
 def may_link(percent: int) -> Column:
